@@ -89,3 +89,6 @@ GOLD = {
         "shipping_date DATE, due_date DATE, sales_amount INT, sales_quantity INT, "
         "sales_price INT"),
 }
+
+#: Delivered CSV files staged as text lines.
+DELIVERY_LINES = _schema("file_name STRING, line_no BIGINT, line STRING")
