@@ -174,6 +174,32 @@ class Warehouse:
         commit = self._commit(layer, name, parts, total, fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start)
 
+    def committed_batches(self, layer: str, name: str) -> set[int]:
+        """Stream batch ids already committed to a table by :meth:`append_batch`."""
+        current = self.current(layer, name)
+        if current is None:
+            return set()
+        return {int(p.split("-")[1]) for p in current.parts if p.startswith("batch-")}
+
+    def append_batch(self, layer: str, name: str, df: DataFrame, batch_id: int) -> bool:
+        """Append one stream micro-batch exactly once.
+
+        A batch replayed after a restart carries the same id and is skipped
+        when its rows were already committed; an attempt that failed before
+        its commit left only an unreferenced folder, so it is simply redone.
+        """
+        if batch_id in self.committed_batches(layer, name):
+            return False
+        current = self.current(layer, name)
+        part = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            f"{self.table_dir(layer, name)}/{DATA}/{part}")
+        rows = int(obs.get["rows"])
+        parts = (current.parts if current else ()) + (part,)
+        self._commit(layer, name, parts, (current.rows if current else 0) + rows, None)
+        return True
+
     def record_error(self, layer: str, name: str, error: BaseException) -> str:
         """Keep a record of a failed load under ``_errors`` and return its path."""
         self._fs.mkdirs(self._Path(f"{self.root}/_errors"))
