@@ -4,8 +4,8 @@
   so a key holding a large share of the rows is reduced on the map side.
 * :func:`number_rows` assigns gap-free positions 1..N in a total order
   without a single-partition window: rows are range-partitioned on the
-  order, each partition is materialised once, and positions are partition
-  offsets plus the row index inside the partition.  Exact copies are
+  order, written once with their partition and index, and positions are
+  partition offsets plus the row index inside the partition.  Exact copies are
   counted first and spread as chunks, so a large group of copies never sits
   in one task.
 * :func:`assign_surrogate_key` and :func:`derive_validity` are built on it.
@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,11 @@ def _sort_orders(order: Sequence[ColumnOrName]) -> list[Column]:
     return result
 
 
+def scratch_path(spark, purpose: str) -> str:
+    """A fresh folder for an intermediate table below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-{purpose}/{uuid.uuid4().hex}"
+
+
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_number",
                 *, partitions: int | None = None, chunk_rows: int = 1 << 20) -> DataFrame:
     """Add ``name``: positions 1..N without gaps in the given order.
@@ -83,15 +89,17 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
 
     The plan: count exact copies (partial aggregation), split large counts
     into chunks of at most ``chunk_rows``, range-partition the chunks on the
-    full order, expand them back to rows inside each range partition and
-    checkpoint the result.  Positions are then the number of rows in earlier
-    partitions (one small count per partition, collected once) plus the row
-    index inside the partition.  No stage holds more than one range
-    partition's rows in a task, whatever the key distribution.
+    full order, sort and expand them back to rows inside each range
+    partition, and tag every row with its (partition, index) pair.  That
+    table is written once below the shared checkpoint folder, which cuts the
+    lineage.  Positions are then the number of rows in earlier partitions
+    (one small count per partition, collected once) plus the index.  No
+    stage holds more than one range partition's rows in a task, whatever
+    the key distribution, and re-reading the table in any split gives the
+    same positions.
     """
-    checkpoint_dir(df.sparkSession)
-    cols = df.columns
     spark = df.sparkSession
+    cols = df.columns
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_orders(order) + [F.asc_nulls_first(c) for c in cols]
 
@@ -101,22 +109,23 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
                    F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)))))
                .withColumn("_size", F.least(F.lit(chunk_rows).cast("long"),
                                             F.col("_copies") - F.col("_chunk") * F.lit(chunk_rows))))
+    row_id = F.monotonically_increasing_id()
     ranged = (chunked.repartitionByRange(n, *keys, F.col("_chunk"))
               .sortWithinPartitions(*keys, F.col("_chunk"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
-              .select(*cols)
-              .checkpoint(eager=True))
+              .select(*cols, F.shiftrightunsigned(row_id, _INDEX_BITS).alias("_part"),
+                      row_id.bitwiseAND(F.lit(_INDEX_MASK)).alias("_index")))
+    path = scratch_path(spark, "numbering")
+    ranged.write.parquet(path)
+    tagged = spark.read.parquet(path)
 
-    row_id = F.monotonically_increasing_id()
-    tagged = ranged.select("*", F.shiftrightunsigned(row_id, _INDEX_BITS).alias("_part"),
-                           row_id.bitwiseAND(F.lit(_INDEX_MASK)).alias("_index"))
     sizes = dict(tagged.groupBy("_part").count().collect())
+    if not sizes:
+        return tagged.select(*cols, F.lit(None).cast("long").alias(name))
     offsets, running = [], 0
-    for part in range(max(sizes, default=-1) + 1):
+    for part in range(max(sizes) + 1):
         offsets.append(running)
         running += sizes.get(part, 0)
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("long")).limit(0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
                           (F.col("_part") + 1).cast("int"))
     return tagged.select(*cols, (offset + F.col("_index") + 1).alias(name))
