@@ -36,51 +36,51 @@ CODE_COLUMNS = {
 }
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_customer_id_duplicates(layers: Layers) -> DataFrame:
     """Customer ids of the raw extract that repeat or are NULL, with row counts."""
     return Q.check_primary_key(layers.bronze("crm_cust_info"), "cst_id")
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_product_id_duplicates(layers: Layers) -> DataFrame:
     """Product version ids that repeat or are NULL, with row counts."""
     return Q.check_primary_key(layers.bronze("crm_prd_info"), "prd_id")
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_customer_text_whitespace(layers: Layers) -> DataFrame:
     """Silver customers whose key or names still have leading or trailing spaces."""
     cols = ["cst_key", "cst_firstname", "cst_lastname"]
     return Q.check_whitespace(layers.silver("crm_cust_info"), cols).select("cst_id", *cols)
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_product_name_whitespace(layers: Layers) -> DataFrame:
     """Silver product versions whose (untrimmed) name has leading or trailing spaces."""
     return Q.check_whitespace(layers.silver("crm_prd_info"), ["prd_nm"]).select("prd_id", "prd_nm")
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_category_whitespace(layers: Layers) -> DataFrame:
     """Delivered category rows with padded category, subcategory or maintenance text."""
     return Q.check_whitespace(layers.bronze("erp_px_cat_g1v2"), ["cat", "subcat", "maintenance"])
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_product_cost(layers: Layers) -> DataFrame:
     """Silver product versions with a negative or missing cost."""
     return Q.check_non_negative(layers.silver("crm_prd_info"), "prd_cost").select("prd_id", "prd_cost")
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_due_date_integers(layers: Layers) -> DataFrame:
     """Raw due dates that are not plausible yyyymmdd integers."""
     lo, hi = INT_DATE_BOUNDS
     return Q.check_int_dates(layers.bronze("crm_sales_details"), "sls_due_dt", lo, hi)
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_sales_date_order(layers: Layers) -> DataFrame:
     """Silver order lines ordered after they were shipped or due."""
     rows = Q.check_date_order(layers.silver("crm_sales_details"), "sls_order_dt",
@@ -89,14 +89,14 @@ def check_sales_date_order(layers: Layers) -> DataFrame:
                        "sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_birthdate_range(layers: Layers) -> DataFrame:
     """Distinct delivered birth dates that are implausibly old or in the future."""
     return Q.check_date_range(layers.bronze("erp_cust_az12"), "bdate", OLDEST_BIRTHDATE,
                               layers.as_of)
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_single_open_version(layers: Layers) -> DataFrame:
     """Product numbers with more than one current version after validity is derived."""
     current = (layers.silver("crm_prd_info")
@@ -105,19 +105,19 @@ def check_single_open_version(layers: Layers) -> DataFrame:
                        having=F.col("open_versions") > 1)
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_customer_fanout(layers: Layers) -> DataFrame:
     """Customer ids occurring in more than one customer dimension row."""
     return Q.check_join_fanout(layers.dim_customer_rows(), "customer_id")
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_product_fanout(layers: Layers) -> DataFrame:
     """Product numbers occurring in more than one product dimension row."""
     return Q.check_join_fanout(layers.dim_product_rows(), "product_number")
 
 
-@on_sources
+@on_sources(needs="gold")
 def check_fact_orphans(layers: Layers) -> DataFrame:
     """Fact rows whose product or customer key is missing or unknown to its dimension."""
     return Q.check_fact_orphans(layers.gold("fact_sales"), [
@@ -126,7 +126,7 @@ def check_fact_orphans(layers: Layers) -> DataFrame:
     ])
 
 
-@on_sources
+@on_sources(needs="raw")
 def profile_code_domains(layers: Layers) -> DataFrame:
     """Row count of every distinct raw value of each code column of the extracts."""
     profiles = [Q.profile_values(layers.bronze(t), t, cols) for t, cols in CODE_COLUMNS.items()]
@@ -136,7 +136,7 @@ def profile_code_domains(layers: Layers) -> DataFrame:
     return result
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_product_date_order(layers: Layers) -> DataFrame:
     """Silver product versions whose derived end lies before their start."""
     p = layers.silver("crm_prd_info")
@@ -144,7 +144,7 @@ def check_product_date_order(layers: Layers) -> DataFrame:
             .select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_end_dt"))
 
 
-@on_sources
+@on_sources(needs="silver")
 def reconcile_layer_counts(layers: Layers) -> DataFrame:
     """Row counts of each source table in bronze and in silver, and the difference."""
     zero = F.lit(0).cast("long")
@@ -174,7 +174,7 @@ def _known_customer_ids(layers: Layers) -> DataFrame:
             .filter(F.col("_cid").isNotNull()).distinct())
 
 
-@on_sources
+@on_sources(needs="silver")
 def sales_quality_scorecard(layers: Layers) -> DataFrame:
     """One row counting silver order lines that fail each row-level sales rule."""
     sales = layers.silver("crm_sales_details")
@@ -201,7 +201,7 @@ def sales_quality_scorecard(layers: Layers) -> DataFrame:
         .alias("unknown_customer"))
 
 
-@on_sources
+@on_sources(needs="silver")
 def sales_unknown_products(layers: Layers) -> DataFrame:
     """Product keys of order lines that match no silver product number, with row counts.
 
@@ -214,7 +214,7 @@ def sales_unknown_products(layers: Layers) -> DataFrame:
     return unknown.select("sls_prd_key", "row_count")
 
 
-@on_sources
+@on_sources(needs="silver")
 def sales_unknown_customers(layers: Layers) -> DataFrame:
     """Customer ids of order lines that match no silver customer, with row counts."""
     counted = group_count(layers.bronze("crm_sales_details").filter(F.col("sls_cust_id").isNotNull()),
@@ -224,21 +224,21 @@ def sales_unknown_customers(layers: Layers) -> DataFrame:
     return unknown.select("sls_cust_id", "row_count")
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_sales_measure_consistency(layers: Layers) -> DataFrame:
     """Distinct silver (amount, quantity, price) combinations that are missing or inconsistent."""
     return Q.check_measure_consistency(layers.silver("crm_sales_details"),
                                        "sls_sales", "sls_quantity", "sls_price")
 
 
-@on_sources
+@on_sources(needs="raw")
 def preview_measure_repair(layers: Layers) -> DataFrame:
     """Each distinct faulty raw measure triple with the amount and price the repair gives."""
     return Q.preview_measure_repair(layers.bronze("crm_sales_details"),
                                     "sls_sales", "sls_quantity", "sls_price")
 
 
-@on_sources
+@on_sources(needs="silver")
 def unmatched_demographic_keys(layers: Layers) -> DataFrame:
     """Delivered demographic rows whose customer number (NAS removed) matches no customer."""
     demo = layers.bronze("erp_cust_az12").withColumn("cid_clean", C.strip_prefix("cid", "NAS"))
@@ -247,7 +247,7 @@ def unmatched_demographic_keys(layers: Layers) -> DataFrame:
     return orphans.select("cid", "cid_clean", "bdate", "gen")
 
 
-@on_sources
+@on_sources(needs="silver")
 def unmatched_location_keys(layers: Layers) -> DataFrame:
     """Delivered location rows whose customer number (hyphens removed) matches no customer."""
     loc = layers.bronze("erp_loc_a101").withColumn("cid_clean", C.remove_separators("cid", "-"))
@@ -256,19 +256,19 @@ def unmatched_location_keys(layers: Layers) -> DataFrame:
     return orphans.select("cid_clean", "cntry")
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_country_hidden_characters(layers: Layers) -> DataFrame:
     """Distinct delivered countries carrying line breaks or padding, with both lengths."""
     return Q.check_hidden_characters(layers.bronze("erp_loc_a101"), "cntry")
 
 
-@on_sources
+@on_sources(needs="raw")
 def check_maintenance_hidden_characters(layers: Layers) -> DataFrame:
     """Distinct delivered maintenance flags carrying line breaks or padding, with both lengths."""
     return Q.check_hidden_characters(layers.bronze("erp_px_cat_g1v2"), "maintenance")
 
 
-@on_sources
+@on_sources(needs="raw")
 def profile_gender_lengths(layers: Layers) -> DataFrame:
     """Distinct delivered ERP gender values with their length and trimmed length."""
     return Q.profile_lengths(layers.bronze("erp_cust_az12"), "gen")
@@ -284,21 +284,21 @@ def restricted_maintenance(c):
     return C.restrict_domain(c, C.MAINTENANCE)
 
 
-@on_sources
+@on_sources(needs="raw")
 def preview_country_mapping(layers: Layers) -> DataFrame:
     """Each distinct delivered country next to its standardised form."""
     return Q.preview_mapping(layers.bronze("erp_loc_a101"), "cntry", standard_country,
                              "old_cntry", "cleaned_cntry")
 
 
-@on_sources
+@on_sources(needs="raw")
 def preview_maintenance_mapping(layers: Layers) -> DataFrame:
     """Each distinct delivered maintenance flag next to its restricted Yes/No value."""
     return Q.preview_mapping(layers.bronze("erp_px_cat_g1v2"), "maintenance",
                              restricted_maintenance, "old_maintenance", "maintenance")
 
 
-@on_sources
+@on_sources(needs="silver")
 def reconcile_gender_sources(layers: Layers) -> DataFrame:
     """Distinct CRM gender, ERP gender and chosen gender combinations of customers."""
     joined = enrich(layers.silver("crm_cust_info"), layers.silver("erp_cust_az12"),
@@ -306,14 +306,14 @@ def reconcile_gender_sources(layers: Layers) -> DataFrame:
     return Q.reconcile_sources(joined, "cst_gndr", "gen", "new_gen")
 
 
-@on_sources
+@on_sources(needs="silver")
 def profile_customer_code_pairs(layers: Layers) -> DataFrame:
     """Distinct marital status and gender pairs of silver customers, with counts."""
     return group_count(layers.silver("crm_cust_info"), ["cst_material_status", "cst_gndr"],
                        "customers")
 
 
-@on_sources
+@on_sources(needs="silver")
 def check_erp_key_duplicates(layers: Layers) -> DataFrame:
     """Normalised ERP customer numbers delivered more than once, per ERP table."""
     parts = []

@@ -133,20 +133,24 @@ def gold_from_sources(spark: SparkSession, source_dir: str,
     return {**{f"silver.{k}": v for k, v in silver.items()}, **build_gold(silver)}
 
 
-# Jobs over a directory of raw extracts.
+# Jobs over a directory of raw extracts: the published gold table of that
+# directory's warehouse, with missing or stale layers built first.
+
+def _stored_gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from .loads import prepared_layers
+    return prepared_layers(spark, source_dir, upto="gold").gold(name)
+
 
 def dim_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = build_silver(raw_sources(spark, source_dir))
-    return dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    return _stored_gold(spark, source_dir, "dim_customers")
 
 
 def dim_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = build_silver(raw_sources(spark, source_dir))
-    return dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    return _stored_gold(spark, source_dir, "dim_products")
 
 
 def fact_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_from_sources(spark, source_dir)["fact_sales"]
+    return _stored_gold(spark, source_dir, "fact_sales")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, as_of 2026-01-01.

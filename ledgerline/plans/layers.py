@@ -86,15 +86,32 @@ class Layers:
         return G.dim_products_rows(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2"))
 
 
-def on_sources(fn: Callable[[Layers], DataFrame]) -> Callable[..., DataFrame]:
-    """Run a job over :class:`Layers` computed from a directory of raw extracts.
+def on_sources(needs: str = "gold") -> Callable:
+    """Make a job over :class:`Layers` runnable on a directory of raw extracts.
+
+    ``needs`` names the deepest layer the job reads.  A job that reads only
+    the extracts (``"raw"``) computes from them directly.  A job that reads
+    ``"silver"`` or ``"gold"`` runs over the stored warehouse of that
+    directory, whose tables are built first when missing or stale (see
+    :func:`ledgerline.plans.loads.prepared_layers`): a warehouse is loaded
+    once and then serves every check and report.
 
     The returned function takes ``(spark, source_dir, as_of=...)``; the job
     over ready-made layers stays available as its ``over`` attribute.
     """
-    @functools.wraps(fn)
-    def run(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-        return fn(Layers.from_sources(spark, source_dir, as_of))
-
-    run.over = fn
-    return run
+    if needs not in ("raw", "silver", "gold"):
+        raise ValueError(needs)
+
+    def wrap(fn: Callable[[Layers], DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(fn)
+        def run(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+            if needs == "raw":
+                return fn(Layers.from_sources(spark, source_dir, as_of))
+            from .loads import prepared_layers
+            return fn(prepared_layers(spark, source_dir, as_of, upto=needs))
+
+        run.over = fn
+        run.needs = needs
+        return run
+
+    return wrap

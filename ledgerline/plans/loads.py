@@ -46,8 +46,24 @@ REFRESH_REPORT = T.StructType([
     T.StructField("row_count", T.LongType())])
 
 
+def _code_version() -> str:
+    """Hash of this library's source, so that a code change invalidates stored tables."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(package)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as handle:
+                    digest.update(f.encode() + handle.read())
+    return digest.hexdigest()[:16]
+
+
+CODE_VERSION = _code_version()
+
+
 def _fingerprint(*parts) -> str:
-    return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:32]
+    text = "|".join(str(p) for p in (CODE_VERSION, *parts))
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
 def _as_of_text(as_of: datetime) -> str:
@@ -169,6 +185,23 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, f"{warehouse_root(spark)}/{name}")
 
 
+def prepared_layers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                    upto: str = "gold") -> Layers:
+    """Stored layers of a source directory's warehouse, built up to ``upto`` where stale.
+
+    Tables whose commit fingerprint matches their inputs (the source files,
+    ``as_of`` and the versions of the tables they read) are kept; missing or
+    stale ones are rebuilt in dependency order.
+    """
+    warehouse = warehouse_for(spark, source_dir)
+    define_warehouse_layers(warehouse)
+    load_bronze(warehouse, raw_sources(spark, source_dir), resume=True)
+    load_silver(warehouse, as_of, resume=True)
+    if upto == "gold":
+        publish_gold(warehouse, as_of, resume=True)
+    return stored_layers(warehouse, as_of)
+
+
 def refresh(warehouse: Warehouse, sources: RawSources, as_of: datetime = DEFAULT_AS_OF,
             resume: bool = False) -> list[tuple[str, str, int]]:
     """Define layers, load bronze, load silver, publish gold, run the checks, in order.

@@ -29,7 +29,7 @@ def _with_total(df: DataFrame, value: str, total: str) -> DataFrame:
     return df.withColumn("_all", F.lit(1)).join(F.broadcast(grand), "_all").drop("_all")
 
 
-@on_sources
+@on_sources(needs="gold")
 def monthly_sales_trend(layers: Layers) -> DataFrame:
     """Revenue, quantity, distinct customers and lines per order month."""
     fact = layers.gold("fact_sales").filter(F.col("order_date").isNotNull())
@@ -40,7 +40,7 @@ def monthly_sales_trend(layers: Layers) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-@on_sources
+@on_sources(needs="gold")
 def running_monthly_revenue(layers: Layers) -> DataFrame:
     """Monthly revenue and its running total within each calendar year.
 
@@ -58,7 +58,7 @@ def _product_categories(layers: Layers) -> DataFrame:
     return layers.gold("dim_products").select("product_key", "category")
 
 
-@on_sources
+@on_sources(needs="gold")
 def yearly_category_sales(layers: Layers) -> DataFrame:
     """Revenue, quantity and lines per order year and product category."""
     fact = layers.gold("fact_sales").filter(F.col("order_date").isNotNull())
@@ -71,7 +71,7 @@ def yearly_category_sales(layers: Layers) -> DataFrame:
         F.sum("_lines").cast("long").alias("lines"))
 
 
-@on_sources
+@on_sources(needs="gold")
 def category_revenue_share(layers: Layers) -> DataFrame:
     """Each category's revenue and share of the total revenue of all sales."""
     per_product = layers.gold("fact_sales").groupBy("product_key").agg(
@@ -83,7 +83,7 @@ def category_revenue_share(layers: Layers) -> DataFrame:
     return with_total.select("category", "revenue", share.cast("double").alias("share"))
 
 
-@on_sources
+@on_sources(needs="gold")
 def sales_by_country(layers: Layers) -> DataFrame:
     """Revenue, distinct orders and distinct customers per customer country."""
     per_order = layers.gold("fact_sales").groupBy("customer_key", "order_number").agg(
@@ -112,7 +112,7 @@ def top_by(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> DataFr
     return df.join(F.broadcast(ranks), value)
 
 
-@on_sources
+@on_sources(needs="gold")
 def top_products_by_revenue(layers: Layers) -> DataFrame:
     """The ten products with the highest revenue, ties at the cut kept."""
     revenue = (layers.gold("fact_sales").filter(F.col("product_key").isNotNull())
@@ -123,7 +123,7 @@ def top_products_by_revenue(layers: Layers) -> DataFrame:
         "product_key", "product_name", "revenue", "rank")
 
 
-@on_sources
+@on_sources(needs="gold")
 def customer_report(layers: Layers) -> DataFrame:
     """Per-customer orders, revenue, quantity, distinct products and order date span."""
     fact = layers.gold("fact_sales").filter(F.col("customer_key").isNotNull())
@@ -140,7 +140,7 @@ def customer_report(layers: Layers) -> DataFrame:
         "total_products", "first_order", "last_order")
 
 
-@on_sources
+@on_sources(needs="gold")
 def product_report(layers: Layers) -> DataFrame:
     """Per-product orders, customers, revenue, quantity, average price and sale date span."""
     fact = layers.gold("fact_sales").filter(F.col("product_key").isNotNull())
@@ -158,7 +158,7 @@ def product_report(layers: Layers) -> DataFrame:
                               "first_sale", "last_sale")
 
 
-@on_sources
+@on_sources(needs="gold")
 def product_yearly_performance(layers: Layers) -> DataFrame:
     """Product revenue per year beside the previous year's and the product's yearly mean.
 
@@ -177,7 +177,7 @@ def product_yearly_performance(layers: Layers) -> DataFrame:
                          F.avg("revenue").over(product).cast("double").alias("avg_revenue"))
 
 
-@on_sources
+@on_sources(needs="silver")
 def order_lead_times(layers: Layers) -> DataFrame:
     """Lines, mean, min and max days from order to shipment, and early shipments, per year."""
     sales = layers.silver("crm_sales_details").filter(
@@ -192,7 +192,7 @@ def order_lead_times(layers: Layers) -> DataFrame:
                 F.count(F.when(F.col("_days") < 0, F.lit(1))).alias("early_shipments")))
 
 
-@on_sources
+@on_sources(needs="gold")
 def new_customers_by_month(layers: Layers) -> DataFrame:
     """Number of customers whose first order falls in each month."""
     fact = layers.gold("fact_sales").filter(
@@ -202,7 +202,7 @@ def new_customers_by_month(layers: Layers) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"))
 
 
-@on_sources
+@on_sources(needs="gold")
 def approx_distinct_customers_by_month(layers: Layers) -> DataFrame:
     """Estimated distinct buying customers per order month (HyperLogLog++, 1 % error)."""
     fact = layers.gold("fact_sales").filter(F.col("order_date").isNotNull())
@@ -214,7 +214,7 @@ def approx_distinct_customers_by_month(layers: Layers) -> DataFrame:
 QUANTILE_ACCURACY = 10000
 
 
-@on_sources
+@on_sources(needs="gold")
 def approx_sales_amount_quantiles(layers: Layers) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line amounts per category.
 
@@ -235,7 +235,7 @@ def approx_sales_amount_quantiles(layers: Layers) -> DataFrame:
 HEAVY_HITTER_SHARE = 0.01
 
 
-@on_sources
+@on_sources(needs="gold")
 def approx_top_products(layers: Layers) -> DataFrame:
     """Products holding more than 1 % of all sales lines, with their line counts.
 

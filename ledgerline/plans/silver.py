@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions import cleanse as C
 from ..operators.ordering import dedup_latest, derive_validity
-from ..sources.raw import raw_sources
 
 
 def load_time(as_of: datetime) -> Column:
@@ -127,30 +126,36 @@ def build_silver(sources, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFram
     return {name: build(sources.table(name), as_of) for name, build in SILVER_BUILDERS.items()}
 
 
-# Jobs over a directory of raw extracts.
+# Jobs over a directory of raw extracts: the stored silver table of that
+# directory's warehouse, rebuilt first when missing or stale.
+
+def _stored_silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    from .loads import prepared_layers
+    return prepared_layers(spark, source_dir, upto="silver").silver(name)
+
 
 def silver_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_customers(raw_sources(spark, source_dir).crm_cust_info)
+    return _stored_silver(spark, source_dir, "crm_cust_info")
 
 
 def silver_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_products(raw_sources(spark, source_dir).crm_prd_info)
+    return _stored_silver(spark, source_dir, "crm_prd_info")
 
 
 def silver_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_sales(raw_sources(spark, source_dir).crm_sales_details)
+    return _stored_silver(spark, source_dir, "crm_sales_details")
 
 
 def silver_demographics_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_demographics(raw_sources(spark, source_dir).erp_cust_az12)
+    return _stored_silver(spark, source_dir, "erp_cust_az12")
 
 
 def silver_locations_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_locations(raw_sources(spark, source_dir).erp_loc_a101)
+    return _stored_silver(spark, source_dir, "erp_loc_a101")
 
 
 def silver_categories_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_categories(raw_sources(spark, source_dir).erp_px_cat_g1v2)
+    return _stored_silver(spark, source_dir, "erp_px_cat_g1v2")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, as_of 2026-01-01.  Tests

@@ -29,6 +29,10 @@ COMMITS = "_commits"
 DATA = "_data"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed the same version first."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One committed version of a table."""
@@ -104,7 +108,7 @@ class Warehouse:
             out.close()
         if not self._fs.rename(tmp, target):
             self._fs.delete(tmp, False)
-            raise RuntimeError(f"commit {path} already exists; another writer got there first")
+            raise CommitConflict(f"{path} already exists; another writer got there first")
 
     def make_layers(self, layers) -> None:
         """Create the layer folders (safe to rerun)."""
@@ -146,14 +150,24 @@ class Warehouse:
         return part, int(obs.get["rows"])
 
     def _commit(self, layer: str, name: str, parts: tuple[str, ...], rows: int,
-                fingerprint: str | None) -> Commit:
-        version = self._next_version(layer, name)
-        commit = Commit(version, parts, rows, fingerprint,
-                        datetime.now(timezone.utc).isoformat(timespec="seconds"))
+                fingerprint: str | None, attempts: int = 20) -> Commit:
+        """Add a commit record with the next free version number.
+
+        Two writers racing for one version both succeed: the loser takes the
+        following number, and readers follow the newest complete version.
+        """
         self._fs.mkdirs(self._Path(f"{self.table_dir(layer, name)}/{COMMITS}"))
-        self._write_new_file(f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json",
-                             commit.to_json())
-        return commit
+        for _ in range(attempts):
+            version = self._next_version(layer, name)
+            commit = Commit(version, parts, rows, fingerprint,
+                            datetime.now(timezone.utc).isoformat(timespec="seconds"))
+            try:
+                self._write_new_file(
+                    f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json", commit.to_json())
+                return commit
+            except CommitConflict:
+                continue
+        raise CommitConflict(f"could not commit {layer}.{name} after {attempts} attempts")
 
     def replace(self, layer: str, name: str, df: DataFrame,
                 fingerprint: str | None = None) -> WriteResult:
