@@ -141,12 +141,23 @@ def parse_int_date(c: ColumnOrName, strict: bool = False) -> Column:
     NULL, 0, a value whose decimal text (sign included) is not 8 characters
     long, or an impossible calendar day gives NULL.  With ``strict`` an
     impossible 8-digit day raises instead.
+
+    The date is built arithmetically (year, month, day) and the day is
+    checked against the month's last day, so junk values cost no string
+    parsing and no exceptions.
     """
     value = _col(c)
-    text = value.cast("string")
-    plausible = value.isNotNull() & (value != 0) & (F.length(text) == 8)
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(plausible, parsed)
+    if strict:
+        text = value.cast("string")
+        plausible = value.isNotNull() & (value != 0) & (F.length(text) == 8)
+        return F.when(plausible, F.to_date(text, "yyyyMMdd"))
+    # Eight characters with no sign; a negative 8-character value is never a date.
+    eight_digits = value.between(10000000, 99999999)
+    year = (value / 10000).cast("int")
+    month = ((value / 100).cast("int") % 100).cast("int")
+    day = (value % 100).cast("int")
+    first = F.when(eight_digits & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def null_future_dates(c: ColumnOrName, as_of: datetime | date) -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from collections.abc import Callable
 from datetime import datetime
 
@@ -72,16 +74,45 @@ def _as_of_text(as_of: datetime) -> str:
 
 def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], DataFrame],
            fingerprint: str, resume: bool) -> WriteResult:
-    """Replace one table, or keep it when resuming and its inputs are unchanged."""
+    """Replace one table, or keep it when resuming and its inputs are unchanged.
+
+    The reported seconds cover building the DataFrame (some operators run
+    jobs while planning) and writing it.
+    """
     if resume:
         current = warehouse.current(layer, name)
         if current is not None and current.fingerprint == fingerprint:
             return WriteResult(layer, name, current, 0.0, skipped=True)
+    start = time.perf_counter()
     try:
-        return warehouse.replace(layer, name, build(), fingerprint)
+        result = warehouse.replace(layer, name, build(), fingerprint)
     except Exception as error:
         warehouse.record_error(layer, name, error)
         raise
+    return WriteResult(layer, name, result.commit, time.perf_counter() - start)
+
+
+#: Independent table loads that may run at the same time (Spark schedules
+#: their jobs side by side).
+PARALLEL_LOADS = 6
+
+
+def _all(tasks: list[Callable[[], WriteResult]], workers: int = PARALLEL_LOADS) -> list:
+    """Run independent loads concurrently; results keep the tasks' order.
+
+    Every task runs to its end even when another fails, so each table is
+    left with its previous or its complete new contents; the first failure
+    is then raised.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    for f in futures:
+        if f.exception() is not None:
+            raise f.exception()
+    return [f.result() for f in futures]
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
@@ -99,29 +130,36 @@ def bronze_fingerprint(warehouse: Warehouse, sources: RawSources, name: str) ->
 
 
 def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False) -> list[WriteResult]:
-    """Replace each bronze table by an exact typed copy of its extract, CRM before ERP."""
-    results = []
-    for name in SOURCE_TABLES:
-        results.append(_write(warehouse, "bronze", name,
-                              lambda n=name: conform(sources.table(n), RAW[n]),
-                              bronze_fingerprint(warehouse, sources, name), resume))
-    return results
+    """Replace each bronze table by an exact typed copy of its extract.
+
+    The CRM tables load (side by side) before the ERP tables.
+    """
+    def task(name):
+        return lambda: _write(warehouse, "bronze", name,
+                              lambda: conform(sources.table(name), RAW[name]),
+                              bronze_fingerprint(warehouse, sources, name), resume)
+
+    crm = [n for n in SOURCE_TABLES if n.startswith("crm_")]
+    erp = [n for n in SOURCE_TABLES if not n.startswith("crm_")]
+    return _all([task(n) for n in crm]) + _all([task(n) for n in erp])
 
 
 def load_silver(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
                 resume: bool = False) -> list[WriteResult]:
-    """Rebuild the six silver tables from stored bronze with one load time."""
-    results = []
+    """Rebuild the six silver tables from stored bronze with one load time.
+
+    The six loads read only bronze and run side by side.
+    """
+    tasks = []
     for name, build in SILVER_BUILDERS.items():
         bronze = warehouse.current("bronze", name)
         if bronze is None:
             raise FileNotFoundError(f"bronze.{name} has not been loaded")
         fp = _fingerprint("silver", name, _as_of_text(as_of), bronze.version, bronze.fingerprint)
-        results.append(_write(
-            warehouse, "silver", name,
-            lambda n=name, b=build: conform(b(warehouse.read("bronze", n), as_of), SILVER[n]),
-            fp, resume))
-    return results
+        tasks.append(lambda n=name, b=build, f=fp: _write(
+            warehouse, "silver", n,
+            lambda: conform(b(warehouse.read("bronze", n), as_of), SILVER[n]), f, resume))
+    return _all(tasks)
 
 
 def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
@@ -133,16 +171,18 @@ def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
         c = warehouse.current(layer, name)
         return (c.version, c.fingerprint)
 
-    results = []
-    fp = _fingerprint("gold", "dim_customers", *[version("silver", n) for n in
-                                                 ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]])
-    results.append(_write(warehouse, "gold", "dim_customers", lambda: conform(G.dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
-        GOLD["dim_customers"]), fp, resume))
-    fp = _fingerprint("gold", "dim_products", *[version("silver", n) for n in
-                                                ["crm_prd_info", "erp_px_cat_g1v2"]])
-    results.append(_write(warehouse, "gold", "dim_products", lambda: conform(G.dim_products(
-        silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), GOLD["dim_products"]), fp, resume))
+    fp_customers = _fingerprint("gold", "dim_customers", *[
+        version("silver", n) for n in ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]])
+    fp_products = _fingerprint("gold", "dim_products", *[
+        version("silver", n) for n in ["crm_prd_info", "erp_px_cat_g1v2"]])
+    results = _all([
+        lambda: _write(warehouse, "gold", "dim_customers", lambda: conform(G.dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+            GOLD["dim_customers"]), fp_customers, resume),
+        lambda: _write(warehouse, "gold", "dim_products", lambda: conform(G.dim_products(
+            silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), GOLD["dim_products"]),
+            fp_products, resume),
+    ])
     fp = _fingerprint("gold", "fact_sales", version("silver", "crm_sales_details"),
                       version("gold", "dim_products"), version("gold", "dim_customers"))
     results.append(_write(warehouse, "gold", "fact_sales", lambda: conform(G.fact_sales(
@@ -171,11 +211,10 @@ def run_quality_suite(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
               for n in (SOURCE_TABLES if l != "gold" else GOLD_TABLES)]
     fp = _fingerprint("quality", _as_of_text(as_of),
                       *[(l, n, c.version if c else None) for l, n, c in inputs])
-    counts = []
-    for check_name, check in SUITE.items():
-        result = _write(warehouse, "quality", check_name, lambda c=check: c.over(layers), fp, resume)
-        counts.append((check_name, result.commit.rows))
-    return counts
+    results = _all([
+        lambda n=name, c=check: _write(warehouse, "quality", n, lambda: c.over(layers), fp, resume)
+        for name, check in SUITE.items()], workers=2 * PARALLEL_LOADS)
+    return [(r.name, r.commit.rows) for r in results]
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
