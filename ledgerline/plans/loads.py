@@ -119,9 +119,31 @@ def _report(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> Dat
     return spark.createDataFrame(rows, schema)
 
 
-def define_warehouse_layers(warehouse: Warehouse) -> None:
-    """Create the bronze, silver, gold and quality layers (safe to rerun)."""
+def define_warehouse_layers(warehouse: Warehouse, typed_tables: bool = False) -> None:
+    """Create the bronze, silver, gold and quality layers (safe to rerun).
+
+    With ``typed_tables`` every bronze, silver and gold table that does not
+    exist yet is created empty with its declared schema, so readers find
+    the whole layout before the first load.
+    """
     warehouse.make_layers(LAYERS)
+    if typed_tables:
+        warehouse.define_tables("bronze", RAW)
+        warehouse.define_tables("silver", SILVER)
+        warehouse.define_tables("gold", GOLD)
+
+
+def full_refresh(warehouse: Warehouse, layer: str, name: str, df: DataFrame,
+                 schema: T.StructType | None = None) -> WriteResult:
+    """Replace a table with ``df``, converted to the declared schema when one is given."""
+    return warehouse.replace(layer, name, conform(df, schema) if schema is not None else df)
+
+
+def publish_views(warehouse: Warehouse, layers=("bronze", "silver", "gold")) -> list[str]:
+    """Register every stored table of the given layers as a ``<layer>_<table>`` view."""
+    tables = {"bronze": SOURCE_TABLES, "silver": SOURCE_TABLES, "gold": GOLD_TABLES}
+    return [warehouse.publish_view(layer, name) for layer in layers for name in tables[layer]
+            if warehouse.exists(layer, name)]
 
 
 def bronze_fingerprint(warehouse: Warehouse, sources: RawSources, name: str) -> str:

@@ -28,25 +28,35 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-               header: bool = True, max_rejects: int | None = 0) -> DataFrame:
+               header: bool = True, drop_malformed: bool = False) -> DataFrame:
     """Typed, positional bulk load of delimited files.
 
     Fields bind to the declared columns by position and the first line of
     each file is skipped when ``header`` is set.  Empty fields become NULL.
-    A line that does not fit the schema fails the load unless
-    ``max_rejects`` allows it; rejected lines are then dropped (use
-    :mod:`ledgerline.sources.delivery` to quarantine them instead).
+    A line that does not fit the schema fails the load, or, with
+    ``drop_malformed``, is left out (use :mod:`ledgerline.sources.delivery`
+    to keep such lines in a quarantine instead).  Every declared column is
+    part of the result, so each line is fully parsed and checked whatever a
+    later query selects.
     """
-    reader = (spark.read.schema(schema)
+    corrupt = "_malformed_line"
+    reader = (spark.read
               .option("header", header)
               .option("sep", sep)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("dateFormat", "yyyy-MM-dd")
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss"))
-    if max_rejects == 0:
-        return reader.option("mode", "FAILFAST").csv(path)
-    return reader.option("mode", "DROPMALFORMED").csv(path)
+    if not drop_malformed:
+        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
+    rows = (reader.schema(with_corrupt).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", corrupt).csv(path))
+    # The filter also reads every declared column (any 64-bit hash is at least
+    # the smallest long), so column pruning cannot skip the parsing that
+    # detects a malformed line, even when a later query only counts rows.
+    parsed = F.xxhash64(*[F.col(c) for c in schema.fieldNames()]) >= F.lit(-(2 ** 63))
+    return rows.filter(F.col(corrupt).isNull() & parsed).select(*schema.fieldNames())
 
 
 @dataclass

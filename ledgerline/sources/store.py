@@ -214,6 +214,36 @@ class Warehouse:
         self._commit(layer, name, parts, (current.rows if current else 0) + rows, None)
         return True
 
+    def define_tables(self, layer: str, schemas: dict, reset: bool = False) -> list[str]:
+        """Create a layer and an empty typed version of each of its tables.
+
+        Tables that already have contents keep them unless ``reset`` is set,
+        in which case they are atomically replaced by an empty version; the
+        call is safe to rerun.  Returns the names of the tables (re)created.
+        """
+        self.make_layers([layer])
+        created = []
+        for name, schema in schemas.items():
+            if reset or not self.exists(layer, name):
+                self.replace(layer, name, self.spark.createDataFrame([], schema))
+                created.append(name)
+        return created
+
+    def scan_table(self, layer: str, name: str, cols: list[str] | None = None) -> DataFrame:
+        """A stored table, or the listed columns of it."""
+        df = self.read(layer, name)
+        return df.select(*cols) if cols else df
+
+    def publish_view(self, layer: str, name: str, view: str | None = None) -> str:
+        """Register a stored table's current version as a temporary view; returns the view name.
+
+        Views are replaced on each call, so a view always shows the version
+        that was current when it was published.
+        """
+        view = view or f"{layer}_{name}"
+        self.read(layer, name).createOrReplaceTempView(view)
+        return view
+
     def record_error(self, layer: str, name: str, error: BaseException) -> str:
         """Keep a record of a failed load under ``_errors`` and return its path."""
         self._fs.mkdirs(self._Path(f"{self.root}/_errors"))
