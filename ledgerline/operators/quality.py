@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
-from .relational import group_count
+from .relational import distinct_values, group_count
 
 ColumnOrName = Column | str
 
@@ -70,8 +70,8 @@ def measure_fault(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrN
 
 def check_measure_consistency(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
     """Distinct (amount, quantity, price) combinations that fail :func:`measure_fault`."""
-    return (df.filter(measure_fault(amount, quantity, price))
-            .select(amount, quantity, price).distinct())
+    return distinct_values(df.filter(measure_fault(amount, quantity, price)),
+                           [amount, quantity, price])
 
 
 def preview_measure_repair(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions import cleanse as C
 from ..operators.ordering import assign_surrogate_key
-from ..operators.relational import enrich, project_rename, resolve_dimension_keys
+from ..operators.relational import enrich, filter_rows, project_rename, resolve_dimension_keys
 from ..sources.raw import raw_sources
 from .silver import SILVER_CTES, build_silver
 
@@ -71,7 +71,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame,
 
 def dim_products_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (open validity) with their ERP category, before numbering."""
-    current = products.filter(F.col("prd_end_dt").isNull())
+    current = filter_rows(products, F.col("prd_end_dt").isNull())
     joined = enrich(current, categories, C.match_key("cat_id"), C.match_key("id"),
                     ["cat", "subcat", "maintenance"])
     return project_rename(joined, {
