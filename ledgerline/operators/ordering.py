@@ -74,6 +74,20 @@ def _sort_orders(order: Sequence[ColumnOrName]) -> list[Column]:
     return result
 
 
+def range_partitions(spark) -> int:
+    """Range partitions used for numbering: ``spark.ledgerline.rangePartitions`` if set,
+    else the larger of the shuffle partitions and the default parallelism.
+
+    Size it so that one partition of the numbered table fits a task (about
+    256 MB); numbering never holds more than one partition in a task.
+    """
+    configured = spark.conf.get("spark.ledgerline.rangePartitions", None)
+    if configured:
+        return int(configured)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               spark.sparkContext.defaultParallelism)
+
+
 def scratch_path(spark, purpose: str) -> str:
     """A fresh folder for an intermediate table below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-{purpose}/{uuid.uuid4().hex}"
@@ -100,7 +114,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
     """
     spark = df.sparkSession
     cols = df.columns
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(spark)
     keys = _sort_orders(order) + [F.asc_nulls_first(c) for c in cols]
 
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
