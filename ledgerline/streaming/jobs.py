@@ -94,20 +94,33 @@ def stream_latest_customers(warehouse: Warehouse, stream: DataFrame,
     """Keep the winning raw row of each customer id as customer rows arrive.
 
     A row wins under the silver rule (latest create date, NULL dates last,
-    then the smallest key, names and codes).  The rule is a total order, so
-    merging batches in any order or replaying one gives the same table.
+    then the smallest key, names and codes).  The stream keeps the current
+    winner per id in its state store (a streaming ``min`` over one struct
+    per row; one state row per customer) and, in update mode, emits only
+    the ids whose winner changed in a micro-batch.  Those rows are appended
+    to the customer table exactly once per batch id, so a write costs the
+    batch, not the table; :func:`latest_customers` reads the newest winner
+    per id and :func:`compact_latest_customers` folds the table back to one
+    row per id.  The rule is a total order, so arrival order and batch
+    boundaries do not change the result.
     """
+    winners = dedup_latest(stream, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        best = dedup_latest(batch, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK)
-        if warehouse.exists("silver", table):
-            best = dedup_latest(warehouse.read("silver", table).unionByName(best), "cst_id",
-                                "cst_create_date", CUSTOMER_TIEBREAK)
-        warehouse.replace("silver", table, best)
+        warehouse.append_batch("silver", table, batch, batch_id)
+
+    return _run(winners, sink, f"{warehouse.root}/_streams/{table}", output_mode="update",
+                available_now=available_now)
+
 
-    return _run(stream, sink, f"{warehouse.root}/_streams/{table}", available_now=available_now)
+def compact_latest_customers(warehouse: Warehouse, table: str = "crm_cust_info_latest") -> None:
+    """Replace the customer table by one winning row per id (an atomic replace)."""
+    current = warehouse.read("silver", table)
+    warehouse.replace("silver", table,
+                      dedup_latest(current, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK))
 
 
 def latest_customers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
                      table: str = "crm_cust_info_latest") -> DataFrame:
-    """The streamed customer table in its cleansed silver form."""
+    """The streamed customer table in its cleansed silver form: the winner per id."""
     return silver_customers(warehouse.read("silver", table), as_of)

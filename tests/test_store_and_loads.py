@@ -122,7 +122,12 @@ def test_latest_customers_independent_of_batches(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     S.stream_latest_customers(wh, S.read_extract_stream(spark, landing, "crm_cust_info", 1))
     from ledgerline.plans.silver import silver_customers
-    got, expected = S.latest_customers(wh), silver_customers(customers)
+    expected = silver_customers(customers)
+    got = S.latest_customers(wh)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    S.compact_latest_customers(wh)
+    assert wh.current("silver", "crm_cust_info_latest").rows == expected.count()
+    got = S.latest_customers(wh)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
