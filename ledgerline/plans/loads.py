@@ -146,6 +146,20 @@ def publish_views(warehouse: Warehouse, layers=("bronze", "silver", "gold")) ->
             if warehouse.exists(layer, name)]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has task slots.
+
+    A small extract delivered as one file would otherwise be copied, cleansed
+    and joined by a single task all the way to the fact.  Inputs that already
+    span enough splits (any large extract) are left alone, so this never adds
+    a shuffle of a big table.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def bronze_fingerprint(warehouse: Warehouse, sources: RawSources, name: str) -> str:
     return _fingerprint("bronze", name, sources.format,
                         warehouse.source_signature(sources.path(name)))
@@ -158,7 +172,7 @@ def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False)
     """
     def task(name):
         return lambda: _write(warehouse, "bronze", name,
-                              lambda: conform(sources.table(name), RAW[name]),
+                              lambda: spread(conform(sources.table(name), RAW[name])),
                               bronze_fingerprint(warehouse, sources, name), resume)
 
     crm = [n for n in SOURCE_TABLES if n.startswith("crm_")]

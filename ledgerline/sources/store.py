@@ -63,6 +63,7 @@ class WriteResult:
     commit: Commit
     seconds: float
     skipped: bool = False
+    metrics: dict | None = None
 
 
 class Warehouse:
@@ -142,12 +143,19 @@ class Warehouse:
         current = self.current(layer, name)
         return (current.version if current else 0) + 1
 
-    def _write_part(self, layer: str, name: str, df: DataFrame) -> tuple[str, int]:
+    def _write_part(self, layer: str, name: str, df: DataFrame,
+                    partition_by: list[str] | None = None,
+                    metrics: list | None = None) -> tuple[str, int, dict]:
+        """Write one data folder; returns its name, row count and any extra observed metrics."""
         part = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").parquet(f"{self.table_dir(layer, name)}/{DATA}/{part}")
-        return part, int(obs.get["rows"])
+        counted = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *(metrics or []))
+        writer = counted.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.table_dir(layer, name)}/{DATA}/{part}")
+        observed = dict(obs.get)
+        return part, int(observed.pop("_rows")), observed
 
     def _commit(self, layer: str, name: str, parts: tuple[str, ...], rows: int,
                 fingerprint: str | None, attempts: int = 20) -> Commit:
@@ -169,20 +177,26 @@ class Warehouse:
                 continue
         raise CommitConflict(f"could not commit {layer}.{name} after {attempts} attempts")
 
-    def replace(self, layer: str, name: str, df: DataFrame,
-                fingerprint: str | None = None) -> WriteResult:
-        """Replace a table's contents atomically with ``df``."""
+    def replace(self, layer: str, name: str, df: DataFrame, fingerprint: str | None = None,
+                partition_by: list[str] | None = None, metrics: list | None = None) -> WriteResult:
+        """Replace a table's contents atomically with ``df``.
+
+        ``partition_by`` lays the data out in one folder per value (readers
+        filtering on those columns skip the rest); ``metrics`` are extra
+        aggregate expressions computed during the write and returned in
+        :attr:`WriteResult.metrics`.
+        """
         start = time.perf_counter()
-        part, rows = self._write_part(layer, name, df)
+        part, rows, observed = self._write_part(layer, name, df, partition_by, metrics)
         commit = self._commit(layer, name, (part,), rows, fingerprint)
-        return WriteResult(layer, name, commit, time.perf_counter() - start)
+        return WriteResult(layer, name, commit, time.perf_counter() - start, metrics=observed)
 
     def append(self, layer: str, name: str, df: DataFrame,
                fingerprint: str | None = None) -> WriteResult:
         """Add ``df``'s rows to a table atomically (a new part joins the current ones)."""
         start = time.perf_counter()
         current = self.current(layer, name)
-        part, rows = self._write_part(layer, name, df)
+        part, rows, _ = self._write_part(layer, name, df)
         parts = (current.parts if current else ()) + (part,)
         total = (current.rows if current else 0) + rows
         commit = self._commit(layer, name, parts, total, fingerprint)
