@@ -36,8 +36,15 @@ def _descending_value(c: Column, dtype: T.DataType) -> Column:
     """A value whose ascending order is ``c``'s descending order."""
     if isinstance(dtype, T.DateType):
         return -F.unix_date(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(c)
+    if isinstance(dtype, T.TimestampNTZType):
+        # Microseconds since the epoch from the wall-clock parts, so no
+        # session time zone (and no daylight-saving gap) is involved.
+        micros = (F.unix_date(c.cast("date")).cast("long") * 86_400_000_000
+                  + F.hour(c).cast("long") * 3_600_000_000 + F.minute(c).cast("long") * 60_000_000
+                  + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long"))
+        return -micros
     if isinstance(dtype, T.NumericType):
         return -c
     raise TypeError(f"descending order is not supported for {dtype.simpleString()}")

@@ -74,3 +74,15 @@ def test_numbering_plan_has_no_single_partition_window(spark):
     plan = number_rows(df, ["g", "id"], "pos")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "Window" not in plan
+
+
+def test_dedup_latest_on_timestamps_without_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on this day in New York; without a zone it is just a later time.
+        df = spark.createDataFrame([(1, "2024-03-10 02:30:00", "a"), (1, "2024-03-10 03:15:00", "b"),
+                                    (1, None, "c")], "id int, t string, v string")
+        df = df.withColumn("t", F.col("t").cast("timestamp_ntz"))
+        assert [r.v for r in dedup_latest(df, "id", "t").collect()] == ["b"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
