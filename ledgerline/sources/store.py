@@ -66,6 +66,13 @@ class WriteResult:
     metrics: dict | None = None
 
 
+def _appended(previous: Commit | None, part: str, rows: int) -> tuple[tuple[str, ...], int]:
+    """Parts and row count after adding one part to a table's previous commit."""
+    if previous is None:
+        return (part,), rows
+    return previous.parts + (part,), previous.rows + rows
+
+
 class Warehouse:
     """Layers of stored tables under one root folder."""
 
@@ -76,6 +83,9 @@ class Warehouse:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._io = jvm.org.apache.commons.io.IOUtils
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Commits this object has read or written; a new commit always looks
+        # at the file system to pick its version number.
+        self._known: dict[tuple[str, str], Commit] = {}
 
     # Paths and file-system helpers.
 
@@ -118,8 +128,21 @@ class Warehouse:
 
     # Commits.
 
-    def current(self, layer: str, name: str) -> Commit | None:
-        """The newest committed version of a table, or None."""
+    def current(self, layer: str, name: str, refresh: bool = False) -> Commit | None:
+        """The newest committed version of a table, or None.
+
+        The answer is remembered by this object; ``refresh`` asks the file
+        system again (use a new object, or ``refresh``, to see other writers).
+        """
+        key = (layer, name)
+        if not refresh and key in self._known:
+            return self._known[key]
+        commit = self._latest_commit(layer, name)
+        if commit is not None:
+            self._known[key] = commit
+        return commit
+
+    def _latest_commit(self, layer: str, name: str) -> Commit | None:
         commits = self._list_names(f"{self.table_dir(layer, name)}/{COMMITS}")
         versions = sorted((int(n.split(".")[0]) for n in commits
                            if n.endswith(".json") and not n.startswith(".")), reverse=True)
@@ -139,10 +162,6 @@ class Warehouse:
         base = self.table_dir(layer, name)
         return self.spark.read.parquet(*[f"{base}/{DATA}/{p}" for p in commit.parts])
 
-    def _next_version(self, layer: str, name: str) -> int:
-        current = self.current(layer, name)
-        return (current.version if current else 0) + 1
-
     def _write_part(self, layer: str, name: str, df: DataFrame,
                     partition_by: list[str] | None = None,
                     metrics: list | None = None) -> tuple[str, int, dict]:
@@ -157,21 +176,26 @@ class Warehouse:
         observed = dict(obs.get)
         return part, int(observed.pop("_rows")), observed
 
-    def _commit(self, layer: str, name: str, parts: tuple[str, ...], rows: int,
-                fingerprint: str | None, attempts: int = 20) -> Commit:
+    def _commit(self, layer: str, name: str, contents, fingerprint: str | None,
+                attempts: int = 20) -> Commit:
         """Add a commit record with the next free version number.
 
-        Two writers racing for one version both succeed: the loser takes the
-        following number, and readers follow the newest complete version.
+        ``contents(previous)`` gives the new (parts, rows) from the previous
+        commit (None for a new table).  Two writers racing for one version
+        both succeed: the loser recomputes its contents from the winner's
+        commit and takes the following number, so no append is lost.
         """
         self._fs.mkdirs(self._Path(f"{self.table_dir(layer, name)}/{COMMITS}"))
         for _ in range(attempts):
-            version = self._next_version(layer, name)
-            commit = Commit(version, parts, rows, fingerprint,
+            previous = self._latest_commit(layer, name)
+            parts, rows = contents(previous)
+            version = (previous.version if previous else 0) + 1
+            commit = Commit(version, tuple(parts), rows, fingerprint,
                             datetime.now(timezone.utc).isoformat(timespec="seconds"))
             try:
                 self._write_new_file(
                     f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json", commit.to_json())
+                self._known[(layer, name)] = commit
                 return commit
             except CommitConflict:
                 continue
@@ -188,23 +212,21 @@ class Warehouse:
         """
         start = time.perf_counter()
         part, rows, observed = self._write_part(layer, name, df, partition_by, metrics)
-        commit = self._commit(layer, name, (part,), rows, fingerprint)
+        commit = self._commit(layer, name, lambda previous: ((part,), rows), fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start, metrics=observed)
 
     def append(self, layer: str, name: str, df: DataFrame,
                fingerprint: str | None = None) -> WriteResult:
         """Add ``df``'s rows to a table atomically (a new part joins the current ones)."""
         start = time.perf_counter()
-        current = self.current(layer, name)
         part, rows, _ = self._write_part(layer, name, df)
-        parts = (current.parts if current else ()) + (part,)
-        total = (current.rows if current else 0) + rows
-        commit = self._commit(layer, name, parts, total, fingerprint)
+        commit = self._commit(layer, name, lambda previous: _appended(previous, part, rows),
+                              fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start)
 
     def committed_batches(self, layer: str, name: str) -> set[int]:
         """Stream batch ids already committed to a table by :meth:`append_batch`."""
-        current = self.current(layer, name)
+        current = self.current(layer, name, refresh=True)
         if current is None:
             return set()
         return {int(p.split("-")[1]) for p in current.parts if p.startswith("batch-")}
@@ -218,14 +240,12 @@ class Warehouse:
         """
         if batch_id in self.committed_batches(layer, name):
             return False
-        current = self.current(layer, name)
         part = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             f"{self.table_dir(layer, name)}/{DATA}/{part}")
         rows = int(obs.get["rows"])
-        parts = (current.parts if current else ()) + (part,)
-        self._commit(layer, name, parts, (current.rows if current else 0) + rows, None)
+        self._commit(layer, name, lambda previous: _appended(previous, part, rows), None)
         return True
 
     def define_tables(self, layer: str, schemas: dict, reset: bool = False) -> list[str]:

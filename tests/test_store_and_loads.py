@@ -140,3 +140,13 @@ def test_delivery_ingest_appends_and_quarantines(spark, scratch_dir):
     appended = sum(wh.current("bronze", t).rows for t in ["crm_cust_info", "erp_loc_a101", "erp_px_cat_g1v2"])
     assert appended == loaded
     assert wh.current("quality", "delivery_quarantine").rows == rejected
+
+
+def test_concurrent_appends_keep_every_part(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+    wh = Warehouse(spark, scratch_dir)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: Warehouse(spark, scratch_dir).append("bronze", "t", spark.range(i * 10, i * 10 + 10)),
+                      range(8)))
+    assert wh.current("bronze", "t", refresh=True).rows == 80
+    assert sorted(r.id for r in wh.read("bronze", "t").collect()) == list(range(80))
