@@ -146,15 +146,24 @@ def check_product_date_order(layers: Layers) -> DataFrame:
 
 @on_sources(needs="silver")
 def reconcile_layer_counts(layers: Layers) -> DataFrame:
-    """Row counts of each source table in bronze and in silver, and the difference."""
+    """Row counts of each source table in bronze and in silver, and the difference.
+
+    Stored tables carry the row count observed while they were written, so
+    over a stored warehouse no table is scanned; computed layers are counted.
+    """
     zero = F.lit(0).cast("long")
     parts = []
     for name in SOURCE_TABLES:
-        n = F.count(F.lit(1))
-        parts.append(layers.bronze(name).agg(F.lit(name).alias("table_name"),
-                                             n.alias("bronze_rows"), zero.alias("silver_rows")))
-        parts.append(layers.silver(name).agg(F.lit(name).alias("table_name"),
-                                             zero.alias("bronze_rows"), n.alias("silver_rows")))
+        for layer, df, column in [("bronze", lambda n=name: layers.bronze(n), "bronze_rows"),
+                                  ("silver", lambda n=name: layers.silver(n), "silver_rows")]:
+            other = "silver_rows" if column == "bronze_rows" else "bronze_rows"
+            known = layers.known_rows(layer, name)
+            if known is None:
+                counted = df().agg(F.count(F.lit(1)).alias(column))
+            else:
+                counted = df().sparkSession.range(1).select(F.lit(known).cast("long").alias(column))
+            parts.append(counted.select(F.lit(name).alias("table_name"), column,
+                                        zero.alias(other)))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

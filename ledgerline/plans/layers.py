@@ -25,8 +25,10 @@ class Layers:
 
     def __init__(self, bronze: Callable[[str], DataFrame], as_of: datetime = DEFAULT_AS_OF,
                  silver: Callable[[str], DataFrame] | None = None,
-                 gold: Callable[[str], DataFrame] | None = None):
+                 gold: Callable[[str], DataFrame] | None = None,
+                 stored_rows: Callable[[str, str], int | None] | None = None):
         self.as_of = as_of
+        self._stored_rows = stored_rows
         self._bronze_reader = bronze
         self._silver_reader = silver
         self._gold_reader = gold
@@ -73,6 +75,10 @@ class Layers:
                 raise KeyError(name)
         return self._gold[name]
 
+    def known_rows(self, layer: str, name: str) -> int | None:
+        """Row count of a stored table as recorded when it was written, if known."""
+        return self._stored_rows(layer, name) if self._stored_rows else None
+
     def customer_rows_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return (self.silver("crm_cust_info"), self.silver("erp_cust_az12"),
                 self.silver("erp_loc_a101"))

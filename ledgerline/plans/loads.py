@@ -215,9 +215,13 @@ def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
 
 def stored_layers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF) -> Layers:
     """Layers read from the stored tables of a warehouse."""
+    def rows(layer, name):
+        commit = warehouse.current(layer, name)
+        return commit.rows if commit else None
+
     return Layers(lambda n: warehouse.read("bronze", n), as_of,
                   silver=lambda n: warehouse.read("silver", n),
-                  gold=lambda n: warehouse.read("gold", n))
+                  gold=lambda n: warehouse.read("gold", n), stored_rows=rows)
 
 
 def run_quality_suite(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
