@@ -66,3 +66,12 @@ def test_fact_orphans_flag_each_side(spark):
                                       ("c", customers, "missing_customer")])
     assert rows(out) == sorted([(2, None, False, True), (None, 10, True, False),
                                 (9, 11, True, False)], key=repr)
+
+
+def test_top_by_keeps_ties_at_the_cut(spark):
+    from ledgerline.plans.reports import top_by
+    df = spark.createDataFrame([(1, 10), (2, 9), (3, 9), (4, 8), (5, 1)], "k int, v bigint")
+    assert rows(top_by(df, "v", 2)) == sorted([(9, 2, 2), (9, 3, 2), (10, 1, 1)], key=repr)
+    df = spark.createDataFrame([(1, 5), (2, 5), (3, 3)], "k int, v bigint")
+    assert rows(top_by(df, "v", 1)) == sorted([(5, 1, 1), (5, 2, 1)], key=repr)
+    assert rows(top_by(df, "v", 10)) == sorted([(3, 3, 3), (5, 1, 1), (5, 2, 1)], key=repr)
