@@ -311,7 +311,7 @@ def preview_maintenance_mapping(layers: Layers) -> DataFrame:
 def reconcile_gender_sources(layers: Layers) -> DataFrame:
     """Distinct CRM gender, ERP gender and chosen gender combinations of customers."""
     joined = enrich(layers.silver("crm_cust_info"), layers.silver("erp_cust_az12"),
-                    C.match_key("cst_key"), C.match_key("cid"), ["gen"], repeated_keys=True)
+                    C.match_key("cst_key"), C.match_key("cid"), ["gen"], repeated_keys="check")
     return Q.reconcile_sources(joined, "cst_gndr", "gen", "new_gen")
 
 

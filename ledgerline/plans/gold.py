@@ -31,14 +31,15 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame,
     """CRM customers paired with every matching ERP demographic and location row.
 
     A customer with k demographic and m location matches yields
-    max(1, k) * max(1, m) rows.  ERP keys may repeat heavily, so both joins
-    use the skew-tolerant form of :func:`enrich`.
+    max(1, k) * max(1, m) rows.  ERP keys may repeat heavily, so each join
+    measures its largest key first and switches to the skew-tolerant form
+    of :func:`enrich` when one key holds too many rows for one task.
     """
     key = C.match_key("cst_key")
     with_demo = enrich(customers, demographics, key, C.match_key("cid"),
-                       ["bdate", "gen"], repeated_keys=True)
+                       ["bdate", "gen"], repeated_keys="check")
     return enrich(with_demo, locations, key, C.match_key("cid"), ["cntry"],
-                  repeated_keys=True)
+                  repeated_keys="check")
 
 
 def dim_customers_rows(customers: DataFrame, demographics: DataFrame,

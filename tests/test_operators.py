@@ -22,7 +22,7 @@ def test_unmatched_keys_ignore_null_parents(spark):
 def test_enrich_multiplies_and_keeps_unmatched(spark):
     base = spark.createDataFrame([("a ",), ("B",), ("c",), (None,)], "k string")
     lookup = spark.createDataFrame([("A", 1), ("a", 2), ("b  ", 3)], "k string, v int")
-    for repeated in (False, True):
+    for repeated in (False, True, "check"):
         out = enrich(base, lookup, C.match_key(base["k"]), C.match_key(lookup["k"]), ["v"],
                      repeated_keys=repeated)
         assert rows(out) == sorted([("a ", 1), ("a ", 2), ("B", 3), ("c", None), (None, None)], key=repr)
@@ -75,3 +75,14 @@ def test_top_by_keeps_ties_at_the_cut(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 3)], "k int, v bigint")
     assert rows(top_by(df, "v", 1)) == sorted([(5, 1, 1), (5, 2, 1)], key=repr)
     assert rows(top_by(df, "v", 10)) == sorted([(3, 3, 3), (5, 1, 1), (5, 2, 1)], key=repr)
+
+
+def test_customer_dimension_same_with_split_joins(spark, monkeypatch):
+    from conftest import data_dir
+    from ledgerline.operators import relational
+    from ledgerline.plans.layers import Layers
+
+    layers = Layers.from_sources(spark, data_dir("odd"))
+    plain = rows(layers.dim_customer_rows())
+    monkeypatch.setattr(relational, "MAX_LOOKUP_ROWS_PER_KEY", 1)
+    assert rows(layers.dim_customer_rows()) == plain
