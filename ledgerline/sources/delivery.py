@@ -138,8 +138,8 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 def load_report(classified: DataFrame) -> DataFrame:
     """Per file: data lines, lines loaded and lines rejected."""
-    return classified.groupBy("file_name").agg(
-        F.first("extract", ignorenulls=True).alias("extract"),
+    # The extract is a function of the file name, so grouping by both keeps one row per file.
+    return classified.groupBy("file_name", "extract").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(F.col("status") == LOADED, F.lit(1))).alias("loaded"),
         F.count(F.when(F.col("status") == REJECTED, F.lit(1))).alias("rejected"))
