@@ -36,4 +36,4 @@ def parse_location_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered file: data lines, lines loaded and lines quarantined."""
-    return D.load_report(D.classify_lines(delivery_lines(spark, source_dir)))
+    return D.load_report(delivery_lines(spark, source_dir))

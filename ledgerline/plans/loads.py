@@ -294,7 +294,7 @@ def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         rows = D.loaded_rows(classified, extract).drop("file_name", "line_no")
         warehouse.append("bronze", table, rows)
     warehouse.append("quality", "delivery_quarantine", D.quarantine(classified))
-    return D.load_report(classified)
+    return D.load_report(lines)
 
 
 # Jobs over a directory of raw extracts, storing into the session's warehouse.

@@ -136,10 +136,18 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "extract", "line"))
 
 
-def load_report(classified: DataFrame) -> DataFrame:
-    """Per file: data lines, lines loaded and lines rejected."""
-    # The extract is a function of the file name, so grouping by both keeps one row per file.
-    return classified.groupBy("file_name", "extract").agg(
+def load_report(lines: DataFrame) -> DataFrame:
+    """Per delivered file: data lines, lines loaded and lines rejected.
+
+    Every file appears, also one holding only its header or empty lines
+    (with zero counts); data lines are all lines but the header and empty ones.
+    """
+    classified = classify_lines(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(F.col("status") == LOADED, F.lit(1))).alias("loaded"),
         F.count(F.when(F.col("status") == REJECTED, F.lit(1))).alias("rejected"))
+    files = lines.select("file_name").distinct()
+    zero = F.lit(0).cast("long")
+    return (files.join(classified, "file_name", "left")
+            .select("file_name", extract_name(F.col("file_name")).alias("extract"),
+                    *[F.coalesce(F.col(c), zero).alias(c) for c in ["data_lines", "loaded", "rejected"]]))
