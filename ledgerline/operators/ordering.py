@@ -81,18 +81,17 @@ def _sort_orders(order: Sequence[ColumnOrName]) -> list[Column]:
     return result
 
 
-def range_partitions(spark) -> int:
-    """Range partitions used for numbering: ``spark.ledgerline.rangePartitions`` if set,
-    else the larger of the shuffle partitions and the default parallelism.
-
-    Size it so that one partition of the numbered table fits a task (about
-    256 MB); numbering never holds more than one partition in a task.
+def range_partitions(spark) -> int | None:
+    """Range partitions used for numbering: ``spark.ledgerline.rangePartitions`` if set.
+
+    Unset (the default), the range shuffle starts from
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges adjacent
+    small partitions, which keeps each merged partition a contiguous range.
+    Either way, size it so that one partition of the numbered table fits a
+    task; numbering never holds more than one partition in a task.
     """
     configured = spark.conf.get("spark.ledgerline.rangePartitions", None)
-    if configured:
-        return int(configured)
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-               spark.sparkContext.defaultParallelism)
+    return int(configured) if configured else None
 
 
 def scratch_path(spark, purpose: str) -> str:
@@ -111,7 +110,9 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
     The plan: count exact copies (partial aggregation), split large counts
     into chunks of at most ``chunk_rows``, range-partition the chunks on the
     full order, sort and expand them back to rows inside each range
-    partition, and tag every row with its (partition, index) pair.  That
+    partition, and tag every row with its (partition, index) pair (adaptive
+    execution may merge adjacent range partitions; each task still holds one
+    contiguous range).  That
     table is written once below the shared checkpoint folder, which cuts the
     lineage.  Positions are then the number of rows in earlier partitions
     (one small count per partition, collected once) plus the index.  No
@@ -131,7 +132,9 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
                .withColumn("_size", F.least(F.lit(chunk_rows).cast("long"),
                                             F.col("_copies") - F.col("_chunk") * F.lit(chunk_rows))))
     row_id = F.monotonically_increasing_id()
-    ranged = (chunked.repartitionByRange(n, *keys, F.col("_chunk"))
+    range_keys = [*keys, F.col("_chunk")]
+    ranged = (chunked.repartitionByRange(n, *range_keys) if n else chunked.repartitionByRange(*range_keys))
+    ranged = (ranged
               .sortWithinPartitions(*keys, F.col("_chunk"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
               .select(*cols, F.shiftrightunsigned(row_id, _INDEX_BITS).alias("_part"),

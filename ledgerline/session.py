@@ -53,9 +53,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "before running jobs that number rows or resume loads.")
 
 
+def _can_create(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.mkdirs(target))
+    except Exception:
+        return False
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Default root of the stored layers: a folder below spark.sql.warehouse.dir."""
+    """Root of the stored layers.
+
+    ``spark.ledgerline.warehouse`` when set; else a folder below
+    ``spark.sql.warehouse.dir``; and when that folder cannot be created
+    (a read-only working directory, say), a folder below the shared
+    checkpoint folder.
+    """
     base = spark.conf.get("spark.ledgerline.warehouse", None)
     if base:
         return base.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerline"
+    default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerline"
+    if _can_create(spark, default):
+        return default
+    return checkpoint_dir(spark).rstrip("/") + "/ledgerline-warehouse"

@@ -86,3 +86,18 @@ def test_dedup_latest_on_timestamps_without_zone(spark):
         assert [r.v for r in dedup_latest(df, "id", "t").collect()] == ["b"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_number_rows_with_merged_range_partitions(spark):
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 50), rng.choice(["x", "y", None])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k int, s string").repartition(3)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        out = number_rows(df, ["k", "s"], "pos").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = sorted(rows, key=lambda r: tuple((x is not None, x) for x in r))
+    assert [(r["k"], r["s"]) for r in sorted(out, key=lambda r: r["pos"])] == expected
+    assert sorted(r["pos"] for r in out) == list(range(1, 501))
