@@ -42,16 +42,19 @@ class Commit:
     rows: int
     fingerprint: str | None
     written_at: str
+    #: Stream batch ids whose rows this version holds (appended with ``append_batch``).
+    batches: tuple[int, ...] = ()
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "parts": list(self.parts), "rows": self.rows,
-                           "fingerprint": self.fingerprint, "written_at": self.written_at})
+                           "fingerprint": self.fingerprint, "written_at": self.written_at,
+                           "batches": list(self.batches)})
 
     @staticmethod
     def from_json(text: str) -> Commit:
         d = json.loads(text)
         return Commit(d["version"], tuple(d["parts"]), d["rows"], d.get("fingerprint"),
-                      d["written_at"])
+                      d["written_at"], tuple(d.get("batches", ())))
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,13 @@ class WriteResult:
     metrics: dict | None = None
 
 
-def _appended(previous: Commit | None, part: str, rows: int) -> tuple[tuple[str, ...], int]:
-    """Parts and row count after adding one part to a table's previous commit."""
+def _appended(previous: Commit | None, part: str, rows: int,
+              batch: int | None = None) -> tuple[tuple[str, ...], int, tuple[int, ...]]:
+    """Parts, row count and consumed batches after adding one part to the previous commit."""
+    new_batches = () if batch is None else (batch,)
     if previous is None:
-        return (part,), rows
-    return previous.parts + (part,), previous.rows + rows
+        return (part,), rows, new_batches
+    return previous.parts + (part,), previous.rows + rows, previous.batches + new_batches
 
 
 class Warehouse:
@@ -180,18 +185,19 @@ class Warehouse:
                 attempts: int = 20) -> Commit:
         """Add a commit record with the next free version number.
 
-        ``contents(previous)`` gives the new (parts, rows) from the previous
-        commit (None for a new table).  Two writers racing for one version
+        ``contents(previous)`` gives the new (parts, rows, batches) from the
+        previous commit (None for a new table).  Two writers racing for one version
         both succeed: the loser recomputes its contents from the winner's
         commit and takes the following number, so no append is lost.
         """
         self._fs.mkdirs(self._Path(f"{self.table_dir(layer, name)}/{COMMITS}"))
         for _ in range(attempts):
             previous = self._latest_commit(layer, name)
-            parts, rows = contents(previous)
+            parts, rows, batches = contents(previous)
             version = (previous.version if previous else 0) + 1
             commit = Commit(version, tuple(parts), rows, fingerprint,
-                            datetime.now(timezone.utc).isoformat(timespec="seconds"))
+                            datetime.now(timezone.utc).isoformat(timespec="seconds"),
+                            tuple(batches))
             try:
                 self._write_new_file(
                     f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json", commit.to_json())
@@ -212,7 +218,7 @@ class Warehouse:
         """
         start = time.perf_counter()
         part, rows, observed = self._write_part(layer, name, df, partition_by, metrics)
-        commit = self._commit(layer, name, lambda previous: ((part,), rows), fingerprint)
+        commit = self._commit(layer, name, lambda previous: ((part,), rows, ()), fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start, metrics=observed)
 
     def append(self, layer: str, name: str, df: DataFrame,
@@ -224,12 +230,39 @@ class Warehouse:
                               fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start)
 
+    def compact(self, layer: str, name: str, files: int | None = None,
+                transform=None) -> WriteResult:
+        """Rewrite a table's current contents as one new version (an atomic replace).
+
+        Appends and stream batches each add a data folder; compacting folds
+        them into one so readers list fewer files.  ``files`` caps the
+        number of files written (a shuffle-free coalesce); ``transform``
+        may reduce the rows on the way (keep the winner per key, say).  The
+        record of consumed stream batches is kept, so a replayed batch is
+        still skipped.  Fails, leaving the table as it was, if another
+        writer commits first.
+        """
+        current = self.current(layer, name, refresh=True)
+        df = self.read(layer, name)
+        if transform is not None:
+            df = transform(df)
+        if files:
+            df = df.coalesce(files)
+        start = time.perf_counter()
+        part, rows, _ = self._write_part(layer, name, df)
+
+        def contents(previous):
+            if previous is None or previous.version != current.version:
+                raise CommitConflict(f"{layer}.{name} changed while it was compacted")
+            return (part,), rows, previous.batches
+
+        commit = self._commit(layer, name, contents, current.fingerprint, attempts=1)
+        return WriteResult(layer, name, commit, time.perf_counter() - start)
+
     def committed_batches(self, layer: str, name: str) -> set[int]:
         """Stream batch ids already committed to a table by :meth:`append_batch`."""
         current = self.current(layer, name, refresh=True)
-        if current is None:
-            return set()
-        return {int(p.split("-")[1]) for p in current.parts if p.startswith("batch-")}
+        return set(current.batches) if current else set()
 
     def append_batch(self, layer: str, name: str, df: DataFrame, batch_id: int) -> bool:
         """Append one stream micro-batch exactly once.
@@ -245,7 +278,7 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             f"{self.table_dir(layer, name)}/{DATA}/{part}")
         rows = int(obs.get["rows"])
-        self._commit(layer, name, lambda previous: _appended(previous, part, rows), None)
+        self._commit(layer, name, lambda previous: _appended(previous, part, rows, batch_id), None)
         return True
 
     def define_tables(self, layer: str, schemas: dict, reset: bool = False) -> list[str]:

@@ -114,10 +114,9 @@ def stream_latest_customers(warehouse: Warehouse, stream: DataFrame,
 
 
 def compact_latest_customers(warehouse: Warehouse, table: str = "crm_cust_info_latest") -> None:
-    """Replace the customer table by one winning row per id (an atomic replace)."""
-    current = warehouse.read("silver", table)
-    warehouse.replace("silver", table,
-                      dedup_latest(current, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK))
+    """Fold the customer table back to one winning row per id (an atomic replace)."""
+    warehouse.compact("silver", table, transform=lambda df: dedup_latest(
+        df, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK))
 
 
 def latest_customers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,

@@ -150,3 +150,16 @@ def test_concurrent_appends_keep_every_part(spark, scratch_dir):
                       range(8)))
     assert wh.current("bronze", "t", refresh=True).rows == 80
     assert sorted(r.id for r in wh.read("bronze", "t").collect()) == list(range(80))
+
+
+def test_compaction_keeps_rows_and_consumed_batches(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    for b in range(4):
+        assert wh.append_batch("silver", "s", spark.range(b * 5, b * 5 + 5), b)
+    assert len(wh.current("silver", "s").parts) == 4
+    result = wh.compact("silver", "s", files=1)
+    assert len(result.commit.parts) == 1 and result.commit.rows == 20
+    assert sorted(r.id for r in wh.read("silver", "s").collect()) == list(range(20))
+    assert not wh.append_batch("silver", "s", spark.range(3), 2)
+    assert wh.append_batch("silver", "s", spark.range(100, 101), 4)
+    assert wh.current("silver", "s").rows == 21
