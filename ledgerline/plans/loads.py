@@ -85,13 +85,30 @@ def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], Data
             return WriteResult(layer, name, current, 0.0, skipped=True)
     start = time.perf_counter()
     try:
-        result = warehouse.replace(layer, name, build(), fingerprint)
+        df = build()
+        if layer != "quality":  # check outputs are read once, by a person
+            df = at_least_one_file_per_slot(df)
+        result = warehouse.replace(layer, name, df, fingerprint)
     except Exception as error:
         warehouse.record_error(layer, name, error)
         raise
     return WriteResult(layer, name, result.commit, time.perf_counter() - start)
 
 
+def at_least_one_file_per_slot(df: DataFrame) -> DataFrame:
+    """Write a small table as at least one file per task slot of the cluster.
+
+    Later reads get one task per file: a table computed by a single task
+    (one small extract file, say) would otherwise be scanned by one task in
+    every report.  A table whose plan already has that many partitions (any
+    large table) is written as it is, so this never shuffles big data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 #: Independent table loads that may run at the same time (Spark schedules
 #: their jobs side by side).
 PARALLEL_LOADS = 6
