@@ -256,7 +256,7 @@ def run_quality_suite(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
                       *[(l, n, c.version if c else None) for l, n, c in inputs])
     results = _all([
         lambda n=name, c=check: _write(warehouse, "quality", n, lambda: c.over(layers), fp, resume)
-        for name, check in SUITE.items()], workers=2 * PARALLEL_LOADS)
+        for name, check in SUITE.items()], workers=len(SUITE))
     return [(r.name, r.commit.rows) for r in results]
 
 
