@@ -49,11 +49,15 @@ def check_non_negative(df: DataFrame, col: str) -> DataFrame:
     return df.filter((F.col(col) < 0) | F.col(col).isNull())
 
 
-def check_int_dates(df: DataFrame, col: str, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
-    """Integer dates that are not plausible ``yyyymmdd`` values; 0 is shown as NULL."""
+def check_int_dates(df: DataFrame, col: str, lo: int = 19000101, hi: int = 20500101,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Integer dates that are not plausible ``yyyymmdd`` values; 0 is shown as NULL.
+
+    ``keep`` lists columns to return beside the value (an order number, say).
+    """
     c = F.col(col)
     bad = _any([c <= 0, F.length(c.cast("string")) != 8, c > hi, c < lo])
-    return df.filter(bad).select(F.nullif(c, F.lit(0)).alias(col))
+    return df.filter(bad).select(*keep, F.nullif(c, F.lit(0)).alias(col))
 
 
 def check_date_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:

@@ -80,6 +80,27 @@ def check_due_date_integers(layers: Layers) -> DataFrame:
     return Q.check_int_dates(layers.bronze("crm_sales_details"), "sls_due_dt", lo, hi)
 
 
+#: The raw integer date columns of the sales extract.
+SALES_DATE_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
+
+
+@on_sources(needs="raw")
+def check_sales_date_integers(layers: Layers) -> DataFrame:
+    """Every raw order, ship and due date that is not a plausible yyyymmdd integer.
+
+    One row per offending (order line, column), repeated lines included:
+    the order number, the column name and the value (0 shown as NULL).  One
+    pass over the extract: each line is unpivoted into its three dates.
+    """
+    lo, hi = INT_DATE_BOUNDS
+    sales = layers.bronze("crm_sales_details")
+    dates = F.explode(F.array(*[F.struct(F.lit(c).alias("date_column"), F.col(c).alias("value"))
+                                for c in SALES_DATE_COLUMNS]))
+    unpivoted = sales.select("sls_ord_num", dates.alias("_d")).select(
+        "sls_ord_num", "_d.date_column", "_d.value")
+    return Q.check_int_dates(unpivoted, "value", lo, hi, keep=["sls_ord_num", "date_column"])
+
+
 @on_sources(needs="silver")
 def check_sales_date_order(layers: Layers) -> DataFrame:
     """Silver order lines ordered after they were shipped or due."""
@@ -402,6 +423,11 @@ SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details
 WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8
    OR sls_due_dt > 20500101 OR sls_due_dt < 19000101""")
 
+CHECK_SALES_DATE_INTEGERS_SQL = _sql(" UNION ALL ".join(
+    f"""SELECT sls_ord_num, '{c}' AS date_column, nullif({c}, 0) AS value FROM crm_sales_details
+WHERE {c} <= 0 OR length(CAST({c} AS VARCHAR)) <> 8 OR {c} > 20500101 OR {c} < 19000101"""
+    for c in SALES_DATE_COLUMNS))
+
 CHECK_SALES_DATE_ORDER_SQL = _sql("""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt
 FROM silver_sales
