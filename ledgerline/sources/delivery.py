@@ -89,7 +89,7 @@ def _value(i: int) -> Column:
     return F.col(f"_v{i}")
 
 
-def _checks(extract: str) -> Column:
+def _rules_hold(extract: str) -> Column:
     schema = RAW[DELIVERY_EXTRACTS[extract]]
     ok = F.col("_n") == len(schema)
     for i, f in enumerate(schema):
@@ -117,7 +117,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                           F.inline(F.array(parsed)))
     status = None
     for extract in DELIVERY_EXTRACTS:
-        cond = (F.col("extract") == extract) & _checks(extract)
+        cond = (F.col("extract") == extract) & _rules_hold(extract)
         status = F.when(cond, F.lit(LOADED)) if status is None else status.when(cond, F.lit(LOADED))
     return fields.withColumn("status", status.otherwise(F.lit(REJECTED)))
 
