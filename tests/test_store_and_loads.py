@@ -163,3 +163,30 @@ def test_compaction_keeps_rows_and_consumed_batches(spark, scratch_dir):
     assert not wh.append_batch("silver", "s", spark.range(3), 2)
     assert wh.append_batch("silver", "s", spark.range(100, 101), 4)
     assert wh.current("silver", "s").rows == 21
+
+
+def test_refresh_interrupted_in_gold_resumes(spark, scratch_dir, monkeypatch):
+    from ledgerline.plans import gold as G
+    source = data_dir("sf0.001")
+    whole = Warehouse(spark, os.path.join(scratch_dir, "whole"))
+    report = L.refresh(whole, RawSources(spark, source))
+
+    real_fact = G.fact_sales
+
+    def failing_fact(*args):
+        return real_fact(*args).withColumn(
+            "sales_amount", F.raise_error(F.lit("stopped while writing the fact")).cast("int"))
+
+    broken = Warehouse(spark, os.path.join(scratch_dir, "broken"))
+    monkeypatch.setattr(G, "fact_sales", failing_fact)
+    with pytest.raises(Exception):
+        L.refresh(broken, RawSources(spark, source))
+    assert broken.exists("gold", "dim_customers") and not broken.exists("gold", "fact_sales")
+    monkeypatch.setattr(G, "fact_sales", real_fact)
+
+    silver_versions = {n: broken.current("silver", n).version for n in L.SOURCE_TABLES}
+    resumed = L.refresh(Warehouse(spark, broken.root), RawSources(spark, source), resume=True)
+    assert sorted(resumed) == sorted(report)
+    assert {n: broken.current("silver", n, refresh=True).version for n in L.SOURCE_TABLES} \
+        == silver_versions  # finished layers were kept, not rebuilt
+    assert snapshot(broken) == snapshot(whole)
