@@ -143,14 +143,17 @@ def _stored_gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def dim_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with gap-free surrogate keys, enriched from both ERP tables."""
     return _stored_gold(spark, source_dir, "dim_customers")
 
 
 def dim_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: current versions with their category and surrogate keys."""
     return _stored_gold(spark, source_dir, "dim_products")
 
 
 def fact_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: order lines with the product and customer surrogate keys."""
     return _stored_gold(spark, source_dir, "fact_sales")
 
 

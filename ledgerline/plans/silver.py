@@ -135,26 +135,32 @@ def _stored_silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame
 
 
 def silver_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed CRM customers: the latest row per id, trimmed names, decoded codes."""
     return _stored_silver(spark, source_dir, "crm_cust_info")
 
 
 def silver_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed product versions with validity ranges, split keys, default cost and line."""
     return _stored_silver(spark, source_dir, "crm_prd_info")
 
 
 def silver_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed order lines: parsed dates and repaired amount and price."""
     return _stored_silver(spark, source_dir, "crm_sales_details")
 
 
 def silver_demographics_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed ERP demographics: NAS prefix removed, future birth dates nulled."""
     return _stored_silver(spark, source_dir, "erp_cust_az12")
 
 
 def silver_locations_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed ERP locations: hyphen-free ids and standardised countries."""
     return _stored_silver(spark, source_dir, "erp_loc_a101")
 
 
 def silver_categories_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP categories with the maintenance flag restricted to Yes or No."""
     return _stored_silver(spark, source_dir, "erp_px_cat_g1v2")
 
 
