@@ -38,3 +38,16 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "ReadSchema: struct<sls_due_dt:int>" in plan
     plan = executed_plan(checks.check_birthdate_range.over(layers))
     assert "ReadSchema: struct<bdate:date>" in plan and "PushedFilters" in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    from ledgerline.operators.ordering import dedup_latest, number_rows
+    # Made-up rows: one key and one group of exact copies hold most of the data.
+    df = spark.createDataFrame([(1, None, "x")] * 300 + [(k, None, "y") for k in range(50)],
+                               "id int, d date, v string")
+    plan = executed_plan(dedup_latest(df, "id", "d", ["v"]))
+    assert "partial_min" in plan
+    plan = executed_plan(number_rows(df, ["id"], "pos", chunk_rows=16))
+    assert "Window" not in plan and "Exchange SinglePartition" not in plan
+    numbered = number_rows(df, ["id"], "pos", chunk_rows=16)
+    assert sorted(r.pos for r in numbered.collect()) == list(range(1, 351))
