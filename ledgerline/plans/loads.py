@@ -84,6 +84,8 @@ def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], Data
         if current is not None and current.fingerprint == fingerprint:
             return WriteResult(layer, name, current, 0.0, skipped=True)
     start = time.perf_counter()
+    # Jobs of this load carry the table's name in event logs (a per-thread setting).
+    warehouse.spark.sparkContext.setJobDescription(f"load {layer}.{name}")
     try:
         df = build()
         if layer != "quality":  # check outputs are read once, by a person
@@ -92,6 +94,8 @@ def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], Data
     except Exception as error:
         warehouse.record_error(layer, name, error)
         raise
+    finally:
+        warehouse.spark.sparkContext.setJobDescription(None)
     return WriteResult(layer, name, result.commit, time.perf_counter() - start)
 
 
