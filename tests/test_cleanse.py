@@ -95,3 +95,13 @@ def test_prefer_source(spark):
     df = spark.createDataFrame([("Female", "Male"), ("n/a", "Male"), ("n/a", None)], "a string, b string")
     got = [r[0] for r in df.select(C.prefer_source("a", "b")).collect()]
     assert got == ["Female", "Male", "n/a"]
+
+
+def test_parse_int_date_strict_raises_on_impossible_day(spark):
+    import pytest
+    ok = spark.createDataFrame([(20240229,), (0,), (1234,)], "v int")
+    assert [r[0] for r in ok.select(C.parse_int_date("v", strict=True)).collect()] == [
+        dt.date(2024, 2, 29), None, None]
+    bad = spark.createDataFrame([(20240230,)], "v int")
+    with pytest.raises(Exception):
+        bad.select(C.parse_int_date("v", strict=True)).collect()
