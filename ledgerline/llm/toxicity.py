@@ -37,6 +37,8 @@ SECOND_PERSON = frozenset("you your yours yourself u du dich dir dein deine ihr
 SIGNS = str.maketrans("013457@$!", "oieastasi")
 PREFIX_LENGTHS = (4, 5, 6)
 NEAR_WORDS = 5
+#: Tasks that share the sample.
+SAMPLE_PARTS = 8
 FEATURES = ("hits per word", "hits", "distinct hits", "hits near second person", "second person per word", "capitals", "punctuation", "exclamation marks", "obfuscated words", "words")
 
 _WORD = re.compile(r"[^\W_]+")
@@ -143,14 +145,17 @@ class ToxicityModel:
         return self.curve.transform(inner).select("row.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias(to))
 
 
-def fit(labelled: DataFrame, most_texts: int = 12_000, trees: int = 20, depth: int = 3) -> ToxicityModel:
-    """Fit on labelled texts (key, text, label 0/1): at most `most_texts` of them, chosen by a hash of the key.
+def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, trees: int = 20, depth: int = 3) -> ToxicityModel:
+    """Fit on the texts of docs (key, text) that have a label 0 or 1 in labels (key, label).
 
-    Rows without a label are left out.  A tenth of the sample's hash range is
-    too small for calibration, so three tenths are kept from the trees for it.
+    At most `most_texts` labels are used, chosen by a hash of the key; other
+    labels and null keys are left out.  Three tenths of the sample are kept
+    from the trees, for calibration.
     """
-    labelled = labelled.where("label in (0, 1)").select("text", F.col("label").cast("double").alias("label"), F.xxhash64("key").alias("order"))
-    sample = durable(labelled.orderBy("order", "text").limit(most_texts))
+    chosen = labels.where("key is not null and label in (0, 1)").select("key", F.col("label").cast("double").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("key"), "key", "label").limit(most_texts)
+    texts = docs.select("key", "text").join(F.broadcast(chosen), "key")  # at most `most_texts` rows of two numbers
+    sample = durable(texts.select("text", "label", F.xxhash64("key").alias("order")).repartition(SAMPLE_PARTS))
     n, base = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     lexicon = learn_lexicon(sample) | INSULTS
     if not 0 < base < 1:
@@ -172,11 +177,8 @@ def held_out(key: Column) -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labels (doc_id, toxic) of documents that are not held out."""
-    most = 12_000
-    chosen = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most `most` rows of two numbers
-    return fit(texts.select(F.col("doc_id").alias("key"), "text", "label"), most)
+    learned = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), F.col("toxic").alias("label"))
+    return fit(docs.select(F.col("doc_id").alias("key"), "text"), learned)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
