@@ -2,9 +2,9 @@
 
 A table key needs several minhashes to agree.  Instead of computing fresh
 minhashes for each table, two small collections are computed and every pair of
-one entry from each makes a table: 8 + 8 entries of 2 minhashes serve 64 tables
-with 32 minhashes where separate tables would need 256.  Two documents with a
-similarity of 0.8 share a table with a probability above 0.999.
+one entry from each makes a table: 12 + 12 entries of 3 minhashes serve 144
+tables with 72 minhashes where separate tables would need 864.  Two documents
+with a similarity of 0.8 share a table with a probability above 0.999.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.graph import components
 from ledgerline.llm.scratch import durable
 from ledgerline.llm.words import SPACED_LOWER, lists, mix, shingles, word_runs
 
-ENTRIES = 8
-HASHES_PER_ENTRY = 2
+ENTRIES = 12
+HASHES_PER_ENTRY = 3
+#: Sets that are compared with others in one block, and those others.
+BLOCK_ASKED = 256
+BLOCK_SETS = 1024
 _SEEDS = mix(np.arange(1, 4 * ENTRIES * HASHES_PER_ENTRY + 1, dtype=np.uint64))
 _XOR, _TIMES = np.split(_SEEDS, 2)
 _TIMES = _TIMES | np.uint64(1)
@@ -74,14 +78,81 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(gather, "id long, shingles array<long>")
 
 
-def _similarities(docs: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
-    """The exact similarity of pairs (a, b) of document ids."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = durable(shingle_sets(docs.join(wanted, "id", "left_semi"), shingle_words))
+def _similarities(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Whether the full sets (id, shingles) of each pair (a, b) are similar enough: a, b, linked."""
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return durable(pairs.join(second, "b").join(first, "a").select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b") - shared).alias("either")))
+    either = F.size("of_a") + F.size("of_b") - shared
+    return durable(pairs.join(second, "b").join(first, "a").select("a", "b", (shared * 100 >= either * percent).alias("linked")))
+
+
+def links_in_block(asked: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Compare each asked set with all sets, asked ones first; for every set the first one that links lead to."""
+    sets = asked + others
+    sizes = np.array([len(x) for x in sets])
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    label = np.arange(len(sets))
+    for i, own in enumerate(asked):
+        low, high = np.searchsorted(values, own, side="left"), np.searchsorted(values, own, side="right")
+        counts = high - low
+        at = np.arange(counts.sum()) + np.repeat(low - np.concatenate(([0], np.cumsum(counts)[:-1])), counts)
+        shared = np.bincount(owners[at], minlength=len(sets))
+        near = np.unique(label[shared * 100 >= (sizes + len(own) - shared) * percent])
+        if len(near) > 1:
+            label[np.isin(label, near)] = near[0]
+    return label
+
+
+def _links_among_rest(sets: DataFrame, stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links of sets that are too far from their top, with all others that met the same top: a, b.
+
+    They are compared in blocks of bounded size, which return a link for each
+    set at most: neither all pairs nor a whole group ever come together.
+    """
+    of_a, of_b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b"))
+    placed = stars.join(of_a, "a", "left").join(of_b, "b", "left")
+    placed = placed.select("a", "b", (~F.col("linked") & (F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))).alias("asks"))
+    counts = placed.groupBy("a").agg(F.sum(F.col("asks").cast("long")).alias("n_asked"), F.count("*").alias("n")).where("n_asked > 0 and n > 1")
+    placed = placed.join(counts, "a").withColumn("asked_blocks", F.ceil(F.col("n_asked") / BLOCK_ASKED)).withColumn("blocks", F.ceil(F.col("n") / BLOCK_SETS))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    asked = placed.where("asks").select("a", "b", F.lit(True).alias("asked"), F.pmod(F.xxhash64("b"), "asked_blocks").alias("x"), every("blocks").alias("y"))
+    others = placed.select("a", "b", F.lit(False).alias("asked"), every("asked_blocks").alias("x"), F.pmod(F.xxhash64("b"), "blocks").alias("y"))
+    rows = asked.union(others).join(sets.withColumnRenamed("id", "b"), "b")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["asked", "b"], ascending=[False, True])
+        asks = block.asked.to_numpy()
+        ids, found = block.b.to_numpy(), list(block.shingles)
+        label = links_in_block(found[:asks.sum()], found[asks.sum():], percent)
+        moved = ids[label] != ids
+        return pd.DataFrame({"a": ids[label][moved], "b": ids[moved]})
+
+    return durable(rows.groupBy("a", "x", "y").applyInPandas(compare, "a long, b long").distinct())
+
+
+def _buckets(sets: DataFrame) -> DataFrame:
+    """Buckets of two or more sets (node, left, right): key, node and the bucket's top.
+
+    Only entries that another set shares are paired to table keys; most sets
+    have none.  The top is the set that meets the most others over all tables,
+    the likely original of its copies, so most copies are linked to it directly.
+    """
+    sides = [sets.select("node", F.lit(side).alias("side"), F.posexplode(side).alias("i", "x")) for side in ("left", "right")]
+    entries = sides[0].union(sides[1]).select("node", "side", F.xxhash64("side", "i", "x").alias("entry"))
+    common = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry")
+    live = entries.join(common, "entry").groupBy("node").agg(*(F.collect_list(F.when(F.col("side") == s, F.col("entry"))).alias(s) for s in ("left", "right")))
+    keys = live.select("node", F.explode("left").alias("x"), "right").select("node", "x", F.explode("right").alias("y")).select("node", F.xxhash64("x", "y").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = durable(keys.join(sizes, "key"))
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    tops = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", -F.col("node"))).alias("best")).select("key", (-F.col("best.col2")).alias("top"))
+    return members.select("key", "node").join(tops, "key")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -95,34 +166,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id are linked with nothing, have no component and are kept.
 
     Equal shingle sets are folded into one before any comparison.  In a bucket
-    of the tables, every set is compared with the one of the smallest id.  Only
-    sets too far from it are compared with others, and of those only pairs that
-    the triangle inequality of the Jaccard distance allows: no link is lost and
-    a large group of copies never makes all its pairs.
+    of the tables, every set is compared with the bucket's top.  Only sets that
+    this leaves apart are compared with all others that met the same top.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = durable(signatures(docs, shingle_words))
     sets = signed.where("content is not null and id is not null").groupBy("content").agg(
         F.min("id").alias("node"), F.first("left").alias("left"), F.first("right").alias("right"))
-    keys = sets.select("node", F.posexplode("left").alias("i", "x"), "right").select("node", "i", "x", F.posexplode("right").alias("j", "y"))
-    keys = keys.select(F.xxhash64("i", "j", "x", "y").alias("key"), "node")
-    tops = keys.groupBy("key").agg(F.min("node").alias("top"), F.max("node").alias("last")).where("top < last").select("key", "top")
-    members = durable(keys.join(tops, "key"))
-
-    far = 1 - percent / 100
-    distance = 1 - F.col("shared") / F.col("either")
-    linked = F.col("shared") * 100 >= F.col("either") * percent
-    stars = _similarities(docs, members.where("node <> top").select(F.col("top").alias("a"), F.col("node").alias("b")).distinct(), shingle_words)
-    links = stars.where(linked).select("a", "b")
+    members = _buckets(sets)
+    pairs = durable(members.where("node <> top").select(F.col("top").alias("a"), F.col("node").alias("b")).distinct())
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    full = durable(shingle_sets(docs.join(met, "id", "left_semi"), shingle_words))
+    stars = _similarities(full, pairs, percent)
+    links = stars.where("linked").select("a", "b")
     groups = components(links)
-
-    placed = members.join(stars.select(F.col("a").alias("top"), F.col("b").alias("node"), distance.alias("distance"), linked.alias("near")), ["top", "node"])
-    placed = placed.join(groups, "node", "left").select("key", "node", "distance", "near", F.coalesce("component", "node").alias("component"))
-    outside = placed.where(~F.col("near")).select("key", F.col("node").alias("a"), F.col("distance").alias("from_a"), F.col("component").alias("group_a"))
-    rest = outside.join(placed, "key").where((F.col("group_a") != F.col("component")) & (F.abs(F.col("from_a") - F.col("distance")) <= far + 1e-9))
-    rest = durable(rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-    if not rest.isEmpty():
-        groups = components(links.union(_similarities(docs, rest, shingle_words).where(linked).select("a", "b")))
+    more = _links_among_rest(full, stars, groups, percent)
+    if not more.isEmpty():
+        groups = components(links.union(more))
 
     of_set = sets.select("content", "node").join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     found = signed.where("content is not null and id is not null").join(of_set, "content").select("id", "n_shingles", "component_id")
