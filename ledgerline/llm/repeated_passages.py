@@ -148,7 +148,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     count as an earlier document; rows that share an id are one document.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    surveyed = durable(_survey(docs, window).where("id is not null").where(F.col("n_words") >= window))
+    named = docs.where("id is not null")
+    surveyed = durable(_survey(named, window).where(F.col("n_words") >= window))
     firsts = surveyed.groupBy("whole").agg(F.min("id").alias("first_id"))
     placed = surveyed.join(firsts, "whole")
     copies = placed.where("id > first_id").select("id").distinct()
@@ -156,13 +157,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     recurring = picked.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("phrase")
     marked = picked.join(recurring, "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
 
-    windows = _windows(docs.join(marked, "id").select("id", "text", "phrases"), window)
-    windows = durable(windows.select("id", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select("id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")))
+    # one plan to the end, so that all its parts share a single shuffle of the texts
+    windows = _windows(named.join(marked, "id").select("id", "text", "phrases"), window)
+    windows = windows.select("id", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select("id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
     owners = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low")
     repeated = windows.join(owners, "window").where("id > low").groupBy("id").agg(F.collect_set("start").alias("starts"))
     marks = repeated.withColumn("copy", F.lit(False)).unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
     marks = marks.groupBy("id").agg(F.max("copy").alias("copy"), F.first("starts", ignorenulls=True).alias("starts"))
-    return _without(docs.join(marks, "id", "left").select("id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "starts"), window)
+    known = named.join(marks, "id", "left").select("id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "starts")
+    nameless = docs.where("id is null").select("id", "text", F.lit(False).alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
+    return _without(nameless.union(known), window)
 
 
 def passage_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
