@@ -111,6 +111,8 @@ def main_text(html: str | None) -> str:
     """The article of a page, a block a paragraph; empty without one."""
     page = _Blocks()
     page.feed(html or "")
+    if page.rawdata.startswith("<!--"):  # a comment that never ends
+        page.rawdata = ""
     page.close()
     page.end_block()
     if not page.texts:
