@@ -48,19 +48,8 @@ def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_first(c) for c in cols])
 
 
-#: Most lookup rows one key may have before :func:`enrich` stops using a plain
-#: left join (whose non-preserved side cannot be split across tasks).
-MAX_LOOKUP_ROWS_PER_KEY = 1_000_000
-
-
-def max_rows_per_key(df: DataFrame, key: Column) -> int:
-    """The largest number of rows sharing one non-NULL key (a partial aggregate, one small job)."""
-    counts = df.select(key.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").count()
-    return counts.agg(F.max("count")).first()[0] or 0
-
-
 def enrich(base: DataFrame, lookup: DataFrame, base_key: Column, lookup_key: Column,
-           lookup_cols: Sequence[str], repeated_keys: bool | str = False) -> DataFrame:
+           lookup_cols: Sequence[str], repeated_keys: bool = False) -> DataFrame:
     """Left join ``lookup_cols`` of ``lookup`` onto every row of ``base``.
 
     Unmatched rows keep NULL attributes; a repeated lookup key multiplies
@@ -68,16 +57,11 @@ def enrich(base: DataFrame, lookup: DataFrame, base_key: Column, lookup_key: Col
     matches (inner join) plus base rows whose key is NULL or matches nothing
     (anti join against the distinct lookup keys), so a lookup key repeated
     very often can be split across tasks by adaptive execution, which an
-    outer join does not allow on its non-preserved side.  With
-    ``repeated_keys="check"`` the largest number of lookup rows per key is
-    measured first and the split form is used only above
-    :data:`MAX_LOOKUP_ROWS_PER_KEY`.
+    outer join does not allow on its non-preserved side.
     """
     key = "_enrich_key"
     left = base.withColumn(key, base_key)
     right = lookup.select(lookup_key.alias(key), *[F.col(c) for c in lookup_cols])
-    if repeated_keys == "check":
-        repeated_keys = max_rows_per_key(lookup, lookup_key) > MAX_LOOKUP_ROWS_PER_KEY
     if not repeated_keys:
         return left.join(right, key, "left").drop(key)
     nulls = [F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup_cols]

@@ -37,9 +37,9 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame,
     """
     key = C.match_key("cst_key")
     with_demo = enrich(customers, demographics, key, C.match_key("cid"),
-                       ["bdate", "gen"], repeated_keys="check")
+                       ["bdate", "gen"], repeated_keys=True)
     return enrich(with_demo, locations, key, C.match_key("cid"), ["cntry"],
-                  repeated_keys="check")
+                  repeated_keys=True)
 
 
 def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
@@ -139,7 +139,7 @@ def gold_from_sources(spark: SparkSession, source_dir: str,
 
 def _stored_gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     from .loads import prepared_layers
-    return prepared_layers(spark, source_dir, upto="gold").gold(name)
+    return prepared_layers(spark, source_dir, upto="gold" if name == "fact_sales" else "silver").gold(name)
 
 
 def dim_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:

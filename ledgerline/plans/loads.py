@@ -15,7 +15,7 @@ import hashlib
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from ..schemas import DELIVERY_EXTRACTS, GOLD, RAW, SILVER, SOURCE_TABLES
 from ..session import warehouse_root
 from ..sources import delivery as D
 from ..sources.raw import RawSources, conform, raw_sources
-from ..sources.store import Warehouse, WriteResult
+from ..sources.store import StagedTable, Warehouse, WriteResult
 from . import gold as G
 from .checks import SUITE
 from .layers import Layers
@@ -87,10 +87,7 @@ def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], Data
     # Jobs of this load carry the table's name in event logs (a per-thread setting).
     warehouse.spark.sparkContext.setJobDescription(f"load {layer}.{name}")
     try:
-        df = build()
-        if layer != "quality":  # check outputs are read once, by a person
-            df = at_least_one_file_per_slot(df)
-        result = warehouse.replace(layer, name, df, fingerprint)
+        result = warehouse.replace(layer, name, build(), fingerprint)
     except Exception as error:
         warehouse.record_error(layer, name, error)
         raise
@@ -99,20 +96,6 @@ def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], Data
     return WriteResult(layer, name, result.commit, time.perf_counter() - start)
 
 
-def at_least_one_file_per_slot(df: DataFrame) -> DataFrame:
-    """Write a small table as at least one file per task slot of the cluster.
-
-    Later reads get one task per file: a table computed by a single task
-    (one small extract file, say) would otherwise be scanned by one task in
-    every report.  A table whose plan already has that many partitions (any
-    large table) is written as it is, so this never shuffles big data.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 #: Independent table loads that may run at the same time (Spark schedules
 #: their jobs side by side).
 PARALLEL_LOADS = 6
@@ -172,8 +155,9 @@ def bronze_fingerprint(warehouse: Warehouse, sources: RawSources, name: str) ->
                         warehouse.source_signature(sources.path(name)))
 
 
-def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False) -> list[WriteResult]:
-    """Replace each bronze table by an exact typed copy of its extract.
+def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False,
+                names: Iterable[str] = SOURCE_TABLES) -> list[WriteResult]:
+    """Replace each bronze table (or the named ones) by an exact typed copy of its extract.
 
     The CRM tables load (side by side) before the ERP tables.
     """
@@ -182,19 +166,21 @@ def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False)
                               lambda: conform(sources.table(name), RAW[name]),
                               bronze_fingerprint(warehouse, sources, name), resume)
 
-    crm = [n for n in SOURCE_TABLES if n.startswith("crm_")]
-    erp = [n for n in SOURCE_TABLES if not n.startswith("crm_")]
+    crm = [n for n in names if n.startswith("crm_")]
+    erp = [n for n in names if not n.startswith("crm_")]
     return _all([task(n) for n in crm]) + _all([task(n) for n in erp])
 
 
 def load_silver(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
-                resume: bool = False) -> list[WriteResult]:
-    """Rebuild the six silver tables from stored bronze with one load time.
+                resume: bool = False,
+                names: Iterable[str] = SOURCE_TABLES) -> list[WriteResult]:
+    """Rebuild the six silver tables (or the named ones) from stored bronze with one load time.
 
-    The six loads read only bronze and run side by side.
+    The loads read only bronze and run side by side.
     """
     tasks = []
-    for name, build in SILVER_BUILDERS.items():
+    for name in names:
+        build = SILVER_BUILDERS[name]
         bronze = warehouse.current("bronze", name)
         if bronze is None:
             raise FileNotFoundError(f"bronze.{name} has not been loaded")
@@ -207,31 +193,48 @@ def load_silver(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
 
 def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
                  resume: bool = False) -> list[WriteResult]:
-    """Number and store both dimensions, then the fact resolved against the stored ones."""
+    """Replace both dimensions and the fact that refers to their keys.
+
+    The rows of all three are written before any is published, so a failed
+    load leaves the previous three as they were, and consistent.
+    """
     silver = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
 
-    def version(layer, name):
-        c = warehouse.current(layer, name)
+    def version(name):
+        c = warehouse.current("silver", name)
         return (c.version, c.fingerprint)
 
+    def stage(name: str, build: Callable[[], DataFrame], fingerprint: str) -> StagedTable | None:
+        """The table's new rows; None when resuming and the published ones are still right."""
+        current = warehouse.current("gold", name)
+        if resume and current is not None and current.fingerprint == fingerprint:
+            return None
+        try:
+            return warehouse.stage("gold", name, conform(build(), GOLD[name]), fingerprint)
+        except Exception as error:
+            warehouse.record_error("gold", name, error)
+            raise
+
     fp_customers = _fingerprint("gold", "dim_customers", *[
-        version("silver", n) for n in ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]])
+        version(n) for n in ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]])
     fp_products = _fingerprint("gold", "dim_products", *[
-        version("silver", n) for n in ["crm_prd_info", "erp_px_cat_g1v2"]])
-    results = _all([
-        lambda: _write(warehouse, "gold", "dim_customers", lambda: conform(G.dim_customers(
-            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
-            GOLD["dim_customers"]), fp_customers, resume),
-        lambda: _write(warehouse, "gold", "dim_products", lambda: conform(G.dim_products(
-            silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), GOLD["dim_products"]),
-            fp_products, resume),
+        version(n) for n in ["crm_prd_info", "erp_px_cat_g1v2"]])
+    customers, products = _all([
+        lambda: stage("dim_customers", lambda: G.dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), fp_customers),
+        lambda: stage("dim_products", lambda: G.dim_products(
+            silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), fp_products),
     ])
-    fp = _fingerprint("gold", "fact_sales", version("silver", "crm_sales_details"),
-                      version("gold", "dim_products"), version("gold", "dim_customers"))
-    results.append(_write(warehouse, "gold", "fact_sales", lambda: conform(G.fact_sales(
-        silver["crm_sales_details"], warehouse.read("gold", "dim_products"),
-        warehouse.read("gold", "dim_customers")), GOLD["fact_sales"]), fp, resume))
-    return results
+
+    def rows(name: str, staged: StagedTable | None) -> DataFrame:
+        return warehouse.read("gold", name) if staged is None else warehouse.read_staged(staged)
+
+    fact = stage("fact_sales", lambda: G.fact_sales(
+        silver["crm_sales_details"], rows("dim_products", products), rows("dim_customers", customers)),
+        _fingerprint("gold", "fact_sales", version("crm_sales_details"), fp_products, fp_customers))
+    return [WriteResult("gold", name, warehouse.current("gold", name), 0.0, skipped=True)
+            if staged is None else warehouse.publish(staged)
+            for name, staged in zip(GOLD_TABLES, (customers, products, fact), strict=True)]
 
 
 def stored_layers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF) -> Layers:
@@ -273,19 +276,33 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
 
 def prepared_layers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                     upto: str = "gold") -> Layers:
-    """Stored layers of a source directory's warehouse, built up to ``upto`` where stale.
+    """Layers over a source directory's warehouse; stale or missing tables are built first.
 
     Tables whose commit fingerprint matches their inputs (the source files,
-    ``as_of`` and the versions of the tables they read) are kept; missing or
-    stale ones are rebuilt in dependency order.
+    ``as_of`` and the versions of the tables they read) are kept.  Up to
+    ``"silver"``, a table is built when the job first asks for it, so a job
+    only pays for what it reads, and gold tables are computed from silver;
+    up to ``"gold"`` the whole star schema is published.
     """
     warehouse = warehouse_for(spark, source_dir)
     define_warehouse_layers(warehouse)
-    load_bronze(warehouse, raw_sources(spark, source_dir), resume=True)
-    load_silver(warehouse, as_of, resume=True)
+    sources = raw_sources(spark, source_dir)
     if upto == "gold":
+        load_bronze(warehouse, sources, resume=True)
+        load_silver(warehouse, as_of, resume=True)
         publish_gold(warehouse, as_of, resume=True)
-    return stored_layers(warehouse, as_of)
+        return stored_layers(warehouse, as_of)
+
+    def bronze(name: str) -> DataFrame:
+        load_bronze(warehouse, sources, resume=True, names=[name])
+        return warehouse.read("bronze", name)
+
+    def silver(name: str) -> DataFrame:
+        load_bronze(warehouse, sources, resume=True, names=[name])
+        load_silver(warehouse, as_of, resume=True, names=[name])
+        return warehouse.read("silver", name)
+
+    return Layers(bronze, as_of, silver=silver)
 
 
 def refresh(warehouse: Warehouse, sources: RawSources, as_of: datetime = DEFAULT_AS_OF,

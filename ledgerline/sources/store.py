@@ -69,6 +69,18 @@ class WriteResult:
     metrics: dict | None = None
 
 
+@dataclass(frozen=True)
+class StagedTable:
+    """A table's new contents, written but not yet published."""
+
+    layer: str
+    name: str
+    part: str
+    rows: int
+    fingerprint: str | None
+    seconds: float
+
+
 def _appended(previous: Commit | None, part: str, rows: int,
               batch: int | None = None) -> tuple[tuple[str, ...], int, tuple[int, ...]]:
     """Parts, row count and consumed batches after adding one part to the previous commit."""
@@ -221,6 +233,22 @@ class Warehouse:
         commit = self._commit(layer, name, lambda previous: ((part,), rows, ()), fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start, metrics=observed)
 
+    def stage(self, layer: str, name: str, df: DataFrame,
+              fingerprint: str | None = None) -> StagedTable:
+        """Write what :meth:`publish` will replace a table's contents with; readers see no change yet."""
+        start = time.perf_counter()
+        part, rows, _ = self._write_part(layer, name, df)
+        return StagedTable(layer, name, part, rows, fingerprint, time.perf_counter() - start)
+
+    def read_staged(self, staged: StagedTable) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_dir(staged.layer, staged.name)}/{DATA}/{staged.part}")
+
+    def publish(self, staged: StagedTable) -> WriteResult:
+        """Make staged contents the table's current ones."""
+        commit = self._commit(staged.layer, staged.name,
+                              lambda previous: ((staged.part,), staged.rows, ()), staged.fingerprint)
+        return WriteResult(staged.layer, staged.name, commit, staged.seconds)
+
     def append(self, layer: str, name: str, df: DataFrame,
                fingerprint: str | None = None) -> WriteResult:
         """Add ``df``'s rows to a table atomically (a new part joins the current ones)."""
@@ -318,7 +346,7 @@ class Warehouse:
         path = f"{self.root}/_errors/{stamp}-{layer}-{name}-{uuid.uuid4().hex[:8]}.json"
         self._write_new_file(path, json.dumps({
             "layer": layer, "table": name, "error": type(error).__name__,
-            "message": str(error)[:4000], "at": stamp}))
+            "message": str(error), "at": stamp}))
         return path
 
     def source_signature(self, path: str) -> str:

@@ -77,12 +77,13 @@ def test_top_by_keeps_ties_at_the_cut(spark):
     assert rows(top_by(df, "v", 10)) == sorted([(3, 3, 3), (5, 1, 1), (5, 2, 1)], key=repr)
 
 
-def test_customer_dimension_same_with_split_joins(spark, monkeypatch):
+def test_customer_dimension_same_with_plain_joins(spark, monkeypatch):
     from conftest import data_dir
     from ledgerline.operators import relational
+    from ledgerline.plans import gold
     from ledgerline.plans.layers import Layers
 
     layers = Layers.from_sources(spark, data_dir("odd"))
-    plain = rows(layers.dim_customer_rows())
-    monkeypatch.setattr(relational, "MAX_LOOKUP_ROWS_PER_KEY", 1)
-    assert rows(layers.dim_customer_rows()) == plain
+    split = rows(layers.dim_customer_rows())
+    monkeypatch.setattr(gold, "enrich", lambda *args, repeated_keys=False: relational.enrich(*args))
+    assert rows(layers.dim_customer_rows()) == split

@@ -181,7 +181,7 @@ def test_refresh_interrupted_in_gold_resumes(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(G, "fact_sales", failing_fact)
     with pytest.raises(Exception):
         L.refresh(broken, RawSources(spark, source))
-    assert broken.exists("gold", "dim_customers") and not broken.exists("gold", "fact_sales")
+    assert not any(broken.exists("gold", n) for n in L.GOLD_TABLES)
     monkeypatch.setattr(G, "fact_sales", real_fact)
 
     silver_versions = {n: broken.current("silver", n).version for n in L.SOURCE_TABLES}
@@ -190,3 +190,42 @@ def test_refresh_interrupted_in_gold_resumes(spark, scratch_dir, monkeypatch):
     assert {n: broken.current("silver", n, refresh=True).version for n in L.SOURCE_TABLES} \
         == silver_versions  # finished layers were kept, not rebuilt
     assert snapshot(broken) == snapshot(whole)
+
+
+def test_failed_fact_load_keeps_the_previous_star_schema(spark, scratch_dir, monkeypatch):
+    from ledgerline.plans import gold as G
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "star"))
+    L.refresh(warehouse, RawSources(spark, data_dir("sf0.001")))
+
+    def stored():
+        return {n: sorted(map(str, warehouse.read("gold", n).collect())) for n in L.GOLD_TABLES}
+
+    before = stored()
+    first = warehouse.read("silver", "crm_cust_info")
+    added = first.filter("cst_id is not null").limit(1).withColumn("cst_id", F.lit(-5).cast("long"))
+    warehouse.append("silver", "crm_cust_info", added)  # renumbers every customer
+
+    def failing(*args):
+        raise RuntimeError("made up for the test " + "x" * 5000)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(G, "fact_sales", failing)
+        with pytest.raises(RuntimeError):
+            L.publish_gold(warehouse)
+    assert stored() == before
+    L.publish_gold(warehouse)
+    after = stored()
+    assert len(after["dim_customers"]) == len(before["dim_customers"]) + 1
+    assert len(after["fact_sales"]) == len(before["fact_sales"])
+
+
+def test_a_query_builds_only_the_tables_it_reads(spark, scratch_dir):
+    from ledgerline.plans import gold, silver
+    source = os.path.join(scratch_dir, "source")
+    shutil.copytree(data_dir("sf0.001"), source)
+    warehouse = L.warehouse_for(spark, source)
+    assert silver.silver_categories_query(spark, source).count() > 0
+    assert gold.dim_products_query(spark, source).count() > 0
+    built = {(layer, n) for layer in ("bronze", "silver") for n in L.SOURCE_TABLES if warehouse.exists(layer, n)}
+    assert built == {(layer, n) for layer in ("bronze", "silver") for n in ("crm_prd_info", "erp_px_cat_g1v2")}
+    assert not any(warehouse.exists("gold", n) for n in L.GOLD_TABLES)
