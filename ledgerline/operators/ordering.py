@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,9 +96,31 @@ def range_partitions(spark) -> int | None:
     return int(configured) if configured else None
 
 
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
+
 def scratch_path(spark, purpose: str) -> str:
     """A fresh folder for an intermediate table below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-{purpose}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-{purpose}/{uuid.uuid4().hex}"
+    if _made.get() is not None:
+        _made.get().append(path)
+    return path
+
+
+@contextmanager
+def without_scratch(spark):
+    """Removes the intermediate tables that numbering makes inside the block, at its end.
+
+    Store the numbered rows before leaving the block; they cannot be read afterwards.
+    """
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        for path in _made.get():
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _made.reset(token)
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_number",

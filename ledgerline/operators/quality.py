@@ -69,7 +69,7 @@ def measure_fault(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrN
     """Amount differs from quantity times price, or any of the three is NULL or not positive."""
     s, q, p = _col(amount), _col(quantity), _col(price)
     missing = s.isNull() | q.isNull() | p.isNull()
-    return missing | _any([s != q * p, s <= 0, q <= 0, p <= 0])
+    return missing | _any([s != q.cast("long") * p, s <= 0, q <= 0, p <= 0])
 
 
 def check_measure_consistency(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
@@ -147,14 +147,14 @@ def check_fact_orphans(fact: DataFrame,
     """Fact rows whose key is NULL or absent from its dimension, for each dimension.
 
     ``dims`` holds ``(fact_key, dimension, flag_name)``; the dimension's key
-    column has the same name as ``fact_key``.  Every fact column is kept and
+    column has the same name as ``fact_key`` and never repeats.  Every fact column is kept and
     a boolean flag per dimension tells which side failed.
     """
     flagged = fact
     flags = []
     for key, dim, flag in dims:
         found = f"_found_{flag}"
-        keys = dim.select(F.col(key).alias(f"_k_{flag}")).distinct().withColumn(found, F.lit(True))
+        keys = dim.select(F.col(key).alias(f"_k_{flag}")).withColumn(found, F.lit(True))
         flagged = flagged.join(keys, flagged[key] == keys[f"_k_{flag}"], "left").drop(f"_k_{flag}")
         flagged = flagged.withColumn(flag, F.col(key).isNull() | F.col(found).isNull()).drop(found)
         flags.append(flag)

@@ -9,6 +9,7 @@ also runs directly on a directory of raw extracts.
 
 from __future__ import annotations
 
+import functools
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,11 @@ CODE_COLUMNS = {
 }
 
 
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    """All rows of the parts; a column that a part lacks is NULL."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 @on_sources(needs="raw")
 def check_customer_id_duplicates(layers: Layers) -> DataFrame:
     """Customer ids of the raw extract that repeat or are NULL, with row counts."""
@@ -128,8 +134,18 @@ def check_single_open_version(layers: Layers) -> DataFrame:
 
 @on_sources(needs="silver")
 def check_customer_fanout(layers: Layers) -> DataFrame:
-    """Customer ids occurring in more than one customer dimension row."""
-    return Q.check_join_fanout(layers.dim_customer_rows(), "customer_id")
+    """Customer ids occurring in more than one customer dimension row.
+
+    The joined rows are never built: each customer has as many as its
+    demographic rows times its location rows (one where there are none).
+    """
+    rows = layers.silver("crm_cust_info").select("cst_id", C.match_key("cst_key").alias("_key"))
+    for name in ["erp_cust_az12", "erp_loc_a101"]:
+        found = group_count(layers.silver(name), [C.match_key("cid").alias("_key")], f"_{name}")
+        rows = rows.join(found, "_key", "left")
+    product = F.coalesce("_erp_cust_az12", F.lit(1)) * F.coalesce("_erp_loc_a101", F.lit(1))
+    counted = rows.groupBy(F.col("cst_id").alias("customer_id")).agg(F.sum(product).alias("row_count"))
+    return counted.where("row_count > 1")
 
 
 @on_sources(needs="silver")
@@ -167,68 +183,38 @@ def check_product_date_order(layers: Layers) -> DataFrame:
 
 @on_sources(needs="silver")
 def reconcile_layer_counts(layers: Layers) -> DataFrame:
-    """Row counts of each source table in bronze and in silver, and the difference.
-
-    Stored tables carry the row count observed while they were written, so
-    over a stored warehouse no table is scanned; computed layers are counted.
-    """
-    zero = F.lit(0).cast("long")
-    parts = []
-    for name in SOURCE_TABLES:
-        for layer, df, column in [("bronze", lambda n=name: layers.bronze(n), "bronze_rows"),
-                                  ("silver", lambda n=name: layers.silver(n), "silver_rows")]:
-            other = "silver_rows" if column == "bronze_rows" else "bronze_rows"
-            known = layers.known_rows(layer, name)
-            if known is None:
-                counted = df().agg(F.count(F.lit(1)).alias(column))
-            else:
-                counted = df().sparkSession.range(1).select(F.lit(known).cast("long").alias(column))
-            parts.append(counted.select(F.lit(name).alias("table_name"), column,
-                                        zero.alias(other)))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    totals = result.groupBy("table_name").agg(F.sum("bronze_rows").alias("bronze_rows"),
-                                              F.sum("silver_rows").alias("silver_rows"))
+    """Row counts of each source table in bronze and in silver, and the difference."""
+    columns = ["bronze_rows", "silver_rows"]
+    counts = [df.agg(F.count(F.lit(1)).alias(c)).withColumn("table_name", F.lit(name))
+              for name in SOURCE_TABLES for c, df in zip(columns, (layers.bronze(name), layers.silver(name)), strict=True)]
+    totals = _stacked(counts).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in columns])
     return totals.withColumn("dropped", F.col("bronze_rows") - F.col("silver_rows"))
 
 
-def _known_product_keys(layers: Layers) -> DataFrame:
-    """Distinct matchable product numbers of all silver product versions."""
-    return (layers.silver("crm_prd_info").select(C.match_key("prd_key").alias("_pk"))
-            .filter(F.col("_pk").isNotNull()).distinct())
-
-
-def _known_customer_ids(layers: Layers) -> DataFrame:
-    return (layers.silver("crm_cust_info").select(F.col("cst_id").alias("_cid"))
-            .filter(F.col("_cid").isNotNull()).distinct())
-
-
 @on_sources(needs="silver")
 def sales_quality_scorecard(layers: Layers) -> DataFrame:
-    """One row counting silver order lines that fail each row-level sales rule."""
-    sales = layers.silver("crm_sales_details")
-    products = _known_product_keys(layers).withColumn("_product_found", F.lit(True))
-    customers = _known_customer_ids(layers).withColumn("_customer_found", F.lit(True))
-    flagged = (sales.withColumn("_pk", C.match_key("sls_prd_key"))
-               .join(products, "_pk", "left")
-               .join(customers, sales["sls_cust_id"] == customers["_cid"], "left"))
+    """One row counting silver order lines that fail each row-level sales rule.
 
+    Lines with unknown keys are counted per key before the keys are looked
+    up; the three one-row results are then added up.
+    """
     def count_if(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    return flagged.agg(
+    def unknown(keys: DataFrame, name: str) -> DataFrame:
+        return keys.agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias(name))
+
+    rules = layers.silver("crm_sales_details").agg(
         F.count(F.lit(1)).alias("total_rows"),
         count_if(F.col("sls_order_dt").isNull()).alias("null_order_date"),
         count_if(F.col("sls_ship_dt").isNull()).alias("null_ship_date"),
         count_if(F.col("sls_due_dt").isNull()).alias("null_due_date"),
         count_if(Q._any([F.col("sls_order_dt") > F.col("sls_ship_dt"),
                          F.col("sls_order_dt") > F.col("sls_due_dt")])).alias("bad_date_order"),
-        count_if(Q.measure_fault("sls_sales", "sls_quantity", "sls_price")).alias("bad_measures"),
-        count_if(F.col("sls_prd_key").isNotNull() & F.col("_product_found").isNull())
-        .alias("unknown_product"),
-        count_if(F.col("sls_cust_id").isNotNull() & F.col("_customer_found").isNull())
-        .alias("unknown_customer"))
+        count_if(Q.measure_fault("sls_sales", "sls_quantity", "sls_price")).alias("bad_measures"))
+    counts = _stacked([rules, unknown(sales_unknown_products.over(layers), "unknown_product"),
+                       unknown(sales_unknown_customers.over(layers), "unknown_customer")])
+    return counts.agg(*[F.sum(c).alias(c) for c in counts.columns])
 
 
 @on_sources(needs="silver")

@@ -1,27 +1,67 @@
-"""Jobs over delivered CSV lines: classification, typed rows and a per-file report."""
+"""Jobs over delivered CSV lines: ingest, quarantine, typed rows and a per-file report."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..schemas import DELIVERY_LINES
+from ..schemas import DELIVERY_EXTRACTS, DELIVERY_LINES
 from ..sources import delivery as D
 from ..sources.raw import read_parquet_table
+from ..sources.store import Warehouse
+from . import loads as L
 
-#: Table of staged delivery lines inside a source directory.
+#: Tables of staged delivery lines inside a source directory; the second holds the other three extracts.
 LINES_TABLE = "extract_lines"
+OTHER_LINES_TABLE = "delivery_lines"
 
 
-def delivery_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_lines(spark: SparkSession, source_dir: str, table: str = LINES_TABLE) -> DataFrame:
     """The staged lines of every delivered file under ``source_dir``."""
-    return read_parquet_table(spark, f"{source_dir.rstrip('/')}/{LINES_TABLE}.parquet",
-                              DELIVERY_LINES)
+    return read_parquet_table(spark, f"{source_dir.rstrip('/')}/{table}.parquet", DELIVERY_LINES)
+
+
+def ingested(spark: SparkSession, source_dir: str, tables: list[str]) -> Warehouse:
+    """A warehouse of its own for the lines of these tables, with every file ingested.
+
+    Warehouses loaded from the raw extracts are not touched.  When a table
+    of lines has changed, its delivery counts as another one.
+    """
+    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    extracts = L.warehouse_for(spark, source_dir)
+    warehouse = L.warehouse_for(spark, source_dir, "|".join(map(extracts.source_signature, paths)))
+    lines = [delivery_lines(spark, source_dir, t) for t in tables]
+    L.ingest_deliveries(warehouse, functools.reduce(DataFrame.unionByName, lines))
+    return warehouse
 
 
 def ingest_delivery_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Status of every delivered data line: loaded or rejected, with its extract."""
-    classified = D.classify_lines(delivery_lines(spark, source_dir))
-    return classified.select("file_name", "line_no", "extract", "status")
+    """Store every delivered line as a typed bronze row or in quarantine; status and extract of each.
+
+    Files ingested earlier add nothing.
+    """
+    warehouse = ingested(spark, source_dir, [LINES_TABLE])
+    stored = [warehouse.read("bronze", table).select("file_name", "line_no", F.lit(extract).alias("extract"),
+                                                     F.lit(D.LOADED).alias("status"))
+              for extract, table in DELIVERY_EXTRACTS.items()]
+    rejected = warehouse.read("quality", L.QUARANTINE).select("file_name", "line_no", "extract",
+                                                              F.lit(D.REJECTED).alias("status"))
+    return functools.reduce(DataFrame.unionByName, [*stored, rejected])
+
+
+def delivery_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of a whole delivery that could not be loaded, as delivered, to be corrected and sent again."""
+    return ingested(spark, source_dir, [LINES_TABLE, OTHER_LINES_TABLE]).read("quality", L.QUARANTINE)
+
+
+def refresh_from_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of a warehouse built from the delivered lines of all six extracts alone."""
+    warehouse = ingested(spark, source_dir, [LINES_TABLE, OTHER_LINES_TABLE])
+    L.load_silver(warehouse, resume=True)
+    L.publish_gold(warehouse, resume=True)
+    return warehouse.read("gold", "fact_sales")
 
 
 def parse_customer_delivery(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ are kept, the rest are rebuilt in dependency order.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import time
@@ -19,10 +20,13 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import DEFAULT_AS_OF
-from ..schemas import DELIVERY_EXTRACTS, GOLD, RAW, SILVER, SOURCE_TABLES
+from ..operators.ordering import without_scratch
+from ..operators.relational import sort_rows
+from ..schemas import DELIVERY_EXTRACTS, DELIVERY_LINES, GOLD, RAW, SILVER, SOURCE_TABLES
 from ..session import warehouse_root
 from ..sources import delivery as D
 from ..sources.raw import RawSources, conform, raw_sources
@@ -33,6 +37,8 @@ from .layers import Layers
 from .silver import SILVER_BUILDERS
 
 LAYERS = ["bronze", "silver", "gold", "quality"]
+#: Table of delivered lines that could not be loaded.
+QUARANTINE = "delivery_quarantine"
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 LOAD_REPORT = T.StructType([
@@ -43,28 +49,31 @@ SIZE_REPORT = T.StructType([
 SUITE_REPORT = T.StructType([
     T.StructField("check_name", T.StringType()), T.StructField("violations", T.LongType()),
     T.StructField("passed", T.BooleanType())])
+LOAD_RECORD = T.StructType([
+    T.StructField("layer", T.StringType()), T.StructField("finished_at", T.StringType()),
+    T.StructField("succeeded", T.BooleanType()), T.StructField("error", T.StringType()),
+    T.StructField("tables_loaded", T.IntegerType()), T.StructField("rows_loaded", T.LongType()),
+    T.StructField("slowest_seconds", T.DoubleType()), T.StructField("total_seconds", T.DoubleType())])
 REFRESH_REPORT = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType())])
 
 
-def _code_version() -> str:
-    """Hash of this library's source, so that a code change invalidates stored tables."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(package)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(folder, f), "rb") as handle:
-                    digest.update(f.encode() + handle.read())
-    return digest.hexdigest()[:16]
+#: Numbers of the rules by which each table is made.  Raise a table's number when its
+#: rules change: it and the tables made from it are then built anew on the next run.
+RULE_VERSIONS = {
+    "bronze": {"crm_cust_info": 1, "crm_prd_info": 1, "crm_sales_details": 1,
+               "erp_cust_az12": 1, "erp_loc_a101": 1, "erp_px_cat_g1v2": 1},
+    "silver": {"crm_cust_info": 1, "crm_prd_info": 1, "crm_sales_details": 1,
+               "erp_cust_az12": 1, "erp_loc_a101": 1, "erp_px_cat_g1v2": 1},
+    "gold": {"dim_customers": 1, "dim_products": 1, "fact_sales": 1},
+    "quality": {name: 1 for name in SUITE},
+}
 
 
-CODE_VERSION = _code_version()
-
-
-def _fingerprint(*parts) -> str:
-    text = "|".join(str(p) for p in (CODE_VERSION, *parts))
+def _fingerprint(layer: str, name: str, *inputs) -> str:
+    """What a stored table was made from: its rules and its inputs."""
+    text = "|".join(str(p) for p in (layer, name, RULE_VERSIONS[layer][name], *inputs))
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
@@ -87,7 +96,8 @@ def _write(warehouse: Warehouse, layer: str, name: str, build: Callable[[], Data
     # Jobs of this load carry the table's name in event logs (a per-thread setting).
     warehouse.spark.sparkContext.setJobDescription(f"load {layer}.{name}")
     try:
-        result = warehouse.replace(layer, name, build(), fingerprint)
+        with without_scratch(warehouse.spark):
+            result = warehouse.replace(layer, name, build(), fingerprint)
     except Exception as error:
         warehouse.record_error(layer, name, error)
         raise
@@ -155,6 +165,23 @@ def bronze_fingerprint(warehouse: Warehouse, sources: RawSources, name: str) ->
                         warehouse.source_signature(sources.path(name)))
 
 
+def _recorded(warehouse: Warehouse, layer: str, load: Callable[[], list[WriteResult]]) -> list[WriteResult]:
+    """Run one load of a layer and keep a record of its total time, also when it fails."""
+    start = time.perf_counter()
+    try:
+        results = load()
+    except Exception as error:
+        warehouse.record_load(layer, {"succeeded": False, "error": str(error),
+                                      "total_seconds": time.perf_counter() - start})
+        raise
+    written = [r for r in results if not r.skipped]
+    if written:
+        warehouse.record_load(layer, {
+            "succeeded": True, "tables_loaded": len(written), "rows_loaded": sum(r.commit.rows for r in written),
+            "slowest_seconds": max(r.seconds for r in written), "total_seconds": time.perf_counter() - start})
+    return results
+
+
 def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False,
                 names: Iterable[str] = SOURCE_TABLES) -> list[WriteResult]:
     """Replace each bronze table (or the named ones) by an exact typed copy of its extract.
@@ -168,7 +195,7 @@ def load_bronze(warehouse: Warehouse, sources: RawSources, resume: bool = False,
 
     crm = [n for n in names if n.startswith("crm_")]
     erp = [n for n in names if not n.startswith("crm_")]
-    return _all([task(n) for n in crm]) + _all([task(n) for n in erp])
+    return _recorded(warehouse, "bronze", lambda: _all([task(n) for n in crm]) + _all([task(n) for n in erp]))
 
 
 def load_silver(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
@@ -187,8 +214,8 @@ def load_silver(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
         fp = _fingerprint("silver", name, _as_of_text(as_of), bronze.version, bronze.fingerprint)
         tasks.append(lambda n=name, b=build, f=fp: _write(
             warehouse, "silver", n,
-            lambda: conform(b(warehouse.read("bronze", n), as_of), SILVER[n]), f, resume))
-    return _all(tasks)
+            lambda: conform(b(conform(warehouse.read("bronze", n), RAW[n]), as_of), SILVER[n]), f, resume))
+    return _recorded(warehouse, "silver", lambda: _all(tasks))
 
 
 def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
@@ -210,7 +237,8 @@ def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
         if resume and current is not None and current.fingerprint == fingerprint:
             return None
         try:
-            return warehouse.stage("gold", name, conform(build(), GOLD[name]), fingerprint)
+            with without_scratch(warehouse.spark):
+                return warehouse.stage("gold", name, conform(build(), GOLD[name]), fingerprint)
         except Exception as error:
             warehouse.record_error("gold", name, error)
             raise
@@ -239,13 +267,9 @@ def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
 
 def stored_layers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF) -> Layers:
     """Layers read from the stored tables of a warehouse."""
-    def rows(layer, name):
-        commit = warehouse.current(layer, name)
-        return commit.rows if commit else None
-
     return Layers(lambda n: warehouse.read("bronze", n), as_of,
                   silver=lambda n: warehouse.read("silver", n),
-                  gold=lambda n: warehouse.read("gold", n), stored_rows=rows)
+                  gold=lambda n: warehouse.read("gold", n))
 
 
 def run_quality_suite(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
@@ -259,21 +283,32 @@ def run_quality_suite(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
     layers = stored_layers(warehouse, as_of)
     inputs = [(l, n, warehouse.current(l, n)) for l in ["bronze", "silver", "gold"]
               for n in (SOURCE_TABLES if l != "gold" else GOLD_TABLES)]
-    fp = _fingerprint("quality", _as_of_text(as_of),
-                      *[(l, n, c.version if c else None) for l, n, c in inputs])
+    versions = [(l, n, c.version if c else None) for l, n, c in inputs]
     results = _all([
-        lambda n=name, c=check: _write(warehouse, "quality", n, lambda: c.over(layers), fp, resume)
+        lambda n=name, c=check: _write(warehouse, "quality", n, lambda: c.over(layers),
+                                       _fingerprint("quality", n, _as_of_text(as_of), *versions), resume)
         for name, check in SUITE.items()], workers=2 * PARALLEL_LOADS)
     return [(r.name, r.commit.rows) for r in results]
 
 
-def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of one source directory, below the session's warehouse root."""
+def warehouse_for(spark: SparkSession, source_dir: str, edition: str = "") -> Warehouse:
+    """The warehouse of one source directory, or of one edition of it, below the session's warehouse root."""
     path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    name = f"{os.path.basename(path.rstrip('/'))}-{hashlib.sha256(path.encode()).hexdigest()[:10]}"
+    name = f"{os.path.basename(path.rstrip('/'))}-{hashlib.sha256((path + edition).encode()).hexdigest()[:10]}"
     return Warehouse(spark, f"{warehouse_root(spark)}/{name}")
 
 
+def prepared_warehouse(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       typed_tables: bool = False) -> Warehouse:
+    """The warehouse of a source directory with every layer loaded; tables that are still right are kept."""
+    warehouse = warehouse_for(spark, source_dir)
+    define_warehouse_layers(warehouse, typed_tables)
+    load_bronze(warehouse, raw_sources(spark, source_dir), resume=True)
+    load_silver(warehouse, as_of, resume=True)
+    publish_gold(warehouse, as_of, resume=True)
+    return warehouse
+
+
 def prepared_layers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                     upto: str = "gold") -> Layers:
     """Layers over a source directory's warehouse; stale or missing tables are built first.
@@ -284,14 +319,11 @@ def prepared_layers(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
     only pays for what it reads, and gold tables are computed from silver;
     up to ``"gold"`` the whole star schema is published.
     """
+    if upto == "gold":
+        return stored_layers(prepared_warehouse(spark, source_dir, as_of), as_of)
     warehouse = warehouse_for(spark, source_dir)
     define_warehouse_layers(warehouse)
     sources = raw_sources(spark, source_dir)
-    if upto == "gold":
-        load_bronze(warehouse, sources, resume=True)
-        load_silver(warehouse, as_of, resume=True)
-        publish_gold(warehouse, as_of, resume=True)
-        return stored_layers(warehouse, as_of)
 
     def bronze(name: str) -> DataFrame:
         load_bronze(warehouse, sources, resume=True, names=[name])
@@ -321,18 +353,38 @@ def refresh(warehouse: Warehouse, sources: RawSources, as_of: datetime = DEFAULT
     return [(r.layer, r.name, r.commit.rows) for r in bronze + silver + gold]
 
 
-def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Append loaded delivery lines to their bronze tables and quarantine the rest.
+def define_delivery_tables(warehouse: Warehouse) -> None:
+    """Create the layers of a warehouse that is loaded from delivered lines, with typed, empty tables.
+
+    Its bronze tables also say which line of which file each row came from.
+    """
+    define_warehouse_layers(warehouse)
+    place = DELIVERY_LINES.fields[:2]
+    warehouse.define_tables("bronze", {t: T.StructType(RAW[t].fields + place) for t in SOURCE_TABLES})
+    warehouse.define_tables("silver", SILVER)
+    warehouse.define_tables("quality", {QUARANTINE: D.QUARANTINED_LINES})
+
+
+def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Append delivered lines to the bronze tables of their extracts, and lines that cannot be loaded to quarantine.
 
-    Returns the per-file load report.  Each bronze append and the
-    quarantine write is its own atomic commit.
+    Each table takes the lines of files that it holds nothing of yet, in one
+    atomic commit, so files that were ingested before add no row and an
+    interrupted ingest is finished by the next.
     """
-    classified = D.classify_lines(lines)
-    for extract, table in DELIVERY_EXTRACTS.items():
-        rows = D.loaded_rows(classified, extract).drop("file_name", "line_no")
-        warehouse.append("bronze", table, rows)
-    warehouse.append("quality", "delivery_quarantine", D.quarantine(classified))
-    return D.load_report(lines)
+    define_delivery_tables(warehouse)
+
+    def append(layer: str, table: str, rows: Callable[[DataFrame], DataFrame]) -> WriteResult | None:
+        known = warehouse.read(layer, table).select("file_name").distinct()
+        new = rows(D.classify_lines(lines.join(known, "file_name", "left_anti")))
+        return None if new.isEmpty() else warehouse.append(layer, table, new)
+
+    def loaded(extract: str, table: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda classified: D.loaded_rows(classified, extract).select(*RAW[table].names, "file_name", "line_no")
+
+    _recorded(warehouse, "bronze", lambda: [r for r in _all([
+        *(lambda e=extract, t=table: append("bronze", t, loaded(e, t)) for extract, table in DELIVERY_EXTRACTS.items()),
+        lambda: append("quality", QUARANTINE, D.quarantine)]) if r is not None])
 
 
 # Jobs over a directory of raw extracts, storing into the session's warehouse.
@@ -366,12 +418,7 @@ def publish_gold_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_quality_suite_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every check over the stored layers (building missing layers first)."""
-    warehouse = warehouse_for(spark, source_dir)
-    define_warehouse_layers(warehouse)
-    load_bronze(warehouse, raw_sources(spark, source_dir), resume=True)
-    load_silver(warehouse, resume=True)
-    publish_gold(warehouse, resume=True)
-    counts = run_quality_suite(warehouse)
+    counts = run_quality_suite(prepared_warehouse(spark, source_dir))
     return _report(spark, [(n, c, c == 0) for n, c in counts], SUITE_REPORT)
 
 
@@ -386,3 +433,54 @@ def resume_interrupted_refresh_query(spark: SparkSession, source_dir: str) -> Da
     warehouse = warehouse_for(spark, source_dir)
     return _report(spark, refresh(warehouse, raw_sources(spark, source_dir), resume=True),
                    REFRESH_REPORT)
+
+
+def load_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze and silver, then report the total time of each layer's latest complete load."""
+    load_bronze_query(spark, source_dir)
+    warehouse = warehouse_for(spark, source_dir)
+    load_silver(warehouse)
+    complete = warehouse.load_records(LOAD_RECORD).where(
+        F.col("succeeded") & (F.col("tables_loaded") == len(SOURCE_TABLES)))
+    figures = ["tables_loaded", "rows_loaded", "slowest_seconds", "total_seconds"]
+    return complete.groupBy("layer").agg(F.max_by(F.struct(*figures), "finished_at").alias("_latest")).select(
+        "layer", *[f"_latest.{c}" for c in figures])
+
+
+def quality_check_rows(spark: SparkSession, source_dir: str, check_name: str | None = None) -> DataFrame:
+    """The offending rows that the quality suite kept, of one check or all, with their values as text.
+
+    The suite runs only when it has not yet run over the present tables.
+    """
+    warehouse = prepared_warehouse(spark, source_dir)
+    run_quality_suite(warehouse, resume=True)
+
+    def kept(name: str) -> DataFrame:
+        rows = warehouse.read("quality", name)
+        if name == "check_sales_measure_consistency":
+            rows = sort_rows(rows, ["sls_sales", "sls_quantity", "sls_price"])
+        return rows.select(F.lit(name).alias("check_name"),
+                           F.array(*[F.col(c).cast("string") for c in rows.columns]).alias("offending_row"))
+
+    return functools.reduce(DataFrame.unionByName, map(kept, [check_name] if check_name else SUITE))
+
+
+def catalogue_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of every stored table with its type, the table's rows and how many of them lack a value."""
+    warehouse = prepared_warehouse(spark, source_dir, typed_tables=True)
+    views = publish_views(warehouse, ["gold"])
+
+    def columns(layer: str, name: str, df: DataFrame) -> DataFrame:
+        """One pass over a table: its counts as one row, then a row for each column."""
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(c) for c in df.columns]).alias("filled"))
+        facts = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f.name.lower()).alias("column_name"),
+                                   F.lit(f.dataType.simpleString()).alias("data_type"),
+                                   (F.col("row_count") - F.col("filled")[i]).alias("null_count"))
+                          for i, f in enumerate(df.schema)])
+        return counts.select("row_count", F.explode(facts).alias("c")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "c.position", "c.column_name",
+            "c.data_type", "row_count", "c.null_count")
+
+    stored = [columns(layer, n, warehouse.read(layer, n)) for layer in ("bronze", "silver") for n in SOURCE_TABLES]
+    shown = [columns("gold", n, spark.table(v)) for n, v in zip(GOLD_TABLES, views, strict=True)]
+    return functools.reduce(DataFrame.unionByName, stored + shown)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import cleanse as C
 from .gold import WAREHOUSE_WITH
 from .layers import Layers, on_sources
 
@@ -249,6 +250,106 @@ def approx_top_products(layers: Layers) -> DataFrame:
             .select("product_key", F.col("_lines").cast("double").alias("approx_lines")))
 
 
+def _months_between(later: Column, earlier: Column) -> Column:
+    """Number of month boundaries from one date to another."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+@on_sources(needs="gold")
+def customer_retention(layers: Layers) -> DataFrame:
+    """How many customers of each starting month ordered again, by months since that start.
+
+    The fact is reduced to one row per customer with the months in which
+    they ordered; everything after works on those.
+    """
+    fact = layers.gold("fact_sales").where("customer_key is not null and order_date is not null")
+    months = fact.groupBy("customer_key").agg(F.collect_set(_month("order_date")).alias("_months"))
+    active = months.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+    counted = active.groupBy("cohort_month", _months_between(F.col("_month"), F.col("cohort_month")).alias(
+        "months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).withColumn(
+        "retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+@on_sources(needs="gold")
+def customer_segments(layers: Layers) -> DataFrame:
+    """Customers, orders and revenue by what customers spent and how long they have been buying."""
+    spent, months = F.col("total_sales"), _months_between(F.col("last_order"), F.col("first_order"))
+    band = F.when(spent > 5000, "high").when(spent >= 1000, "medium").otherwise("low")
+    tenure = F.when(months >= 12, "established").when(months < 12, "new").otherwise("unknown")
+    segments = customer_report.over(layers).groupBy(band.alias("spending_band"), tenure.alias("tenure")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("total_orders").alias("total_orders"),
+        F.sum("total_sales").alias("total_sales"))
+    return segments.withColumn("avg_sales", F.col("total_sales") / F.col("customers"))
+
+
+@on_sources(needs="gold")
+def product_segments(layers: Layers) -> DataFrame:
+    """Products, sold or not, by unit cost and by the revenue that they brought in."""
+    fact = layers.gold("fact_sales").where("product_key is not null")
+    sold = fact.groupBy("product_key").agg(_sum_or_zero("sales_amount").alias("_sales"),
+                                           _sum_or_zero("sales_quantity").alias("_quantity"))
+    products = layers.gold("dim_products").select("product_key", "product_cost").join(sold, "product_key", "left")
+    cost, sales = F.col("product_cost"), F.coalesce("_sales", F.lit(0))
+    band = F.when(cost < 100, "below 100").when(cost < 500, "100-499").when(cost < 1000, "500-999").otherwise("1000 and more")
+    tier = F.when(sales > 50000, "high").when(sales >= 10000, "medium").otherwise("low")
+    return products.groupBy(band.alias("cost_band"), tier.alias("revenue_tier")).agg(
+        F.count(F.lit(1)).alias("products"), F.count(F.when(F.col("_sales").isNull(), 1)).alias("unsold_products"),
+        _sum_or_zero("_sales").alias("total_sales"), _sum_or_zero("_quantity").alias("total_quantity"))
+
+
+@on_sources(needs="silver")
+def product_margin_by_year(layers: Layers) -> DataFrame:
+    """Revenue, cost and margin per product and year, at the unit cost valid on each order date.
+
+    Lines are added up per product and day first, so the search for the valid
+    version sees one row per day.  Of several valid versions the latest
+    start counts, then the largest id and cost.  Lines without a valid
+    version, amount or quantity only count as lines.
+    """
+    whole = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = layers.silver("crm_sales_details").where("sls_prd_key is not null and sls_order_dt is not null").groupBy(
+        C.match_key("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.count(F.when(whole, 1)).alias("_whole"),
+        F.sum(F.when(whole, F.col("sls_sales"))).alias("_sales"), F.sum(F.when(whole, F.col("sls_quantity"))).alias("_quantity"))
+    versions = layers.silver("crm_prd_info").where("prd_start_dt is not null").select(
+        C.match_key("prd_key").alias("product_number"), "prd_start_dt", "prd_end_dt", "prd_id", "prd_cost").distinct()
+    valid = (F.col("prd_start_dt") <= F.col("_day")) & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("_day")))
+    costs = (daily.select("product_number", "_day").join(versions, "product_number").where(valid)
+             .groupBy("product_number", "_day").agg(F.max(F.struct("prd_start_dt", "prd_id", "prd_cost")).alias("_version")))
+    priced = daily.join(costs, ["product_number", "_day"], "left")
+    costed = F.col("_version").isNotNull()
+    yearly = priced.groupBy("product_number", F.year("_day").alias("order_year")).agg(
+        F.sum("_lines").alias("lines"), F.coalesce(F.sum(F.when(costed, F.col("_whole"))), F.lit(0)).alias("costed_lines"),
+        F.coalesce(F.sum(F.when(costed, F.col("_sales"))), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(costed, F.col("_quantity") * F.col("_version.prd_cost"))), F.lit(0)).alias("cost"))
+    return yearly.withColumn("margin", F.col("revenue") - F.col("cost"))
+
+
+@on_sources(needs="raw")
+def products_bought_together(layers: Layers) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance (lift).
+
+    Orders are reduced to their distinct products before these are paired.
+    """
+    items = layers.bronze("crm_sales_details").where("sls_ord_num is not null and sls_prd_key is not null").select(
+        F.col("sls_ord_num").alias("_order"), C.match_key("sls_prd_key").alias("_product")).distinct()
+    pairs = (items.withColumnRenamed("_product", "first_product")
+             .join(items.withColumnRenamed("_product", "second_product"), "_order")
+             .where("first_product < second_product")
+             .groupBy("first_product", "second_product").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders = items.groupBy("_product").agg(F.count(F.lit(1)).alias("_orders"))
+    total = items.agg(F.countDistinct("_order").alias("_n")).withColumn("_all", F.lit(1))  # one row
+    for side in ("first", "second"):
+        pairs = pairs.join(orders.select(F.col("_product").alias(f"{side}_product"), F.col("_orders").alias(f"_{side}")),
+                           f"{side}_product")
+    lift = F.col("orders_together") * F.col("_n") / (F.col("_first").cast("double") * F.col("_second"))
+    return pairs.withColumn("_all", F.lit(1)).join(F.broadcast(total), "_all").select(
+        "first_product", "second_product", "orders_together", lift.alias("lift"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, as_of 2026-01-01.
 
 def _sql(select: str) -> str:
@@ -342,3 +443,58 @@ SELECT CAST(date_trunc('month', first_order) AS DATE) AS first_order_month, coun
 FROM (SELECT customer_key, min(order_date) AS first_order FROM fact_sales
       WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1) f
 GROUP BY 1""")
+
+CUSTOMER_RETENTION_SQL = _sql("""
+, months AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS m
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+starts AS (SELECT customer_key, min(m) AS cohort_month FROM months GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM starts GROUP BY 1)
+SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS months_since,
+       count(*) AS active_customers, cohort_size, count(*) / cohort_size AS retention
+FROM months JOIN starts USING (customer_key) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_size""")
+
+CUSTOMER_SEGMENTS_SQL = f"""
+SELECT CASE WHEN total_sales > 5000 THEN 'high' WHEN total_sales >= 1000 THEN 'medium' ELSE 'low' END AS spending_band,
+       CASE WHEN first_order IS NULL THEN 'unknown'
+            WHEN datediff('month', first_order, last_order) >= 12 THEN 'established' ELSE 'new' END AS tenure,
+       count(*) AS customers, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(total_sales) AS BIGINT) AS total_sales, sum(total_sales) / count(*) AS avg_sales
+FROM ({CUSTOMER_REPORT_SQL}) r GROUP BY 1, 2"""
+
+PRODUCT_SEGMENTS_SQL = _sql("""
+SELECT CASE WHEN product_cost < 100 THEN 'below 100' WHEN product_cost < 500 THEN '100-499'
+            WHEN product_cost < 1000 THEN '500-999' ELSE '1000 and more' END AS cost_band,
+       CASE WHEN coalesce(s, 0) > 50000 THEN 'high' WHEN coalesce(s, 0) >= 10000 THEN 'medium' ELSE 'low' END AS revenue_tier,
+       count(*) AS products, count(*) FILTER (WHERE n IS NULL) AS unsold_products,
+       CAST(coalesce(sum(s), 0) AS BIGINT) AS total_sales, CAST(coalesce(sum(q), 0) AS BIGINT) AS total_quantity
+FROM dim_products LEFT JOIN (
+  SELECT product_key, count(*) AS n, sum(sales_amount) AS s, sum(sales_quantity) AS q FROM fact_sales GROUP BY 1) f
+  USING (product_key)
+GROUP BY 1, 2""")
+
+PRODUCT_MARGIN_BY_YEAR_SQL = _sql("""
+, lines AS (SELECT row_number() OVER () AS line, upper(rtrim(sls_prd_key, ' ')) AS product_number, *
+  FROM silver_sales WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),
+costs AS (
+  SELECT line, prd_cost FROM lines JOIN silver_products
+    ON product_number = upper(rtrim(prd_key, ' ')) AND prd_start_dt <= sls_order_dt
+   AND (prd_end_dt IS NULL OR prd_end_dt >= sls_order_dt)
+  QUALIFY row_number() OVER (PARTITION BY line ORDER BY prd_start_dt DESC, prd_id DESC NULLS LAST, prd_cost DESC) = 1),
+costed AS (SELECT l.*, prd_cost, prd_cost IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AS ok
+  FROM lines l LEFT JOIN costs USING (line))
+SELECT product_number, CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS lines,
+       count(*) FILTER (WHERE ok) AS costed_lines,
+       CAST(coalesce(sum(sls_sales) FILTER (WHERE ok), 0) AS BIGINT) AS revenue,
+       CAST(coalesce(sum(sls_quantity * prd_cost) FILTER (WHERE ok), 0) AS BIGINT) AS cost,
+       CAST(coalesce(sum(sls_sales - sls_quantity * prd_cost) FILTER (WHERE ok), 0) AS BIGINT) AS margin
+FROM costed GROUP BY 1, 2""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key, ' ')) AS p FROM crm_sales_details
+  WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+held AS (SELECT p, count(*) AS n FROM items GROUP BY 1)
+SELECT x.p AS first_product, y.p AS second_product, count(*) AS orders_together,
+       count(*) * (SELECT count(DISTINCT o) FROM items) / (any_value(a.n) * any_value(b.n)) AS lift
+FROM items x JOIN items y ON x.o = y.o AND x.p < y.p JOIN held a ON a.p = x.p JOIN held b ON b.p = y.p
+GROUP BY 1, 2"""

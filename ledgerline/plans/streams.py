@@ -19,7 +19,7 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed order lines appended by a stream over the sales extract."""
     warehouse = warehouse_for(spark, source_dir)
     define_warehouse_layers(warehouse)
-    S.stream_silver_sales(warehouse, S.read_extract_stream(spark, source_dir, "crm_sales_details"))
+    S.stream_silver_sales(warehouse, source_dir)
     return warehouse.read("silver", "crm_sales_details_stream")
 
 
@@ -27,7 +27,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily line counts and revenue maintained by a stream over the sales extract."""
     warehouse = warehouse_for(spark, source_dir)
     define_warehouse_layers(warehouse)
-    S.stream_daily_sales(warehouse, S.read_extract_stream(spark, source_dir, "crm_sales_details"))
+    S.stream_daily_sales(warehouse, source_dir)
     return warehouse.read("gold", "daily_sales")
 
 
@@ -35,7 +35,7 @@ def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of each customer maintained by a stream over the customer extract."""
     warehouse = warehouse_for(spark, source_dir)
     define_warehouse_layers(warehouse)
-    S.stream_latest_customers(warehouse, S.read_extract_stream(spark, source_dir, "crm_cust_info"))
+    S.stream_latest_customers(warehouse, source_dir)
     return S.latest_customers(warehouse)
 
 

@@ -53,28 +53,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "before running jobs that number rows or resume loads.")
 
 
-def _can_create(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    try:
-        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.mkdirs(target))
-    except Exception:
-        return False
-
-
 def warehouse_root(spark: SparkSession) -> str:
-    """Root of the stored layers.
+    """Root of the stored layers: ``spark.ledgerline.warehouse``, a folder that all machines share.
 
-    ``spark.ledgerline.warehouse`` when set; else a folder below
-    ``spark.sql.warehouse.dir``; and when that folder cannot be created
-    (a read-only working directory, say), a folder below the shared
-    checkpoint folder.
+    Where it is not set, the layers live below the shared checkpoint folder
+    (``spark.checkpoint.dir``).  A folder that only one machine sees is never
+    chosen; without either setting this raises.
     """
     base = spark.conf.get("spark.ledgerline.warehouse", None)
     if base:
         return base.rstrip("/")
-    default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerline"
-    if _can_create(spark, default):
-        return default
-    return checkpoint_dir(spark).rstrip("/") + "/ledgerline-warehouse"
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared and spark.sparkContext.getCheckpointDir():
+        shared = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]  # without the session's own folder
+    if not shared:
+        raise RuntimeError("No warehouse folder: set spark.ledgerline.warehouse, or spark.checkpoint.dir, "
+                           "to a folder that all machines share.")
+    return f"{shared.rstrip('/')}/ledgerline-warehouse"

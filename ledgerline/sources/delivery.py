@@ -3,7 +3,7 @@
 Deliveries arrive as text lines with their file name and line number.
 Each extract may come as several numbered files (``cust_info_0000.csv``,
 ``cust_info_0001.csv`` ...), each starting with a header line.  A line is
-split on commas outside double quotes and validated against the extract's
+split on commas outside quoted fields and validated against the extract's
 declared schema; lines that cannot be loaded are kept, with their text, as
 rejected.  Everything is a row-local projection: no shuffle, no Python.
 """
@@ -16,16 +16,19 @@ from pyspark.sql import types as T
 
 from ..schemas import DELIVERY_EXTRACTS, MAX_TEXT_LENGTH, RAW
 
-#: Commas that separate fields: those followed by an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: One field with the comma before it.  Only quotes around a whole field wrap it; others are text.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 #: A delivery file name: folder, extract name, underscore, file number, .csv.
 FILE_NAME_PATTERN = r"([^/]+)_[0-9]+\.csv$"
-_WHOLE_NUMBER = r"^-?[0-9]+$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_WHOLE_NUMBER = r"^-?[0-9]+\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 LOADED = "loaded"
 REJECTED = "rejected"
+#: Rejected lines as they are kept.
+QUARANTINED_LINES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                                  T.StructField("extract", T.StringType()), T.StructField("line", T.StringType())])
 
 
 def extract_name(file_name: Column) -> Column:
@@ -74,11 +77,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     then empty give no row.
     """
     body = _strip_trailing_cr(F.col("line"))
-    return (lines.select("file_name", "line_no", body.alias("line"))
-            .filter((F.col("line_no") != 1) & (F.col("line") != ""))
+    return (lines.filter((F.col("line_no") != 1) & (body != ""))
             .select("file_name", "line_no",
                     extract_name(F.col("file_name")).alias("extract"), "line",
-                    F.split("line", FIELD_SEPARATOR, -1).alias("_fields")))
+                    F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD), F.lit(1)).alias("_fields")))
 
 
 #: Most fields any extract has.
@@ -131,7 +133,7 @@ def loaded_rows(classified: DataFrame, extract: str) -> DataFrame:
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
-    """Rejected lines with their file name, line number, extract and text."""
+    """Rejected lines with their file name, line number, extract and text as delivered."""
     return (classified.filter(F.col("status") == REJECTED)
             .select("file_name", "line_no", "extract", "line"))
 

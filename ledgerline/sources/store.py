@@ -19,14 +19,17 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 DATA = "_data"
+BUCKET = "bucket"
 
 
 class CommitConflict(RuntimeError):
@@ -42,19 +45,20 @@ class Commit:
     rows: int
     fingerprint: str | None
     written_at: str
-    #: Stream batch ids whose rows this version holds (appended with ``append_batch``).
-    batches: tuple[int, ...] = ()
+    #: The stream that feeds the table, and its last batch whose rows this version holds.
+    stream: str | None = None
+    batch: int = -1
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "parts": list(self.parts), "rows": self.rows,
                            "fingerprint": self.fingerprint, "written_at": self.written_at,
-                           "batches": list(self.batches)})
+                           "stream": self.stream, "batch": self.batch})
 
     @staticmethod
     def from_json(text: str) -> Commit:
         d = json.loads(text)
         return Commit(d["version"], tuple(d["parts"]), d["rows"], d.get("fingerprint"),
-                      d["written_at"], tuple(d.get("batches", ())))
+                      d["written_at"], d.get("stream"), d.get("batch", -1))
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,11 @@ class StagedTable:
     seconds: float
 
 
-def _appended(previous: Commit | None, part: str, rows: int,
-              batch: int | None = None) -> tuple[tuple[str, ...], int, tuple[int, ...]]:
-    """Parts, row count and consumed batches after adding one part to the previous commit."""
-    new_batches = () if batch is None else (batch,)
+def _appended(previous: Commit | None, part: str, rows: int) -> tuple[tuple[str, ...], int]:
+    """Parts and row count after adding one part to the previous commit."""
     if previous is None:
-        return (part,), rows, new_batches
-    return previous.parts + (part,), previous.rows + rows, previous.batches + new_batches
+        return (part,), rows
+    return previous.parts + (part,), previous.rows + rows
 
 
 class Warehouse:
@@ -136,6 +138,8 @@ class Warehouse:
             out.close()
         if not self._fs.rename(tmp, target):
             self._fs.delete(tmp, False)
+            if not self._fs.exists(target):
+                raise OSError(f"could not write {path}")
             raise CommitConflict(f"{path} already exists; another writer got there first")
 
     def make_layers(self, layers) -> None:
@@ -194,22 +198,24 @@ class Warehouse:
         return part, int(observed.pop("_rows")), observed
 
     def _commit(self, layer: str, name: str, contents, fingerprint: str | None,
-                attempts: int = 20) -> Commit:
+                consumed: tuple[str | None, int] | None = None) -> Commit:
         """Add a commit record with the next free version number.
 
-        ``contents(previous)`` gives the new (parts, rows, batches) from the
-        previous commit (None for a new table).  Two writers racing for one version
+        ``contents(previous)`` gives the new (parts, rows) from the previous
+        commit (None for a new table).  Two writers racing for one version
         both succeed: the loser recomputes its contents from the winner's
         commit and takes the following number, so no append is lost.
+        ``consumed`` is the stream and batch whose rows are now included; by
+        default the previous record of it stays.
         """
         self._fs.mkdirs(self._Path(f"{self.table_dir(layer, name)}/{COMMITS}"))
-        for _ in range(attempts):
+        while True:
             previous = self._latest_commit(layer, name)
-            parts, rows, batches = contents(previous)
+            parts, rows = contents(previous)
             version = (previous.version if previous else 0) + 1
+            stream, batch = consumed or ((previous.stream, previous.batch) if previous else (None, -1))
             commit = Commit(version, tuple(parts), rows, fingerprint,
-                            datetime.now(timezone.utc).isoformat(timespec="seconds"),
-                            tuple(batches))
+                            datetime.now(timezone.utc).isoformat(timespec="seconds"), stream, batch)
             try:
                 self._write_new_file(
                     f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json", commit.to_json())
@@ -217,7 +223,6 @@ class Warehouse:
                 return commit
             except CommitConflict:
                 continue
-        raise CommitConflict(f"could not commit {layer}.{name} after {attempts} attempts")
 
     def replace(self, layer: str, name: str, df: DataFrame, fingerprint: str | None = None,
                 partition_by: list[str] | None = None, metrics: list | None = None) -> WriteResult:
@@ -230,7 +235,7 @@ class Warehouse:
         """
         start = time.perf_counter()
         part, rows, observed = self._write_part(layer, name, df, partition_by, metrics)
-        commit = self._commit(layer, name, lambda previous: ((part,), rows, ()), fingerprint)
+        commit = self._commit(layer, name, lambda previous: ((part,), rows), fingerprint, (None, -1))
         return WriteResult(layer, name, commit, time.perf_counter() - start, metrics=observed)
 
     def stage(self, layer: str, name: str, df: DataFrame,
@@ -246,7 +251,7 @@ class Warehouse:
     def publish(self, staged: StagedTable) -> WriteResult:
         """Make staged contents the table's current ones."""
         commit = self._commit(staged.layer, staged.name,
-                              lambda previous: ((staged.part,), staged.rows, ()), staged.fingerprint)
+                              lambda previous: ((staged.part,), staged.rows), staged.fingerprint, (None, -1))
         return WriteResult(staged.layer, staged.name, commit, staged.seconds)
 
     def append(self, layer: str, name: str, df: DataFrame,
@@ -282,33 +287,85 @@ class Warehouse:
         def contents(previous):
             if previous is None or previous.version != current.version:
                 raise CommitConflict(f"{layer}.{name} changed while it was compacted")
-            return (part,), rows, previous.batches
+            return (part,), rows
 
-        commit = self._commit(layer, name, contents, current.fingerprint, attempts=1)
+        commit = self._commit(layer, name, contents, current.fingerprint)
         return WriteResult(layer, name, commit, time.perf_counter() - start)
 
-    def committed_batches(self, layer: str, name: str) -> set[int]:
-        """Stream batch ids already committed to a table by :meth:`append_batch`."""
-        current = self.current(layer, name, refresh=True)
-        return set(current.batches) if current else set()
-
-    def append_batch(self, layer: str, name: str, df: DataFrame, batch_id: int) -> bool:
+    def append_batch(self, layer: str, name: str, df: DataFrame, batch_id: int,
+                     stream: str = "stream") -> bool:
         """Append one stream micro-batch exactly once.
 
         A batch replayed after a restart carries the same id and is skipped
         when its rows were already committed; an attempt that failed before
         its commit left only an unreferenced folder, so it is simply redone.
+        The first batch of another ``stream`` replaces what the table held.
         """
-        if batch_id in self.committed_batches(layer, name):
+        current = self.current(layer, name, refresh=True)
+        resumed = current is not None and current.stream == stream
+        if resumed and batch_id <= current.batch:
             return False
-        part = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-            f"{self.table_dir(layer, name)}/{DATA}/{part}")
-        rows = int(obs.get["rows"])
-        self._commit(layer, name, lambda previous: _appended(previous, part, rows, batch_id), None)
+        part, rows, _ = self._write_part(layer, name, df)
+        self._commit(layer, name, lambda previous: _appended(previous if resumed else None, part, rows),
+                     None, (stream, batch_id))
+        return True
+
+    def merge_batch(self, layer: str, name: str, df: DataFrame, key: str,
+                    combine: Callable[[DataFrame], DataFrame], batch_id: int,
+                    stream: str = "stream", buckets: int = 32) -> bool:
+        """Combine one stream micro-batch with the stored rows of its keys, exactly once.
+
+        ``combine`` makes one row per key (never NULL) of old and new rows
+        together, in the same columns.  The table is laid out in buckets by a hash of the key, and only
+        those that hold a key of the batch are written anew; choose
+        ``buckets`` so that one of them fits a task.  Replayed batches and
+        other streams are treated as in :meth:`append_batch`.
+        """
+        current = self.current(layer, name, refresh=True)
+        resumed = current is not None and current.stream == stream
+        if resumed and batch_id <= current.batch:
+            return False
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+        rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = {f"{BUCKET}={r[0]}" for r in rows.select(bucket).distinct().collect()}  # at most `buckets`
+            if not touched:
+                return self.append_batch(layer, name, df, batch_id, stream)
+            before = current.parts if resumed else ()
+            stale = [p for p in before if p.split("/")[-1] in touched]
+            stored = 0
+            if stale:
+                old = self.spark.read.parquet(*[f"{self.table_dir(layer, name)}/{DATA}/{p}" for p in stale])
+                stored = old.count()
+                rows = old.unionByName(rows)
+            merged = combine(rows).withColumn(BUCKET, bucket).repartition(BUCKET)
+            part, written, _ = self._write_part(layer, name, merged, [BUCKET])
+        finally:
+            df.unpersist()
+        kept = [p for p in before if p not in stale]
+        total = (current.rows if resumed else 0) - stored + written
+        self._commit(layer, name, lambda previous: ([*kept, *(f"{part}/{b}" for b in sorted(touched))], total),
+                     None, (stream, batch_id))
         return True
 
+    def stream_folder(self, table: str, source: str) -> str:
+        """The folder for the progress of a stream that reads the files of ``source`` (a path or pattern).
+
+        It stays the same while files are only added.  Once a file that was
+        there at an earlier start has changed or gone, the source counts as
+        replaced: the folder is a new one, so the stream reads everything again.
+        """
+        base = f"{self.root}/_streams/{table}"
+        starts = sorted(n for n in self._list_names(f"{base}/starts") if n.endswith(".json") and not n.startswith("."))
+        seen = json.loads(self._read_text(f"{base}/starts/{starts[-1]}")) if starts else {"folder": 0, "files": {}}
+        files = self.source_files(source)
+        replaced = any(files.get(path) != state for path, state in seen["files"].items())
+        folder = seen["folder"] + replaced
+        if files != seen["files"]:
+            self._fs.mkdirs(self._Path(f"{base}/starts"))
+            self._write_new_file(f"{base}/starts/{len(starts):012d}.json", json.dumps({"folder": folder, "files": files}))
+        return f"{base}/{folder}"
+
     def define_tables(self, layer: str, schemas: dict, reset: bool = False) -> list[str]:
         """Create a layer and an empty typed version of each of its tables.
 
@@ -349,15 +406,30 @@ class Warehouse:
             "message": str(error), "at": stamp}))
         return path
 
+    def record_load(self, layer: str, record: dict) -> None:
+        """Keep a record of one load of a layer under ``_loads``."""
+        self._fs.mkdirs(self._Path(f"{self.root}/_loads"))
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        self._write_new_file(f"{self.root}/_loads/{stamp}-{layer}-{uuid.uuid4().hex[:8]}.json",
+                             json.dumps({"layer": layer, "finished_at": stamp, **record}))
+
+    def load_records(self, schema) -> DataFrame:
+        """The records kept by :meth:`record_load`."""
+        return self.spark.read.schema(schema).json(f"{self.root}/_loads")
+
+    def source_files(self, source: str) -> dict[str, str]:
+        """Size and modification time of each file below a path or path pattern."""
+        pattern = self._Path(source)
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = {}
+        for match in fs.globStatus(pattern) or []:
+            files = fs.listFiles(match.getPath(), True)
+            while files.hasNext():
+                s = files.next()
+                if not s.getPath().getName().startswith(("_", ".")):
+                    found[s.getPath().toString()] = f"{s.getLen()}:{s.getModificationTime()}"
+        return found
+
     def source_signature(self, path: str) -> str:
         """Names, sizes and modification times of the files under ``path``."""
-        p = self._Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return "missing"
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            s = files.next()
-            entries.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
-        return ",".join(sorted(entries))
+        return ",".join(f"{name}:{state}" for name, state in sorted(self.source_files(path).items())) or "missing"

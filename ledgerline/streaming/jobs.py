@@ -1,18 +1,19 @@
 """Structured Streaming versions of the sales and customer loads.
 
-Extract files are picked up from a landing folder as they arrive; each
-micro-batch is cleansed with the same expressions as the batch silver
-load and written through :class:`~ledgerline.sources.store.Warehouse`, so
-every table update is an atomic commit.  Progress lives in the stream's
-checkpoint folder; sinks are idempotent per batch id, so a restart that
-replays a batch neither loses nor duplicates rows.
+Extract files are picked up as they arrive; each micro-batch is cleansed
+with the same expressions as the batch silver load and written through
+:class:`~ledgerline.sources.store.Warehouse`, so every table update is an
+atomic commit that also records the batch.  A restart that replays a batch
+neither loses nor duplicates rows.  No stream keeps rows in a state store:
+the target table is the state, and a batch rewrites only what it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
@@ -24,20 +25,26 @@ from ..sources.store import Warehouse
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
 
 
-def read_extract_stream(spark: SparkSession, landing_dir: str, table: str,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """Rows of one extract as files named ``<table>*.parquet`` land in ``landing_dir``."""
-    reader = (spark.readStream.schema(RAW[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+def run_extract_stream(warehouse: Warehouse, landing_dir: str, extract: str, table: str,
+                       sink: Callable[[DataFrame, int, str], object], files_per_batch: int | None = None,
+                       available_now: bool = True):
+    """Feed the rows of an extract to ``sink(batch, batch_id, stream)``, from where the last run stopped.
+
+    The extract is every Parquet file or folder named ``<extract>*.parquet``
+    in ``landing_dir``.  Files may be added at any time.  When an earlier
+    file was replaced or removed, the whole extract is streamed afresh under
+    another ``stream`` name and the target table starts anew.  With
+    ``available_now`` the call returns once all present rows are consumed,
+    else the query keeps running.
+    """
+    source = f"{landing_dir.rstrip('/')}/{extract}*.parquet"
+    progress = warehouse.stream_folder(table, source)
+    reader = warehouse.spark.readStream.schema(RAW[extract])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
-
-
-def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True):
-    writer = (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint))
+    stream = progress.rpartition("/")[2]
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", progress)
+              .foreachBatch(lambda batch, batch_id: sink(batch, batch_id, stream)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -46,80 +53,52 @@ def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append",
     return query
 
 
-def stream_silver_sales(warehouse: Warehouse, stream: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                        table: str = "crm_sales_details_stream", available_now: bool = True):
+def stream_silver_sales(warehouse: Warehouse, landing_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                        table: str = "crm_sales_details_stream", **options):
     """Append cleansed order lines to a silver table as they arrive, exactly once per batch."""
-    cleansed = silver_sales(stream, as_of)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch("silver", table, batch, batch_id)
+    def sink(batch: DataFrame, batch_id: int, stream: str) -> None:
+        warehouse.append_batch("silver", table, silver_sales(batch, as_of), batch_id, stream)
 
-    return _run(cleansed, sink, f"{warehouse.root}/_streams/{table}", available_now=available_now)
+    return run_extract_stream(warehouse, landing_dir, "crm_sales_details", table, sink, **options)
 
 
-def stream_daily_sales(warehouse: Warehouse, stream: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                       table: str = "daily_sales", available_now: bool = True):
+def stream_daily_sales(warehouse: Warehouse, landing_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       table: str = "daily_sales", **options):
     """Keep per-day line counts and revenue current as order lines arrive.
 
-    A stateful streaming aggregation holds the running totals per order
-    date (one state row per day); no watermark is set, so late lines still
-    count in their own day.  Each batch's updated days replace their rows in
-    the target table, which makes a replayed batch harmless.
+    Each batch is reduced to one row per order date and added to the stored
+    totals of those dates.  Late lines count in their own day, however old.
     """
-    cleansed = silver_sales(stream, as_of).filter(F.col("sls_order_dt").isNotNull())
-    daily = cleansed.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue"))
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_date").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, "gold", table, batch, ["order_date"])
+    def sink(batch: DataFrame, batch_id: int, stream: str) -> None:
+        lines = silver_sales(batch, as_of).where("sls_order_dt is not null").select(
+            F.col("sls_order_dt").alias("order_date"), F.lit(1).cast("long").alias("lines"),
+            F.coalesce("sls_sales", F.lit(0)).cast("long").alias("revenue"))
+        warehouse.merge_batch("gold", table, totals(lines), "order_date", totals, batch_id, stream, buckets=1)
 
-    return _run(daily, sink, f"{warehouse.root}/_streams/{table}", output_mode="update",
-                available_now=available_now)
+    return run_extract_stream(warehouse, landing_dir, "crm_sales_details", table, sink, **options)
 
 
-def upsert(warehouse: Warehouse, layer: str, table: str, updates: DataFrame,
-           keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and add the new ones."""
-    if warehouse.exists(layer, table):
-        kept = warehouse.read(layer, table).join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    warehouse.replace(layer, table, merged)
-
-
-def stream_latest_customers(warehouse: Warehouse, stream: DataFrame,
-                            table: str = "crm_cust_info_latest", available_now: bool = True):
-    """Keep the winning raw row of each customer id as customer rows arrive.
+def stream_latest_customers(warehouse: Warehouse, landing_dir: str,
+                            table: str = "crm_cust_info_latest", **options):
+    """Keep the winning raw row of each customer id as customer rows arrive, one stored row per id.
 
     A row wins under the silver rule (latest create date, NULL dates last,
-    then the smallest key, names and codes).  The stream keeps the current
-    winner per id in its state store (a streaming ``min`` over one struct
-    per row; one state row per customer) and, in update mode, emits only
-    the ids whose winner changed in a micro-batch.  Those rows are appended
-    to the customer table exactly once per batch id, so a write costs the
-    batch, not the table; :func:`latest_customers` reads the newest winner
-    per id and :func:`compact_latest_customers` folds the table back to one
-    row per id.  The rule is a total order, so arrival order and batch
-    boundaries do not change the result.
+    then the smallest key, names and codes).  The rule is a total order, so
+    arrival order and batch boundaries do not change the result.
     """
-    winners = dedup_latest(stream, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch("silver", table, batch, batch_id)
-
-    return _run(winners, sink, f"{warehouse.root}/_streams/{table}", output_mode="update",
-                available_now=available_now)
+    def winners(rows: DataFrame) -> DataFrame:
+        return dedup_latest(rows, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK)
 
+    def sink(batch: DataFrame, batch_id: int, stream: str) -> None:
+        warehouse.merge_batch("silver", table, winners(batch), "cst_id", winners, batch_id, stream)
 
-def compact_latest_customers(warehouse: Warehouse, table: str = "crm_cust_info_latest") -> None:
-    """Fold the customer table back to one winning row per id (an atomic replace)."""
-    warehouse.compact("silver", table, transform=lambda df: dedup_latest(
-        df, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK))
+    return run_extract_stream(warehouse, landing_dir, "crm_cust_info", table, sink, **options)
 
 
 def latest_customers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
                      table: str = "crm_cust_info_latest") -> DataFrame:
-    """The streamed customer table in its cleansed silver form: the winner per id."""
+    """The streamed customer table in its cleansed silver form."""
     return silver_customers(warehouse.read("silver", table), as_of)

@@ -73,6 +73,7 @@ def test_odd_lines(spark):
         ("in/cust_info_0001.csv", 4, "\r"),
         ("in/cust_info_0001.csv", 5, "9,CU3,A,B,S,F,2021-02-29\r"),
         ("in/cust_info_0001.csv", 6, ",CU4,,,,,\r"),
+        ("in/cust_info_0001.csv", 7, '9,CU5,27" wheel,B" C,S,F,2021-02-01\r'),
         ("in/loc_a101_0001.csv", 2, "CU-1,DE,extra\r"),
         ("in/loc_a101_0001.csv", 3, "CU-2," + "x" * 51),
         ("in/unknown_0001.csv", 2, "a,b"),
@@ -83,14 +84,16 @@ def test_odd_lines(spark):
     assert status == {
         ("in/cust_info_0001.csv", 2): "loaded", ("in/cust_info_0001.csv", 3): "rejected",
         ("in/cust_info_0001.csv", 5): "rejected", ("in/cust_info_0001.csv", 6): "loaded",
+        ("in/cust_info_0001.csv", 7): "loaded",
         ("in/loc_a101_0001.csv", 2): "rejected", ("in/loc_a101_0001.csv", 3): "rejected",
         ("in/unknown_0001.csv", 2): "rejected"}
     report = {r["file_name"]: tuple(r)[1:] for r in D.load_report(lines.unionByName(
         spark.createDataFrame([("in/px_cat_g1v2_0002.csv", 1, "id,cat,subcat,maintenance\r")],
                               "file_name string, line_no bigint, line string"))).collect()}
-    assert report["in/cust_info_0001.csv"] == ("cust_info", 4, 2, 2)
+    assert report["in/cust_info_0001.csv"] == ("cust_info", 5, 3, 2)
     assert report["in/px_cat_g1v2_0002.csv"] == ("px_cat_g1v2", 0, 0, 0)
     rows = {r["line_no"]: r for r in D.loaded_rows(classified, "cust_info").collect()}
     assert rows[2]["cst_lastname"] == " Lee " and rows[2]["cst_firstname"] == "Ann, Jr"
     assert rows[2]["cst_create_date"] == dt.date(2020, 2, 29)
+    assert (rows[7]["cst_firstname"], rows[7]["cst_lastname"]) == ('27" wheel', 'B" C')
     assert rows[6]["cst_id"] is None and rows[6]["cst_firstname"] is None

@@ -85,12 +85,12 @@ def test_stream_restart_neither_loses_nor_duplicates(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     for i, p in enumerate(parts[:3]):
         shutil.copy(os.path.join(staged, p), os.path.join(landing, f"crm_sales_details_{i}.parquet"))
-    S.stream_silver_sales(wh, S.read_extract_stream(spark, landing, "crm_sales_details", 1))
-    S.stream_daily_sales(wh, S.read_extract_stream(spark, landing, "crm_sales_details", 1))
+    S.stream_silver_sales(wh, landing, files_per_batch=1)
+    S.stream_daily_sales(wh, landing, files_per_batch=1)
     for i, p in enumerate(parts[3:], start=3):
         shutil.copy(os.path.join(staged, p), os.path.join(landing, f"crm_sales_details_{i}.parquet"))
-    S.stream_silver_sales(wh, S.read_extract_stream(spark, landing, "crm_sales_details", 1))
-    S.stream_daily_sales(wh, S.read_extract_stream(spark, landing, "crm_sales_details", 1))
+    S.stream_silver_sales(wh, landing, files_per_batch=1)
+    S.stream_daily_sales(wh, landing, files_per_batch=1)
 
     from ledgerline.plans.silver import silver_sales
     expected = silver_sales(sales)
@@ -105,7 +105,7 @@ def test_stream_restart_neither_loses_nor_duplicates(spark, scratch_dir):
 
     # A replayed batch id is skipped.
     before = wh.current("silver", "crm_sales_details_stream").rows
-    assert not wh.append_batch("silver", "crm_sales_details_stream", expected.limit(3), 0)
+    assert not wh.append_batch("silver", "crm_sales_details_stream", expected.limit(3), 0, "0")
     assert wh.current("silver", "crm_sales_details_stream").rows == before
 
 
@@ -120,26 +120,191 @@ def test_latest_customers_independent_of_batches(spark, scratch_dir):
     for i, p in enumerate(sorted(p for p in os.listdir(staged) if p.endswith(".parquet"))):
         shutil.copy(os.path.join(staged, p), os.path.join(landing, f"crm_cust_info_{i}.parquet"))
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
-    S.stream_latest_customers(wh, S.read_extract_stream(spark, landing, "crm_cust_info", 1))
+    S.stream_latest_customers(wh, landing, files_per_batch=1)
     from ledgerline.plans.silver import silver_customers
     expected = silver_customers(customers)
     got = S.latest_customers(wh)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    S.compact_latest_customers(wh)
-    assert wh.current("silver", "crm_cust_info_latest").rows == expected.count()
-    got = S.latest_customers(wh)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert wh.current("silver", "crm_cust_info_latest").rows == wh.read("silver", "crm_cust_info_latest").count() == expected.count()
+
+
+def test_streams_read_folders_and_notice_a_replaced_extract(spark, scratch_dir):
+    from ledgerline.plans.silver import silver_customers, silver_sales
+    source, extract = data_dir("sf0.001"), os.path.join(scratch_dir, "landing", "crm_sales_details.parquet")
+    sales = spark.read.parquet(os.path.join(source, "crm_sales_details.parquet"))
+    customers = spark.read.parquet(os.path.join(source, "crm_cust_info.parquet"))
+    landing, wh = os.path.dirname(extract), Warehouse(spark, os.path.join(scratch_dir, "wh"))
+
+    def check(rows, people):
+        for _ in range(2):  # the second run finds nothing new
+            S.stream_silver_sales(wh, landing)
+            S.stream_daily_sales(wh, landing)
+            S.stream_latest_customers(wh, landing)
+        got, expected = wh.read("silver", "crm_sales_details_stream"), silver_sales(rows)
+        assert got.exceptAll(expected).count() == 0 == expected.exceptAll(got).count()
+        assert wh.read("gold", "daily_sales").agg(F.sum("lines")).first()[0] == expected.where("sls_order_dt is not null").count()
+        got, expected = S.latest_customers(wh), silver_customers(people)
+        assert got.exceptAll(expected).count() == 0 == expected.exceptAll(got).count()
+
+    sales.limit(1000).repartition(3).write.parquet(extract)
+    people = os.path.join(landing, "crm_cust_info.parquet")
+    customers.limit(50).write.parquet(people)
+    check(spark.read.parquet(extract), spark.read.parquet(people))
+    sales.write.mode("append").parquet(extract)
+    check(spark.read.parquet(extract), spark.read.parquet(people))
+    sales.repartition(2).write.mode("overwrite").parquet(extract)
+    customers.write.mode("overwrite").parquet(people)
+    check(sales, customers)
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
 
+    def merge(ids, batch):
+        rows = spark.createDataFrame([(i, batch) for i in ids], "id long, batch long")
+        return wh.merge_batch("silver", "t", rows, "id", lambda df: df.groupBy("id").agg(F.max("batch").alias("batch")), batch)
 
-def test_delivery_ingest_appends_and_quarantines(spark, scratch_dir):
+    assert merge(range(100), 0)
+    before = set(wh.current("silver", "t").parts)
+    assert merge([7], 1) and not merge([8], 1)
+    assert merge([], 2)
+    assert len(before - set(wh.current("silver", "t").parts)) == 1
+    assert {r.id: r.batch for r in wh.read("silver", "t").collect()} == {i: int(i == 7) for i in range(100)}
+    assert wh.current("silver", "t").rows == 100
+
+
+def test_delivery_ingest_stores_each_line_once(spark, scratch_dir):
     from ledgerline.plans.deliveries import delivery_lines
+    from ledgerline.sources import delivery as D
+    lines = delivery_lines(spark, data_dir("sf0.01"))
+    first = lines.select(F.min("file_name")).first()[0]
     wh = Warehouse(spark, scratch_dir)
-    report = {r["file_name"]: r for r in L.ingest_deliveries(wh, delivery_lines(spark, data_dir("sf0.01"))).collect()}
-    loaded = sum(r["loaded"] for r in report.values())
-    rejected = sum(r["rejected"] for r in report.values())
-    appended = sum(wh.current("bronze", t).rows for t in ["crm_cust_info", "erp_loc_a101", "erp_px_cat_g1v2"])
-    assert appended == loaded
-    assert wh.current("quality", "delivery_quarantine").rows == rejected
+    L.ingest_deliveries(wh, lines.where(F.col("file_name") == first))
+    for _ in range(2):
+        L.ingest_deliveries(wh, lines)
+    loaded, rejected = D.load_report(lines).agg(F.sum("loaded"), F.sum("rejected")).first()
+    assert sum(wh.current("bronze", t).rows for t in L.SOURCE_TABLES) == loaded
+    assert wh.current("quality", L.QUARANTINE).rows == rejected
+    stored = wh.read("quality", L.QUARANTINE)
+    assert stored.join(lines, ["file_name", "line_no", "line"]).count() == rejected  # kept as delivered
+
+
+def test_warehouse_from_a_whole_delivery(spark):
+    from ledgerline.plans import deliveries, gold
+    source = data_dir("sf0.01")
+    own = L.warehouse_for(spark, source)
+    before = gold.fact_sales_query(spark, source).count()
+    fact = deliveries.refresh_from_delivery(spark, source)
+    again = deliveries.refresh_from_delivery(spark, source)
+    assert fact.count() > 0 and fact.exceptAll(again).count() == 0 == again.exceptAll(fact).count()
+    sales = deliveries.delivery_lines(spark, source, deliveries.OTHER_LINES_TABLE).where("file_name like '%sales_details%'")
+    assert fact.select("order_number").distinct().join(
+        sales.select(F.split("line", ",")[0].alias("order_number")), "order_number", "left_anti").count() == 0
+    assert own.read("gold", "fact_sales").count() == before
+
+
+def test_load_records_keep_total_times_and_whole_errors(spark, scratch_dir):
+    shutil.copytree(data_dir("sf0.001"), os.path.join(scratch_dir, "source"))
+    source = os.path.join(scratch_dir, "source")
+    report = {r.layer: r for r in L.load_durations(spark, source).collect()}
+    rows = sum(r.rows_loaded for r in L.load_bronze_query(spark, source).collect())
+    assert set(report) == {"bronze", "silver"} and report["bronze"].rows_loaded == rows
+    assert all(r.tables_loaded == 6 and r.total_seconds >= r.slowest_seconds >= 0 for r in report.values())
+    warehouse = L.warehouse_for(spark, source)
+    with pytest.raises(Exception):
+        L.load_bronze(warehouse, FailingSources(spark, source))
+    failed = warehouse.load_records(L.LOAD_RECORD).where("not succeeded").collect()
+    assert len(failed) == 1 and "lost" in failed[0].error
+
+
+def test_a_raised_rule_version_rebuilds_the_table_and_what_it_feeds(spark, scratch_dir, monkeypatch):
+    warehouse = Warehouse(spark, scratch_dir)
+    sources = RawSources(spark, data_dir("sf0.001"))
+    L.refresh(warehouse, sources)
+
+    def versions():
+        return {(layer, n): warehouse.current(layer, n, refresh=True).version
+                for layer, names in (("silver", L.SOURCE_TABLES), ("gold", L.GOLD_TABLES)) for n in names}
+
+    before = versions()
+    monkeypatch.setitem(L.RULE_VERSIONS["silver"], "erp_px_cat_g1v2", 2)
+    L.refresh(warehouse, sources, resume=True)
+    after = versions()
+    assert {k for k in before if after[k] != before[k]} == {
+        ("silver", "erp_px_cat_g1v2"), ("gold", "dim_products"), ("gold", "fact_sales")}
+
+
+def test_refresh_leaves_no_intermediate_tables(spark, scratch_dir):
+    from ledgerline.session import checkpoint_dir
+
+    def left():
+        folder = checkpoint_dir(spark).removeprefix("file:") + "/ledgerline-numbering"
+        return set(os.listdir(folder)) if os.path.exists(folder) else set()
+
+    before = left()
+    L.refresh(Warehouse(spark, scratch_dir), RawSources(spark, data_dir("sf0.001")))
+    assert left() == before
+
+
+def test_quality_suite_counts_violations(spark, scratch_dir):
+    # Made-up extracts for the test: few rows, with known faults.
+    import datetime as dt
+    from ledgerline.schemas import RAW
+    day = dt.datetime(2020, 1, 1)
+    rows = {
+        "crm_cust_info": [(1, "CU1", "Ann", "Lee", "S", "F", day.date()), (1, "CU1", "Ann", "Lee", "S", "F", day.date()),
+                          (None, "CU2", "Bo", "Ray", "M", "M", day.date())],
+        "crm_prd_info": [(1, "AA-BB-P1", " padded", -5, "M", day, None)],
+        "crm_sales_details": [("SO1", "P1", 1, 20200105, 20200101, 20200110, 10, 1, 10),
+                              ("SO2", "P9", 7, 20200101, 20200105, 0, 10, 1, 10),
+                              ("SO3", "P1", 1, 20200101, 20200105, 20200110, 5, 2_000_000_000, 2_000_000_000)],
+        "erp_cust_az12": [("NASCU1", dt.date(1900, 1, 1), "F"), ("CU1", dt.date(1990, 1, 1), "F"), ("CU8", None, "M")],
+        "erp_loc_a101": [("CU-1", "DE\r"), ("CU-9", "US")],
+        "erp_px_cat_g1v2": [("AA_BB", "Bikes", "Road ", "Yes")],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, RAW[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    report = {r.check_name: (r.violations, r.passed) for r in L.run_quality_suite_query(spark, scratch_dir).collect()}
+    faults = {"check_customer_id_duplicates": 2, "check_product_name_whitespace": 1, "check_category_whitespace": 1,
+              "check_product_cost": 1, "check_due_date_integers": 1, "check_sales_date_order": 1, "check_birthdate_range": 1,
+              "check_sales_measure_consistency": 1, "unmatched_demographic_keys": 1, "unmatched_location_keys": 1,
+              "check_country_hidden_characters": 1, "check_customer_fanout": 1, "check_fact_orphans": 1,
+              "sales_unknown_products": 1, "sales_unknown_customers": 1}
+    assert report == {name: (faults.get(name, 0), name not in faults) for name in report} and len(report) == 21
+    kept = L.quality_check_rows(spark, scratch_dir).collect()
+    assert {n: sum(r.check_name == n for r in kept) for n in faults} == faults and len(kept) == sum(faults.values())
+    assert [r.offending_row for r in L.quality_check_rows(spark, scratch_dir, "check_product_cost").collect()] == [["1", "-5"]]
+
+
+def test_catalogue_counts_missing_values(spark):
+    catalogue = L.catalogue_warehouse(spark, data_dir("sf0.001")).collect()
+    assert len(catalogue) == 101
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "crm_cust_info.parquet"))
+    found = next(r for r in catalogue if (r.layer, r.column_name) == ("bronze", "cst_id"))
+    assert (found.position, found.data_type, found.row_count) == (1, "bigint", raw.count())
+    assert found.null_count == raw.where("cst_id is null").count()
+    assert all(r.null_count == 0 for r in catalogue if r.column_name == "dwh_create_date")
+
+
+def test_fanout_of_a_hot_key_is_counted_without_joining_its_rows(spark):
+    from ledgerline.plans.checks import check_customer_fanout
+    from ledgerline.plans.layers import Layers
+    tables = {"crm_cust_info": spark.createDataFrame([(1, "CU1")], "cst_id long, cst_key string"),
+              **{n: spark.range(100_000).select(F.lit("CU1").alias("cid")) for n in ("erp_cust_az12", "erp_loc_a101")}}
+    fanout = check_customer_fanout.over(Layers(tables.get, silver=tables.get)).collect()
+    assert [tuple(r) for r in fanout] == [(1, 10_000_000_000)]
+
+
+def test_no_shared_folder_is_an_error():
+    from ledgerline.session import warehouse_root
+
+    class Unset:
+        """A session without settings."""
+        conf = type("", (), {"get": staticmethod(lambda key, default=None: default)})
+        sparkContext = type("", (), {"getCheckpointDir": staticmethod(lambda: None)})
+
+    with pytest.raises(RuntimeError, match="spark.ledgerline.warehouse"):
+        warehouse_root(Unset)
 
 
 def test_concurrent_appends_keep_every_part(spark, scratch_dir):
