@@ -34,7 +34,9 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "silver_customers_query", "silver_products_query", "silver_sales_query",
     "dim_customers_query", "dim_products_query", "fact_sales_query",
     "check_customer_fanout", "check_product_fanout", "reconcile_gender_sources",
-    "sales_quality_scorecard", "top_products_by_revenue", "product_yearly_performance"}]
+    "sales_quality_scorecard", "top_products_by_revenue", "product_yearly_performance",
+    "customer_retention", "customer_segments", "product_segments", "product_margin_by_year",
+    "products_bought_together", "check_fact_orphans", "reconcile_layer_counts"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
