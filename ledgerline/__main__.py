@@ -3,7 +3,7 @@
     python -m ledgerline refresh --source /data/extracts --warehouse /warehouse/sales
     python -m ledgerline resume  --source /data/extracts --warehouse /warehouse/sales
     python -m ledgerline suite   --source /data/extracts --warehouse /warehouse/sales
-    python -m ledgerline job monthly_sales_trend --source /data/extracts --show 20
+    python -m ledgerline job monthly_sales_trend --source /data/extracts --output /reports/trend
 
 Tables are read from and written to the warehouse folder; each command
 prints its report.  Spark settings come from the usual places
@@ -21,7 +21,7 @@ from .session import build_session
 
 
 def _jobs() -> dict:
-    from .plans import checks, deliveries, reports, streams
+    from .plans import checks, deliveries, loads, reports, streams
     found = {}
     for module in (checks, reports):
         for name in dir(module):
@@ -29,10 +29,12 @@ def _jobs() -> dict:
             if callable(fn) and hasattr(fn, "over") and hasattr(fn, "needs"):
                 found[name] = fn
     for name in ["ingest_delivery_files", "parse_customer_delivery", "parse_location_delivery",
-                 "delivery_load_report"]:
+                 "delivery_load_report", "delivery_quarantine", "refresh_from_delivery"]:
         found[name] = getattr(deliveries, name)
     for name in ["stream_silver_sales", "stream_daily_sales", "stream_latest_customers"]:
         found[name] = getattr(streams, name)
+    for name in ["load_durations", "quality_check_rows", "catalogue_warehouse"]:
+        found[name] = getattr(loads, name)
     return found
 
 
@@ -42,11 +44,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("name", nargs="?", help="job name for the 'job' command")
     parser.add_argument("--source", required=True, help="folder of extracts (<name>.parquet)")
     parser.add_argument("--warehouse", help="warehouse root; each source folder gets its own "
-                        "warehouse below it (default: below spark.sql.warehouse.dir)")
+                        "warehouse below it (default: below spark.checkpoint.dir)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(sep=" "),
                         help="the run's 'now', e.g. '2026-01-01 00:00:00'")
     parser.add_argument("--show", type=int, default=50, help="rows of the result to print")
+    parser.add_argument("--output", help="new folder for a job's whole result as Parquet, instead of printing it")
     args = parser.parse_args(argv)
     as_of = datetime.fromisoformat(args.as_of)
 
@@ -61,7 +64,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs = _jobs()
         if args.name not in jobs:
             parser.error(f"unknown job {args.name!r}; one of: {', '.join(sorted(jobs))}")
-        jobs[args.name](spark, args.source).show(args.show, truncate=False)
+        result = jobs[args.name](spark, args.source)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
         return
     warehouse = loads.warehouse_for(spark, args.source)
     sources = raw_sources(spark, args.source, args.format)

@@ -31,9 +31,8 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame,
     """CRM customers paired with every matching ERP demographic and location row.
 
     A customer with k demographic and m location matches yields
-    max(1, k) * max(1, m) rows.  ERP keys may repeat heavily, so each join
-    measures its largest key first and switches to the skew-tolerant form
-    of :func:`enrich` when one key holds too many rows for one task.
+    max(1, k) * max(1, m) rows.  ERP keys may repeat heavily, so the joins
+    use the form of :func:`enrich` that can split such a key across tasks.
     """
     key = C.match_key("cst_key")
     with_demo = enrich(customers, demographics, key, C.match_key("cid"),

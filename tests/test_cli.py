@@ -19,6 +19,9 @@ def test_refresh_then_job(spark, scratch_dir, capsys):
         version = warehouse.current("gold", "fact_sales", refresh=True).version
         main(["job", "check_product_cost", "--source", source, "--warehouse", root])
         assert "prd_cost" in capsys.readouterr().out
+        report = os.path.join(scratch_dir, "codes")
+        main(["job", "profile_customer_code_pairs", "--source", source, "--warehouse", root, "--output", report])
+        assert spark.read.parquet(report).agg({"customers": "sum"}).first()[0] == warehouse.current("silver", "crm_cust_info").rows
         # The job read the stored tables instead of rebuilding them.
         assert warehouse.current("gold", "fact_sales", refresh=True).version == version
     finally:
