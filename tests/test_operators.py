@@ -84,6 +84,6 @@ def test_customer_dimension_same_with_plain_joins(spark, monkeypatch):
     from ledgerline.plans.layers import Layers
 
     layers = Layers.from_sources(spark, data_dir("odd"))
-    split = rows(layers.dim_customer_rows())
+    split = rows(gold.dim_customers_rows(*layers.customer_rows_inputs()))
     monkeypatch.setattr(gold, "enrich", lambda *args, repeated_keys=False: relational.enrich(*args))
-    assert rows(layers.dim_customer_rows()) == split
+    assert rows(gold.dim_customers_rows(*layers.customer_rows_inputs())) == split
