@@ -83,7 +83,10 @@ def decode(ids: Column, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(batch: pa.Array) -> pa.Array:
         encoding = load_encoding(rank_file)
-        return pa.array([encoding.decode_bytes(x) if x else b"" for x in batch.to_pylist()], pa.binary())
+        values = np.asarray(batch.flatten())
+        ends = np.cumsum(batch.value_lengths().fill_null(0), dtype=np.int64)
+        # one text's ids at a time become Python numbers, which take far more memory
+        return pa.array([encoding.decode_bytes(x.tolist()) for x in np.split(values, ends[:-1])][:len(batch)], pa.binary())
 
     return decoded(ids)
 
