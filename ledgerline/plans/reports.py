@@ -86,15 +86,24 @@ def category_revenue_share(layers: Layers) -> DataFrame:
 
 @on_sources(needs="gold")
 def sales_by_country(layers: Layers) -> DataFrame:
-    """Revenue, distinct orders and distinct customers per customer country."""
-    per_order = layers.gold("fact_sales").groupBy("customer_key", "order_number").agg(
-        F.sum("sales_amount").alias("_revenue"))
+    """Revenue, distinct orders and distinct customers per customer country.
+
+    A customer has one country, so customers are counted from one row per key;
+    only orders, which may span countries, are made distinct within each.
+    """
+    fact = layers.gold("fact_sales")
     countries = layers.gold("dim_customers").select("customer_key", "country")
-    joined = per_order.join(countries, "customer_key", "left")
-    return joined.groupBy("country").agg(
+    per_order = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("_revenue"))
+    orders = per_order.join(countries, "customer_key", "left").groupBy("country", "order_number").agg(
+        F.sum("_revenue").alias("_revenue")).select(
+        "country", "_revenue", F.col("order_number").isNotNull().cast("long").alias("_orders"), F.lit(0).alias("_customers"))
+    customers = fact.filter(F.col("customer_key").isNotNull()).select("customer_key").distinct().join(
+        countries, "customer_key", "left").select(
+        "country", F.lit(None).cast("long").alias("_revenue"), F.lit(0).alias("_orders"), F.lit(1).alias("_customers"))
+    return orders.unionByName(customers).groupBy("country").agg(
         _sum_or_zero("_revenue").alias("revenue"),
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct("customer_key").alias("customers"))
+        F.sum("_orders").alias("orders"),
+        F.sum("_customers").alias("customers"))
 
 
 def top_by(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> DataFrame:

@@ -36,7 +36,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "check_customer_fanout", "check_product_fanout", "reconcile_gender_sources",
     "sales_quality_scorecard", "top_products_by_revenue", "product_yearly_performance",
     "customer_retention", "customer_segments", "product_segments", "product_margin_by_year",
-    "products_bought_together", "check_fact_orphans", "reconcile_layer_counts"}]
+    "products_bought_together", "sales_by_country", "check_fact_orphans", "reconcile_layer_counts"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
