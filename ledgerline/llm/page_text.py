@@ -2,8 +2,9 @@
 
 The standard library's parser turns a page into blocks.  Article blocks hold
 much text for few tags; smoothed over their neighbours, their ratios stand out.
-The blocks above the threshold point to the element that holds the article, and
-all its text blocks are returned, short ones too, except for page furniture.
+Where most of them lie in article or main elements, these are the article;
+otherwise it is the smallest container that holds them all and the page's title.
+All its text blocks are returned, short ones too, except for page furniture.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that are pieces of a running text, never the container of a whole one.
+PIECES = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 #: Elements whose text is not part of an article.
 FURNITURE = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Words in class, id or role that mark such elements.
@@ -107,6 +110,13 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, kernel)[reach:reach + len(values)] / total
 
 
+def _within(page: _Blocks, marked: list[bool]) -> np.ndarray:
+    """For each element, whether it or one around it is marked."""
+    for i in range(1, len(marked)):  # elements follow their parents
+        marked[i] = marked[i] or marked[page.parents[i]]
+    return np.array(marked)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, a block a paragraph; empty without one."""
     page = _Blocks()
@@ -120,16 +130,17 @@ def main_text(html: str | None) -> str:
     sizes = np.array([len(x) for x in page.texts])
     ratios = _smooth(sizes / np.maximum(1, page.tags))
     chosen = ratios >= min(ratios.max(), ratios.std())
-    held = np.zeros(len(page.parents))
-    np.add.at(held, np.array(page.within)[chosen], sizes[chosen])
-    for i in range(len(held) - 1, 0, -1):  # elements follow their parents
-        held[page.parents[i]] += held[i]
-    articles = [i for i, k in enumerate(page.kinds) if k in ("article", "main") and held[i] >= held[0] / 2]
-    holder = articles[-1] if articles else max(i for i in range(len(held)) if held[i] >= 0.8 * held[0])
-    inside = np.zeros(len(held), dtype=bool)
-    for i in range(holder, len(held)):
-        inside[i] = i == holder or inside[page.parents[i]]
-    return "\n\n".join(x for x, i in zip(page.texts, page.within, strict=True) if inside[i])
+    within = np.array(page.within)
+    inside = _within(page, [k in ("article", "main") for k in page.kinds])[within]
+    if sizes[chosen & inside].sum() < sizes[chosen].sum() / 2:
+        held = np.bincount(within[chosen | np.array([page.kinds[i] == "h1" for i in within])], minlength=len(page.kinds))
+        for i in range(len(held) - 1, 0, -1):  # elements follow their parents
+            held[page.parents[i]] += held[i]
+        holder = int(np.flatnonzero(held == held[0])[-1])
+        while page.kinds[holder] in PIECES:
+            holder = page.parents[holder]
+        inside = _within(page, [i == holder for i in range(len(held))])[within]
+    return "\n\n".join(x for x, i in zip(page.texts, inside, strict=True) if i)
 
 
 def extract_text(html: Column) -> Column:

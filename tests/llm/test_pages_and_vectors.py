@@ -21,6 +21,22 @@ def test_main_text_of_a_page():
     assert page_text.main_text("plain & text < here") == "plain & text < here"
 
 
+def test_pages_without_an_article_element_keep_titles_and_short_paragraphs():
+    long, short, last = "long text " * 89 + "ends here.", "A short paragraph. " * 4, "The last one."
+    expected = "\n\n".join(("Title", long, short.strip(), last))
+    text = f"<p>{long}</p><p>{short}</p><p>{last}</p>"
+    for page in (f"<div><h1>Title</h1>{text}</div>", f"<div><h1>Title</h1><div>{text}</div></div>", f"<h1>Title</h1><section><div>{text}</div></section>"):
+        assert page_text.main_text(f"<body><nav>Home</nav>{page}<footer>End</footer></body>") == expected
+    details = "<div>By</div><div>Jo</div><div>May</div><div>News</div><div>Town</div>"
+    assert page_text.main_text(f"<div><h1>Title</h1>{details}<div>{text}</div></div>").startswith("Title\n\nBy\n\nJo")
+
+
+def test_all_articles_of_a_page_are_kept():
+    long, short = "long text " * 60 + "ends.", "short text " * 30 + "ends."
+    assert page_text.main_text(f"<main><h1>Title</h1><article><p>{long}</article></main>") == f"Title\n\n{long}"
+    assert page_text.main_text(f"<div>Beside</div><article><p>{long}</article><article><p>{short}</article>") == f"{long}\n\n{short}"
+
+
 def test_extraction_keeps_rows(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (None, None), (2, "<p>" + "long text " * 100_000)], "page_id long, html string")
     found = pages.select(F.length(page_text.extract_text(F.col("html"))).alias("n")).collect()
