@@ -20,8 +20,8 @@ DAY_GROUPS, DAYS_PER_GROUP = 189, 773
 _EDGE = r"(?<![\p{L}\p{N}])"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}"
-NAMED_SECRET = r"(?<![\p{L}\p{N}])(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[^\s\"',;]{6,200}"
-KEY_FORMATS = _EDGE + r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,100}|sk-[A-Za-z0-9_-]{20,200}|xox[abprs]-[A-Za-z0-9-]{10,200}|eyJ[\w-]{10,2000}\.[\w-]{10,2000}\.[\w-]{5,2000})"
+NAMED_SECRET = r"(?<![\p{L}\p{N}])(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?(?:\h*+|\s{0,3})[=:](?:\h*+|\s{0,3})[\"']?[^\s\"',;]{6,}+"
+KEY_FORMATS = _EDGE + r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,}+|sk-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|eyJ[\w-]{10,}+\.[\w-]{10,}+\.[\w-]{5,}+)"
 ADDRESS = rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d/-]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
