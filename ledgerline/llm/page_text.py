@@ -24,15 +24,20 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that are pieces of a running text, never the container of a whole one.
 PIECES = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 #: Elements whose text is not part of an article.
-FURNITURE = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words in class, id or role that mark such elements.
+FURNITURE = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Words in class, id or role that mark such elements, unless these hold most of the article.
 FURNITURE_NAMES = frozenset("""
 ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs
 footer header masthead cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login search share sharing social
 related recommended comment comments respond replies discussion disqus widget toolbar pagination complementary contentinfo dialog form
 """.split())
+#: Readers' comments are often longer than the article, so they have to hold nearly all text to count as it.
+DISCUSSION_NAMES = frozenset("comment comments respond replies discussion disqus".split())
 SMOOTHING_BLOCKS = 1.5
 _NAMES = re.compile(r"[a-z]+")
+#: Names of an article's own header and parts, and names that tell what a layout has or lacks.
+_ARTICLE_HEADER = re.compile(r"(?<![a-z])(?:entry|post|article|story)[-_]+header(?![a-z])")
+_NO_FURNITURE = re.compile(r"(?<![a-z])(?:has|no|with|without|entry)[-_]\S*")
 
 
 class _Blocks(HTMLParser):
@@ -41,41 +46,70 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.kinds = [-1], ["#page"]
-        self.open: list[tuple[str, int, bool]] = [("#page", 0, False)]
+        #: Elements named like furniture: the one around each, and the share of the article that makes it no furniture.
+        self.named: list[tuple[int, float]] = [(0, 0.0)]
+        self.open: list[tuple[str, int, bool, int]] = [("#page", 0, False, 0)]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.within: list[int] = []
-        self._parts: list[str] = []
+        self._blocks: list[tuple[int, list[tuple[str, int, int]]]] = []
+        self._parts: list[tuple[str, int, int]] = []
         self._tags = 0
 
     def end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
+            self._blocks.append((self._tags, self._parts))
+            self._parts, self._tags = [], 0
+
+    def drop_furniture(self) -> None:
+        """Fills texts, tags and within from all blocks, without the elements that only hold furniture."""
+        inside = _within(self, [k in ("article", "main") for k in self.kinds])
+        sizes = np.zeros((2, len(self.named)))  # of the text in articles, and of all text
+        for _, parts in self._blocks:
+            for text, holder, name in parts:
+                size = len(text.strip())
+                sizes[:, name] += size * inside[holder], size
+        for i in range(len(self.named) - 1, 0, -1):  # elements follow those around them
+            sizes[:, self.named[i][0]] += sizes[:, i]
+        held = sizes[0] if sizes[0, 0] else sizes[1]
+        shown = [True]
+        for i, (around, share) in enumerate(self.named[1:], 1):
+            shown.append(shown[around] and held[i] > share * held[0])
+        tags = 0
+        for more, parts in self._blocks:
+            tags += more
+            parts = [x for x in parts if shown[x[2]]]
+            if text := " ".join("".join(x[0] for x in parts).split()):
                 self.texts.append(text)
-                self.tags.append(self._tags)
-                self.within.append(self._holder)
-                self._tags = 0
-            self._parts = []
+                self.tags.append(tags)
+                self.within.append(parts[-1][1])
+                tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
         self._tags += 1
         if tag == "br":
-            self._parts and self._parts.append(" ")
+            self._parts and self._parts.append((" ", *self._parts[-1][1:]))
         if tag in VOID:
             return
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and any(x[0] == tag for x in self.open[-4:]):
             self._close_sibling(tag)
-        hidden = self.open[-1][2] or tag in FURNITURE or tag == "header" and not any(x[0] in ("article", "main") for x in self.open)
+        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+        _, holder, hidden, name = self.open[-1]
+        of_article = (tag == "header" or "header" in names) and (any(x[0] in ("article", "main") for x in self.open) or bool(_ARTICLE_HEADER.search(names)))
+        hidden = hidden or tag in FURNITURE or tag == "header" and not of_article
         if not hidden and tag not in ("html", "body", "article", "main"):
-            hidden = any(k == "hidden" or k in ("class", "id", "role") and v and not FURNITURE_NAMES.isdisjoint(_NAMES.findall(v.lower())) for k, v in attrs)
-        if tag in INLINE:
-            self.open.append((tag, self.open[-1][1], hidden))
-        else:
-            self.parents.append(self.open[-1][1])
+            hidden = any(k == "hidden" for k, _ in attrs)
+            words = set(_NAMES.findall(_NO_FURNITURE.sub(" ", names))) - {"header" if of_article else ""}
+            if tag == "form" or not FURNITURE_NAMES.isdisjoint(words):
+                self.named.append((name, 0.5 if DISCUSSION_NAMES.isdisjoint(words) else 0.9))
+                name = len(self.named) - 1
+        if tag not in INLINE:
+            self.parents.append(holder)
             self.kinds.append(tag)
-            self.open.append((tag, len(self.parents) - 1, hidden))
+            holder = len(self.parents) - 1
+        self.open.append((tag, holder, hidden, name))
 
     def _close_sibling(self, tag: str) -> None:
         """An open element of the same kind ends here unless another block lies between."""
@@ -97,10 +131,9 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, holder, hidden = self.open[-1]
+        _, holder, hidden, name = self.open[-1]
         if not hidden:
-            self._holder = holder
-            self._parts.append(data)
+            self._parts.append((data, holder, name))
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -125,6 +158,7 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""
     page.close()
     page.end_block()
+    page.drop_furniture()
     if not page.texts:
         return ""
     sizes = np.array([len(x) for x in page.texts])

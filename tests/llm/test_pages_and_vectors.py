@@ -37,6 +37,19 @@ def test_all_articles_of_a_page_are_kept():
     assert page_text.main_text(f"<div>Beside</div><article><p>{long}</article><article><p>{short}</article>") == f"{long}\n\n{short}"
 
 
+def test_names_of_furniture_do_not_hide_the_article():
+    text = "long text " * 60 + "ends."
+    article = f"<article><header class='entry-header'><h1>Title</h1></header><p>{text}</p></article>"
+    beside = f"<div class='sidebar'>{text * 2}</div><div class='related'><article>Another</article></div>"
+    for name in ("content has-sidebar", "no-sidebar", "layout--with-sidebar", "sidebar-layout", "page comments"):
+        assert page_text.main_text(f"<div class='{name}'>{article}</div>") == f"Title\n\n{text}"
+        assert page_text.main_text(f"<div class='{name}'><div class='post-header'><h1>Title</h1></div><p>{text}</p></div>") == f"Title\n\n{text}"
+    assert page_text.main_text(f"<div class='banner-page'>{article}{beside}</div>{beside}") == f"Title\n\n{text}"
+    assert page_text.main_text(f"<article><header class='page-header'><h1>Title</h1></header><p>{text}</article>") == f"Title\n\n{text}"
+    assert page_text.main_text(f"<form id='page'>{article}</form>") == f"Title\n\n{text}"
+    assert page_text.main_text(f"<article><h1>Title</h1><p>{text}</p><div id='comments'>{text * 3}</div></article>") == f"Title\n\n{text}"
+
+
 def test_extraction_keeps_rows(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (None, None), (2, "<p>" + "long text " * 100_000)], "page_id long, html string")
     found = pages.select(F.length(page_text.extract_text(F.col("html"))).alias("n")).collect()
