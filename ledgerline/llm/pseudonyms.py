@@ -16,6 +16,8 @@ ROUNDS = 8
 #: 400 Gregorian years have 189 * 773 days; dates are permuted within the cycle from this day on.
 FIRST_DAY = "1800-01-01"
 DAY_GROUPS, DAYS_PER_GROUP = 189, 773
+#: 9 * 9833 of these days come after the 12th of their month.
+LATE_GROUPS, LATE_PER_GROUP = 9, 9833
 
 _EDGE = r"(?<![\p{L}\p{N}])"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -27,7 +29,7 @@ DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{2,3}(?: \d{2,4}){2,5}(?!\.\d)"
          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)")
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7})(?!\d)"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)"
 ANY = "|".join((EMAIL, NAMED_SECRET, KEY_FORMATS, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 #: What every one of them holds.
 HINT = r"[0-9@=:]|AKIA"
@@ -108,18 +110,44 @@ def address_pseudonym(x: Column, key: str, undo: bool = False) -> Column:
     return F.concat_ws(".", *(p.cast("string") for p in (F.floor(a / 256), a % 256, F.floor(b / 256), b % 256)))
 
 
+def _late_day(rank: Column) -> Column:
+    """The day of this rank, from 0, among those from FIRST_DAY on that come after the 12th of their month."""
+    first = F.lit(FIRST_DAY).cast("date")
+    guess = F.floor(rank * 4800 / (LATE_GROUPS * LATE_PER_GROUP)).cast("int")  # the month, or one beside it
+
+    def within(month: Column) -> Column:
+        start = F.add_months(first, month)
+        return F.struct((rank - F.datediff(start, first) + 12 * month).cast("int").alias("after"), start.alias("start"))
+
+    month = F.filter(F.transform(F.array(guess + 1, guess, guess - 1), within), lambda m: m["after"] >= 0)[0]
+    return F.date_add(month["start"], month["after"] + 12)
+
+
 def date_pseudonym(x: Column, key: str, undo: bool = False) -> Column:
     """Another day of the 400 years from FIRST_DAY on, in the same notation; what is no day of them stays.
 
-    Dates with slashes are read as day/month/year.
+    Dates with slashes are read as day/month/year, or else as month/day/year.
+    The latter have a day after the 12th, and so have their pseudonyms: none can be mistaken for the former.
     """
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def read(notation: str) -> Column:
+        return F.try_to_timestamp(x, F.lit(notation)).cast("date")
 
     def of(notation: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(x, F.lit(notation)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+        day = F.datediff(read(notation), first)
         a, b = feistel(F.floor(day / DAYS_PER_GROUP), day % DAYS_PER_GROUP, (F.lit(DAY_GROUPS), F.lit(DAYS_PER_GROUP)), key, "date", undo)
-        return F.when(day.between(0, DAY_GROUPS * DAYS_PER_GROUP - 1), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAYS_PER_GROUP + b).cast("int")), notation)).otherwise(x)
+        return F.when(day.between(0, DAY_GROUPS * DAYS_PER_GROUP - 1), F.date_format(F.date_add(first, (a * DAYS_PER_GROUP + b).cast("int")), notation)).otherwise(x)
+
+    def month_first() -> Column:
+        date = read("MM/dd/yyyy")
+        day = F.datediff(date, first)
+        rank = day - 12 * ((F.year(date) - F.year(first)) * 12 + F.month(date))  # among the late days
+        a, b = feistel(F.floor(rank / LATE_PER_GROUP), rank % LATE_PER_GROUP, (F.lit(LATE_GROUPS), F.lit(LATE_PER_GROUP)), key, "late date", undo)
+        return F.when(day.between(0, DAY_GROUPS * DAYS_PER_GROUP - 1), F.transform(F.array(a * LATE_PER_GROUP + b), lambda r: F.date_format(_late_day(r), "MM/dd/yyyy"))[0]).otherwise(x)
 
-    return F.when(x.contains("-"), of("yyyy-MM-dd")).when(x.contains("."), of("dd.MM.yyyy")).otherwise(of("dd/MM/yyyy"))
+    return (F.when(x.contains("-"), of("yyyy-MM-dd")).when(x.contains("."), of("dd.MM.yyyy"))
+            .when(read("dd/MM/yyyy").isNotNull(), of("dd/MM/yyyy")).otherwise(month_first()))
 
 
 def email_pseudonym(x: Column, key: str) -> Column:
