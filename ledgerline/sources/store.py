@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 DATA = "_data"
 BUCKET = "bucket"
+#: A merge deals each bucket to as many tasks as give each about so many rows.
+ROWS_PER_TASK = 1_000_000
 
 
 class CommitConflict(RuntimeError):
@@ -317,9 +319,9 @@ class Warehouse:
 
         ``combine`` makes one row per key (never NULL) of old and new rows
         together, in the same columns.  The table is laid out in buckets by a hash of the key, and only
-        those that hold a key of the batch are written anew; choose
-        ``buckets`` so that one of them fits a task.  Replayed batches and
-        other streams are treated as in :meth:`append_batch`.
+        those that hold a key of the batch are written anew, large ones by
+        several tasks.  Replayed batches and other streams are treated as in
+        :meth:`append_batch`.
         """
         current = self.current(layer, name, refresh=True)
         resumed = current is not None and current.stream == stream
@@ -328,7 +330,8 @@ class Warehouse:
         bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
         rows = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = {f"{BUCKET}={r[0]}" for r in rows.select(bucket).distinct().collect()}  # at most `buckets`
+            arrived = rows.groupBy(bucket.alias(BUCKET)).count().collect()  # at most `buckets` rows
+            touched = {f"{BUCKET}={r[0]}" for r in arrived}
             if not touched:
                 return self.append_batch(layer, name, df, batch_id, stream)
             before = current.parts if resumed else ()
@@ -338,7 +341,8 @@ class Warehouse:
                 old = self.spark.read.parquet(*[f"{self.table_dir(layer, name)}/{DATA}/{p}" for p in stale])
                 stored = old.count()
                 rows = old.unionByName(rows)
-            merged = combine(rows).withColumn(BUCKET, bucket).repartition(BUCKET)
+            tasks = 1 + (stored + sum(r[1] for r in arrived)) // (len(touched) * ROWS_PER_TASK)
+            merged = combine(rows).withColumn(BUCKET, bucket).repartition(BUCKET, F.pmod(F.hash(key), F.lit(tasks)))
             part, written, _ = self._write_part(layer, name, merged, [BUCKET])
         finally:
             df.unpersist()

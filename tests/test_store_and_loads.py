@@ -173,6 +173,26 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     assert wh.current("silver", "t").rows == 100
 
 
+def test_large_buckets_are_written_by_several_tasks(spark, scratch_dir, monkeypatch):
+    from ledgerline.sources import store
+    wh = Warehouse(spark, scratch_dir)
+
+    def files(name, rows):
+        assert wh.merge_batch("silver", name, spark.range(rows), "id", lambda df: df.distinct(), 0, buckets=1)
+        assert sorted(r.id for r in wh.read("silver", name).collect()) == list(range(rows))
+        return len(wh.read("silver", name).inputFiles())
+
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 100, raising=False)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the small partitions of this test again
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert files("small", 50) == 1
+        assert files("large", 5000) > 1
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_delivery_ingest_stores_each_line_once(spark, scratch_dir):
     from ledgerline.plans.deliveries import delivery_lines
     from ledgerline.sources import delivery as D
