@@ -6,11 +6,6 @@ import pytest
 from ledgerline.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")

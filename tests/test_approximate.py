@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from ledgerline.plans import gold as G
 from ledgerline.plans import reports
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import duckdb_rows
 
 

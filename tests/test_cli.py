@@ -5,7 +5,7 @@ import os
 from ledgerline.__main__ import main
 from ledgerline.plans import loads as L
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def test_refresh_then_job(spark, scratch_dir, capsys):

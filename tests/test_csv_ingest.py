@@ -9,7 +9,7 @@ from ledgerline.schemas import RAW
 from ledgerline.sources.raw import RawSources, ingest_csv
 from ledgerline.sources.store import Warehouse
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def write_csv_extracts(spark, source, target):

@@ -7,7 +7,7 @@ import re
 from ledgerline.plans import deliveries
 from ledgerline.schemas import DELIVERY_EXTRACTS, RAW
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def brute_force(lines):

@@ -11,7 +11,7 @@ from ledgerline.operators.ordering import derive_validity
 from ledgerline.plans import gold as G
 from ledgerline.plans.layers import Layers
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import duckdb_rows
 
 

@@ -78,7 +78,7 @@ def test_top_by_keeps_ties_at_the_cut(spark):
 
 
 def test_customer_dimension_same_with_plain_joins(spark, monkeypatch):
-    from conftest import data_dir
+    from tables import data_dir
     from ledgerline.operators import relational
     from ledgerline.plans import gold
     from ledgerline.plans.layers import Layers

@@ -5,7 +5,7 @@ import pytest
 from ledgerline.plans import checks, reports
 from ledgerline.plans.layers import Layers
 
-from conftest import data_dir
+from tables import data_dir
 
 JOBS = [getattr(m, a) for m in (checks, reports) for a in dir(m)
         if callable(getattr(getattr(m, a), "over", None)) and hasattr(getattr(m, a), "needs")]

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerline.plans import checks, gold, reports, silver, streams
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import assert_same_rows
 
 CASES = [

@@ -12,7 +12,7 @@ from ledgerline.sources.raw import RawSources
 from ledgerline.sources.store import Warehouse
 from ledgerline.streaming import jobs as S
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def test_failed_replace_keeps_previous_contents(spark, scratch_dir):
