@@ -9,6 +9,7 @@ batch takes consecutive sequences of equal length and needs no padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerline.llm.scratch import durable
 
@@ -31,6 +33,9 @@ PART_CHARS = 1 << 20
 KNOWN_WORDS, KNOWN_CHARS = 1 << 19, 32
 #: Tokens that go back to Spark together.
 BATCH_TOKENS = 1 << 20
+#: A word whose units are known without the tokenizer's own patterns: western European letters, then ASCII marks but for the apostrophe.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
+
 
 
 class WordEncoder:
@@ -44,23 +49,34 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)  # of letters that take several bytes
+        self.letters = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word.lower())
+            if plain:
+                letters, marks = plain.groups()
+                found = self.model.tokenize(letters if letters.isascii() else letters.translate(self.letters))
+                self.known[word] = np.array([x.id for x in (found + self.model.tokenize(marks) if marks else found)], "<u4").tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def _part(self, text: str) -> bytes:
-        words = text.split(" ")
+        words = text.replace("\n", " ").split(" ")
         new = {w for w in words if w not in self.known}
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, set(words)
-        long = {w for w in new if len(w) > KNOWN_CHARS}
-        new = list(new)
-        self.known.update(zip(new, self._encode(new), strict=True))
+        self._learn(new)
         ids = b"".join(map(self.known.__getitem__, words))
-        for w in long:
-            del self.known[w]
+        for w in new:
+            if len(w) > KNOWN_CHARS:
+                del self.known[w]
         return ids
 
     def ids(self, text: str) -> np.ndarray:

@@ -75,7 +75,7 @@ def tokenizer_file():
 
 
 def test_pieces_hold_the_ids_of_whole_texts(documents, tokenizer_file):
-    texts = [*TEXTS[:8], LONG, "a" * 200_000, "x́ ́y  \r\n\x1c<|endoftext|> '", "word " * 4095, "word " * 4096, *TEXTS[10:]]
+    texts = [*TEXTS[:8], LONG, "a" * 200_000, "x́ ́y  \r\n\x1c<|endoftext|> ' À.B c\' Ünï--é!! \u212aÅ\u212b, ẞs İ; ÿ÷ x_1 D\'S. l\'été,", "word " * 4095, "word " * 4096, *TEXTS[10:]]
     docs = documents([*enumerate(texts), (None, "without id"), (3, "an id that repeats, with another text")])
     found = packing.in_sequences(packing.decompose(docs, tokenizer_file)).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
