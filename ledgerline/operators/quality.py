@@ -137,9 +137,19 @@ def profile_values(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     return group_count(unpivoted, ["table_name", "column_name", "value"])
 
 
-def check_join_fanout(rows: DataFrame, key: str, name: str = "row_count") -> DataFrame:
-    """Keys occurring in more than one row after a dimension's joins."""
-    return group_count(rows, [key], name, having=F.col(name) > 1)
+def check_join_fanout(base: DataFrame, key: str, lookups: Sequence[tuple[Column, DataFrame, Column]],
+                      name: str = "row_count") -> DataFrame:
+    """Values of ``key`` that occur in more than one row once ``base`` is left-joined to all lookups.
+
+    ``lookups`` holds ``(key of base, lookup, its key)``.  The joined rows are
+    never built: a base row has as many as the product of its matches, counted
+    per lookup key, one where there are none.
+    """
+    rows = base.select(key, F.lit(1).cast("long").alias("_rows"), *[k.alias(f"_key{i}") for i, (k, _, _) in enumerate(lookups)])
+    for i, (_, lookup, lookup_key) in enumerate(lookups):
+        rows = rows.join(group_count(lookup, [lookup_key.alias(f"_key{i}")], "_found"), f"_key{i}", "left")
+        rows = rows.withColumn("_rows", F.col("_rows") * F.coalesce("_found", F.lit(1))).drop("_found")
+    return rows.groupBy(key).agg(F.sum("_rows").alias(name)).where(F.col(name) > 1)
 
 
 def check_fact_orphans(fact: DataFrame,

@@ -134,24 +134,17 @@ def check_single_open_version(layers: Layers) -> DataFrame:
 
 @on_sources(needs="silver")
 def check_customer_fanout(layers: Layers) -> DataFrame:
-    """Customer ids occurring in more than one customer dimension row.
-
-    The joined rows are never built: each customer has as many as its
-    demographic rows times its location rows (one where there are none).
-    """
-    rows = layers.silver("crm_cust_info").select("cst_id", C.match_key("cst_key").alias("_key"))
-    for name in ["erp_cust_az12", "erp_loc_a101"]:
-        found = group_count(layers.silver(name), [C.match_key("cid").alias("_key")], f"_{name}")
-        rows = rows.join(found, "_key", "left")
-    product = F.coalesce("_erp_cust_az12", F.lit(1)) * F.coalesce("_erp_loc_a101", F.lit(1))
-    counted = rows.groupBy(F.col("cst_id").alias("customer_id")).agg(F.sum(product).alias("row_count"))
-    return counted.where("row_count > 1")
+    """Customer ids occurring in more than one customer dimension row."""
+    found = [(C.match_key("cst_key"), layers.silver(name), C.match_key("cid")) for name in ("erp_cust_az12", "erp_loc_a101")]
+    return Q.check_join_fanout(layers.silver("crm_cust_info"), "cst_id", found).withColumnRenamed("cst_id", "customer_id")
 
 
 @on_sources(needs="silver")
 def check_product_fanout(layers: Layers) -> DataFrame:
     """Product numbers occurring in more than one product dimension row."""
-    return Q.check_join_fanout(layers.dim_product_rows(), "product_number")
+    current = layers.silver("crm_prd_info").where("prd_end_dt is null")
+    categories = [(C.match_key("cat_id"), layers.silver("erp_px_cat_g1v2"), C.match_key("id"))]
+    return Q.check_join_fanout(current, "prd_key", categories).withColumnRenamed("prd_key", "product_number")
 
 
 @on_sources(needs="gold")

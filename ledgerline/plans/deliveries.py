@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,13 @@ def delivery_lines(spark: SparkSession, source_dir: str, table: str = LINES_TABL
 def ingested(spark: SparkSession, source_dir: str, tables: list[str]) -> Warehouse:
     """A warehouse of its own for the lines of these tables, with every file ingested.
 
-    Warehouses loaded from the raw extracts are not touched.  When a table
-    of lines has changed, its delivery counts as another one.
+    Warehouses loaded from the raw extracts are not touched.
     """
-    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in tables]
-    extracts = L.warehouse_for(spark, source_dir)
-    warehouse = L.warehouse_for(spark, source_dir, "|".join(map(extracts.source_signature, paths)))
+    warehouse = L.warehouse_for(spark, source_dir, "|".join(tables))
+    signature = "|".join(warehouse.source_signature(f"{source_dir.rstrip('/')}/{t}.parquet") for t in tables)
     lines = [delivery_lines(spark, source_dir, t) for t in tables]
-    L.ingest_deliveries(warehouse, functools.reduce(DataFrame.unionByName, lines))
+    L.ingest_deliveries(warehouse, functools.reduce(DataFrame.unionByName, lines),
+                        hashlib.sha256(signature.encode()).hexdigest()[:32])
     return warehouse
 
 

@@ -136,24 +136,22 @@ def gold_from_sources(spark: SparkSession, source_dir: str,
 # Jobs over a directory of raw extracts: the published gold table of that
 # directory's warehouse, with missing or stale layers built first.
 
-def _stored_gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    from .loads import prepared_layers
-    return prepared_layers(spark, source_dir, upto="gold" if name == "fact_sales" else "silver").gold(name)
-
-
 def dim_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with gap-free surrogate keys, enriched from both ERP tables."""
-    return _stored_gold(spark, source_dir, "dim_customers")
+    from .loads import prepared_dimension
+    return prepared_dimension(spark, source_dir, "dim_customers")
 
 
 def dim_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: current versions with their category and surrogate keys."""
-    return _stored_gold(spark, source_dir, "dim_products")
+    from .loads import prepared_dimension
+    return prepared_dimension(spark, source_dir, "dim_products")
 
 
 def fact_sales_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: order lines with the product and customer surrogate keys."""
-    return _stored_gold(spark, source_dir, "fact_sales")
+    from .loads import prepared_layers
+    return prepared_layers(spark, source_dir).gold("fact_sales")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, as_of 2026-01-01.

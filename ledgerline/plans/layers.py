@@ -77,10 +77,6 @@ class Layers:
         return (self.silver("crm_cust_info"), self.silver("erp_cust_az12"),
                 self.silver("erp_loc_a101"))
 
-    def dim_product_rows(self) -> DataFrame:
-        """Product dimension rows before numbering."""
-        return G.dim_products_rows(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2"))
-
 
 def on_sources(needs: str = "gold") -> Callable:
     """Make a job over :class:`Layers` runnable on a directory of raw extracts.

@@ -17,6 +17,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import DEFAULT_AS_OF
-from ..operators.ordering import without_scratch
+from ..operators.ordering import scratch_path, without_scratch
 from ..operators.relational import sort_rows
 from ..schemas import DELIVERY_EXTRACTS, DELIVERY_LINES, GOLD, RAW, SILVER, SOURCE_TABLES
 from ..session import warehouse_root
 from ..sources import delivery as D
 from ..sources.raw import RawSources, conform, raw_sources
-from ..sources.store import StagedTable, Warehouse, WriteResult
+from ..sources.store import Warehouse, WriteResult
 from . import gold as G
 from .checks import SUITE
 from .layers import Layers
@@ -39,6 +40,8 @@ from .silver import SILVER_BUILDERS
 LAYERS = ["bronze", "silver", "gold", "quality"]
 #: Table of delivered lines that could not be loaded.
 QUARANTINE = "delivery_quarantine"
+#: Table of the delivered files whose lines are loaded.
+DELIVERED_FILES = "delivered_files"
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 LOAD_REPORT = T.StructType([
@@ -218,51 +221,56 @@ def load_silver(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
     return _recorded(warehouse, "silver", lambda: _all(tasks))
 
 
+#: The silver tables that each dimension is made of.
+DIMENSION_TABLES = {"dim_customers": ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"],
+                    "dim_products": ["crm_prd_info", "erp_px_cat_g1v2"]}
+
+
+def _stage_gold(warehouse: Warehouse, name: str, build: Callable[[], DataFrame], resume: bool, *inputs) -> WriteResult:
+    """Write a gold table's new rows; when resuming, published or staged rows of the same inputs are kept."""
+    fingerprint = _fingerprint("gold", name, *inputs)
+    if resume:
+        current = warehouse.current("gold", name)
+        kept = current if current and current.fingerprint == fingerprint else warehouse.staged("gold", name, fingerprint)
+        if kept is not None:
+            return WriteResult("gold", name, kept, 0.0, skipped=True)
+    start = time.perf_counter()
+    try:
+        with without_scratch(warehouse.spark):
+            staged = warehouse.stage("gold", name, conform(build(), GOLD[name]), fingerprint)
+    except Exception as error:
+        warehouse.record_error("gold", name, error)
+        raise
+    return WriteResult("gold", name, staged, time.perf_counter() - start)
+
+
+def _silver_version(warehouse: Warehouse, name: str) -> tuple[int, str | None]:
+    commit = warehouse.current("silver", name)
+    return commit.version, commit.fingerprint
+
+
+def stage_dimension(warehouse: Warehouse, name: str, resume: bool = True) -> WriteResult:
+    """Number a dimension from stored silver, without publishing it."""
+    tables = DIMENSION_TABLES[name]
+    return _stage_gold(warehouse, name, lambda: getattr(G, name)(*[warehouse.read("silver", t) for t in tables]),
+                       resume, *[_silver_version(warehouse, t) for t in tables])
+
+
 def publish_gold(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF,
                  resume: bool = False) -> list[WriteResult]:
-    """Replace both dimensions and the fact that refers to their keys.
+    """Replace both dimensions and the fact that refers to their keys, all three by one record.
 
-    The rows of all three are written before any is published, so a failed
-    load leaves the previous three as they were, and consistent.
+    A load that fails or stops, at whatever point, leaves the previous three.
     """
-    silver = {name: warehouse.read("silver", name) for name in SILVER_BUILDERS}
-
-    def version(name):
-        c = warehouse.current("silver", name)
-        return (c.version, c.fingerprint)
-
-    def stage(name: str, build: Callable[[], DataFrame], fingerprint: str) -> StagedTable | None:
-        """The table's new rows; None when resuming and the published ones are still right."""
-        current = warehouse.current("gold", name)
-        if resume and current is not None and current.fingerprint == fingerprint:
-            return None
-        try:
-            with without_scratch(warehouse.spark):
-                return warehouse.stage("gold", name, conform(build(), GOLD[name]), fingerprint)
-        except Exception as error:
-            warehouse.record_error("gold", name, error)
-            raise
-
-    fp_customers = _fingerprint("gold", "dim_customers", *[
-        version(n) for n in ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]])
-    fp_products = _fingerprint("gold", "dim_products", *[
-        version(n) for n in ["crm_prd_info", "erp_px_cat_g1v2"]])
-    customers, products = _all([
-        lambda: stage("dim_customers", lambda: G.dim_customers(
-            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), fp_customers),
-        lambda: stage("dim_products", lambda: G.dim_products(
-            silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), fp_products),
-    ])
-
-    def rows(name: str, staged: StagedTable | None) -> DataFrame:
-        return warehouse.read("gold", name) if staged is None else warehouse.read_staged(staged)
-
-    fact = stage("fact_sales", lambda: G.fact_sales(
-        silver["crm_sales_details"], rows("dim_products", products), rows("dim_customers", customers)),
-        _fingerprint("gold", "fact_sales", version("crm_sales_details"), fp_products, fp_customers))
-    return [WriteResult("gold", name, warehouse.current("gold", name), 0.0, skipped=True)
-            if staged is None else warehouse.publish(staged)
-            for name, staged in zip(GOLD_TABLES, (customers, products, fact), strict=True)]
+    dimensions = _all([lambda n=name: stage_dimension(warehouse, n, resume) for name in DIMENSION_TABLES])
+    customers, products = (warehouse.read_version("gold", d.name, d.commit) for d in dimensions)
+    fact = _stage_gold(
+        warehouse, "fact_sales", lambda: G.fact_sales(warehouse.read("silver", "crm_sales_details"), products, customers),
+        resume, _silver_version(warehouse, "crm_sales_details"), *[d.commit.fingerprint for d in dimensions])
+    staged = [*dimensions, fact]
+    if any(r.commit != warehouse.current("gold", r.name) for r in staged):
+        warehouse.publish({("gold", r.name): r.commit for r in staged})
+    return [WriteResult("gold", r.name, warehouse.current("gold", r.name), r.seconds, r.skipped) for r in staged]
 
 
 def stored_layers(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF) -> Layers:
@@ -337,6 +345,19 @@ def prepared_layers(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
     return Layers(bronze, as_of, silver=silver)
 
 
+def prepared_dimension(spark: SparkSession, source_dir: str, name: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A dimension of a source directory's warehouse, numbered only when its inputs have changed.
+
+    No other tables than the dimension's own are loaded.  The next load of the star schema publishes what was
+    numbered here.
+    """
+    warehouse = warehouse_for(spark, source_dir)
+    define_warehouse_layers(warehouse)
+    load_bronze(warehouse, raw_sources(spark, source_dir), resume=True, names=DIMENSION_TABLES[name])
+    load_silver(warehouse, as_of, resume=True, names=DIMENSION_TABLES[name])
+    return warehouse.read_version("gold", name, stage_dimension(warehouse, name).commit)
+
+
 def refresh(warehouse: Warehouse, sources: RawSources, as_of: datetime = DEFAULT_AS_OF,
             resume: bool = False) -> list[tuple[str, str, int]]:
     """Define layers, load bronze, load silver, publish gold, run the checks, in order.
@@ -361,30 +382,56 @@ def define_delivery_tables(warehouse: Warehouse) -> None:
     define_warehouse_layers(warehouse)
     place = DELIVERY_LINES.fields[:2]
     warehouse.define_tables("bronze", {t: T.StructType(RAW[t].fields + place) for t in SOURCE_TABLES})
+    warehouse.define_tables("bronze", {DELIVERED_FILES: D.FILE_DIGESTS})
     warehouse.define_tables("silver", SILVER)
     warehouse.define_tables("quality", {QUARANTINE: D.QUARANTINED_LINES})
 
 
-def ingest_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append delivered lines to the bronze tables of their extracts, and lines that cannot be loaded to quarantine.
+def ingest_deliveries(warehouse: Warehouse, lines: DataFrame, signature: str | None = None) -> None:
+    """Bring the bronze tables of all extracts, and the quarantine of lines that cannot be loaded, up to delivered lines.
 
-    Each table takes the lines of files that it holds nothing of yet, in one
-    atomic commit, so files that were ingested before add no row and an
-    interrupted ingest is finished by the next.
+    Only the lines of new and changed files are parsed, once, into a table laid out by extract and status, from which
+    every bronze table reads its part.  Rows of files that changed or left the delivery are dropped.  All tables are
+    published by one record, so an ingest that stops changes nothing.  ``signature`` tells one state of the delivery
+    from another; when it is that of the last ingest, the lines are not read at all.
     """
     define_delivery_tables(warehouse)
-
-    def append(layer: str, table: str, rows: Callable[[DataFrame], DataFrame]) -> WriteResult | None:
-        known = warehouse.read(layer, table).select("file_name").distinct()
-        new = rows(D.classify_lines(lines.join(known, "file_name", "left_anti")))
-        return None if new.isEmpty() else warehouse.append(layer, table, new)
-
-    def loaded(extract: str, table: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda classified: D.loaded_rows(classified, extract).select(*RAW[table].names, "file_name", "line_no")
-
-    _recorded(warehouse, "bronze", lambda: [r for r in _all([
-        *(lambda e=extract, t=table: append("bronze", t, loaded(e, t)) for extract, table in DELIVERY_EXTRACTS.items()),
-        lambda: append("quality", QUARANTINE, D.quarantine)]) if r is not None])
+    before = warehouse.current("bronze", DELIVERED_FILES)
+    if signature is not None and before.fingerprint == signature:
+        return
+    key, known = ["file_name", "digest"], warehouse.read("bronze", DELIVERED_FILES)
+    if before.rows:
+        files = D.file_digests(D.data_lines(lines))
+        lines = lines.join(files.join(known, key, "left_anti").select("file_name"), "file_name", "left_semi")
+        gone = known.join(files, key, "left_anti").select("file_name")
+        replaced = not gone.isEmpty()
+    else:
+        replaced = False
+
+    def load() -> list[WriteResult]:
+        parsed = scratch_path(warehouse.spark, "parsed-delivery")
+        D.classify_lines(lines).write.partitionBy("extract", "status").parquet(parsed)
+        classified = warehouse.spark.read.schema(D.CLASSIFIED_LINES).parquet(parsed)
+
+        def stage(layer: str, table: str, new: DataFrame) -> WriteResult:
+            start, current = time.perf_counter(), warehouse.current(layer, table)
+            if replaced:
+                new = warehouse.read(layer, table).join(gone, "file_name", "left_anti").unionByName(new)
+            staged = warehouse.stage(layer, table, new, signature or "unsigned")
+            if not replaced:
+                staged = replace(staged, parts=current.parts + staged.parts * (staged.rows > 0), rows=current.rows + staged.rows)
+            return WriteResult(layer, table, staged, time.perf_counter() - start)
+
+        results = _all([
+            *(lambda e=extract, t=table: stage("bronze", t, D.loaded_rows(classified, e).select(*RAW[t].names, "file_name", "line_no"))
+              for extract, table in DELIVERY_EXTRACTS.items()),
+            lambda: stage("quality", QUARANTINE, D.quarantine(classified)),
+            lambda: stage("bronze", DELIVERED_FILES, D.file_digests(classified))])
+        warehouse.publish({(r.layer, r.name): r.commit for r in results})
+        return results[:-1]
+
+    with without_scratch(warehouse.spark):
+        _recorded(warehouse, "bronze", load)
 
 
 # Jobs over a directory of raw extracts, storing into the session's warehouse.

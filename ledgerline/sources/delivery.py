@@ -70,14 +70,23 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of each delivery file with their extract and split fields.
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All lines but line 1 of each file (its header) and those that are empty without one trailing CR."""
+    return lines.filter((F.col("line_no") != 1) & (_strip_trailing_cr(F.col("line")) != ""))
 
-    One trailing CR is removed; line 1 of each file (its header) and lines
-    then empty give no row.
-    """
+
+def file_digests(lines: DataFrame) -> DataFrame:
+    """One row per file of data lines, with a digest that any change of its lines changes."""
+    line = F.xxhash64("line_no", "line")
+    # the sum tells files apart in which equal lines were repeated, the exclusive or does the rest
+    digest = F.concat_ws(":", F.count(F.lit(1)), F.bit_xor(line), F.sum(F.shiftright(line, 32)))
+    return lines.groupBy("file_name").agg(digest.alias("digest"))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of each delivery file with their extract and split fields."""
     body = _strip_trailing_cr(F.col("line"))
-    return (lines.filter((F.col("line_no") != 1) & (body != ""))
+    return (data_lines(lines)
             .select("file_name", "line_no",
                     extract_name(F.col("file_name")).alias("extract"), "line",
                     F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD), F.lit(1)).alias("_fields")))
@@ -85,6 +94,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 #: Most fields any extract has.
 MAX_FIELDS = max(len(RAW[t]) for t in DELIVERY_EXTRACTS.values())
+#: Lines as classify_lines returns them.
+CLASSIFIED_LINES = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]
+    + [T.StructField(f"_v{i}", T.StringType()) for i in range(MAX_FIELDS)]
+    + [T.StructField("extract", T.StringType()), T.StructField("status", T.StringType())])
+#: The files whose lines were loaded.
+FILE_DIGESTS = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("digest", T.StringType())])
 
 
 def _value(i: int) -> Column:

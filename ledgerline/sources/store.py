@@ -7,7 +7,9 @@ always follow the newest commit.  A reader therefore sees a table's previous
 or complete new contents, never a partial write, and a failed or
 interrupted write leaves the previous version in place.  Commit records
 also carry the row count and a fingerprint of the inputs, which lets an
-interrupted refresh find the tables it still has to build.
+interrupted refresh find the tables it still has to build.  Tables that must
+match each other are staged one by one and then published by one record of
+the whole warehouse.
 
 File-system calls go through Hadoop's FileSystem API, so the root may be a
 local folder in tests or a shared file system on a cluster.  Old versions
@@ -20,18 +22,15 @@ import json
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 DATA = "_data"
-BUCKET = "bucket"
-#: A merge deals each bucket to as many tasks as give each about so many rows.
-ROWS_PER_TASK = 1_000_000
+STAGED = "_staged"
 
 
 class CommitConflict(RuntimeError):
@@ -51,16 +50,9 @@ class Commit:
     stream: str | None = None
     batch: int = -1
 
-    def to_json(self) -> str:
-        return json.dumps({"version": self.version, "parts": list(self.parts), "rows": self.rows,
-                           "fingerprint": self.fingerprint, "written_at": self.written_at,
-                           "stream": self.stream, "batch": self.batch})
-
     @staticmethod
-    def from_json(text: str) -> Commit:
-        d = json.loads(text)
-        return Commit(d["version"], tuple(d["parts"]), d["rows"], d.get("fingerprint"),
-                      d["written_at"], d.get("stream"), d.get("batch", -1))
+    def from_record(record: dict) -> Commit:
+        return Commit(**{**record, "parts": tuple(record["parts"])})
 
 
 @dataclass(frozen=True)
@@ -75,18 +67,6 @@ class WriteResult:
     metrics: dict | None = None
 
 
-@dataclass(frozen=True)
-class StagedTable:
-    """A table's new contents, written but not yet published."""
-
-    layer: str
-    name: str
-    part: str
-    rows: int
-    fingerprint: str | None
-    seconds: float
-
-
 def _appended(previous: Commit | None, part: str, rows: int) -> tuple[tuple[str, ...], int]:
     """Parts and row count after adding one part to the previous commit."""
     if previous is None:
@@ -107,6 +87,8 @@ class Warehouse:
         # Commits this object has read or written; a new commit always looks
         # at the file system to pick its version number.
         self._known: dict[tuple[str, str], Commit] = {}
+        # The newest record of tables published together, so that this object reads matching ones.
+        self._together: dict[str, dict] | None = None
 
     # Paths and file-system helpers.
 
@@ -160,19 +142,19 @@ class Warehouse:
         key = (layer, name)
         if not refresh and key in self._known:
             return self._known[key]
-        commit = self._latest_commit(layer, name)
-        if commit is not None:
-            self._known[key] = commit
-        return commit
-
-    def _latest_commit(self, layer: str, name: str) -> Commit | None:
-        commits = self._list_names(f"{self.table_dir(layer, name)}/{COMMITS}")
-        versions = sorted((int(n.split(".")[0]) for n in commits
-                           if n.endswith(".json") and not n.startswith(".")), reverse=True)
-        for v in versions:
-            return Commit.from_json(
-                self._read_text(f"{self.table_dir(layer, name)}/{COMMITS}/{v:012d}.json"))
-        return None
+        if refresh or self._together is None:
+            self._together = self._newest_record(f"{self.root}/{COMMITS}")[1]
+        _, own = self._newest_record(f"{self.table_dir(layer, name)}/{COMMITS}")
+        found = [Commit.from_record(r) for r in (own, self._together.get(f"{layer}/{name}")) if r]
+        if not found:
+            return None
+        self._known[key] = max(found, key=lambda c: c.version)
+        return self._known[key]
+
+    def _newest_record(self, folder: str) -> tuple[int, dict]:
+        """Number and contents of the newest record in a folder; 0 and {} where there is none."""
+        names = [n for n in self._list_names(folder) if n.endswith(".json") and not n.startswith(".")]
+        return (int(max(names).split(".")[0]), json.loads(self._read_text(f"{folder}/{max(names)}"))) if names else (0, {})
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -182,6 +164,10 @@ class Warehouse:
         commit = self.current(layer, name)
         if commit is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version")
+        return self.read_version(layer, name, commit)
+
+    def read_version(self, layer: str, name: str, commit: Commit) -> DataFrame:
+        """The contents that a commit, published or staged, names."""
         base = self.table_dir(layer, name)
         return self.spark.read.parquet(*[f"{base}/{DATA}/{p}" for p in commit.parts])
 
@@ -212,7 +198,7 @@ class Warehouse:
         """
         self._fs.mkdirs(self._Path(f"{self.table_dir(layer, name)}/{COMMITS}"))
         while True:
-            previous = self._latest_commit(layer, name)
+            previous = self.current(layer, name, refresh=True)
             parts, rows = contents(previous)
             version = (previous.version if previous else 0) + 1
             stream, batch = consumed or ((previous.stream, previous.batch) if previous else (None, -1))
@@ -220,7 +206,7 @@ class Warehouse:
                             datetime.now(timezone.utc).isoformat(timespec="seconds"), stream, batch)
             try:
                 self._write_new_file(
-                    f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json", commit.to_json())
+                    f"{self.table_dir(layer, name)}/{COMMITS}/{version:012d}.json", json.dumps(asdict(commit)))
                 self._known[(layer, name)] = commit
                 return commit
             except CommitConflict:
@@ -240,21 +226,43 @@ class Warehouse:
         commit = self._commit(layer, name, lambda previous: ((part,), rows), fingerprint, (None, -1))
         return WriteResult(layer, name, commit, time.perf_counter() - start, metrics=observed)
 
-    def stage(self, layer: str, name: str, df: DataFrame,
-              fingerprint: str | None = None) -> StagedTable:
-        """Write what :meth:`publish` will replace a table's contents with; readers see no change yet."""
-        start = time.perf_counter()
+    def stage(self, layer: str, name: str, df: DataFrame, fingerprint: str) -> Commit:
+        """Write what :meth:`publish` can make a table's contents; its readers see no change yet."""
         part, rows, _ = self._write_part(layer, name, df)
-        return StagedTable(layer, name, part, rows, fingerprint, time.perf_counter() - start)
-
-    def read_staged(self, staged: StagedTable) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_dir(staged.layer, staged.name)}/{DATA}/{staged.part}")
-
-    def publish(self, staged: StagedTable) -> WriteResult:
-        """Make staged contents the table's current ones."""
-        commit = self._commit(staged.layer, staged.name,
-                              lambda previous: ((staged.part,), staged.rows), staged.fingerprint, (None, -1))
-        return WriteResult(staged.layer, staged.name, commit, staged.seconds)
+        staged = Commit(0, (part,), rows, fingerprint, datetime.now(timezone.utc).isoformat(timespec="seconds"))
+        folder = f"{self.table_dir(layer, name)}/{STAGED}"
+        self._fs.mkdirs(self._Path(folder))
+        self._write_new_file(f"{folder}/{fingerprint}-{part}.json", json.dumps(asdict(staged)))
+        return staged
+
+    def staged(self, layer: str, name: str, fingerprint: str) -> Commit | None:
+        """The latest contents staged from these inputs, so that nothing has to build them twice."""
+        folder = f"{self.table_dir(layer, name)}/{STAGED}"
+        names = [n for n in self._list_names(folder) if n.startswith(f"{fingerprint}-")]
+        return Commit.from_record(json.loads(self._read_text(f"{folder}/{max(names)}"))) if names else None
+
+    def publish(self, contents: dict[tuple[str, str], Commit]) -> None:
+        """Make these the contents of their tables by one record: readers see all of them or none.
+
+        Keys are layer and table name.  Tables whose contents stay may be
+        among them; this keeps others from replacing only a part of the set.
+        """
+        folder = f"{self.root}/{COMMITS}"
+        self._fs.mkdirs(self._Path(folder))
+        while True:
+            number, together = self._newest_record(folder)
+            for (layer, name), commit in contents.items():
+                previous = self.current(layer, name, refresh=True)
+                if previous is None or previous.parts != commit.parts:
+                    previous = replace(commit, version=(previous.version if previous else 0) + 1)
+                together[f"{layer}/{name}"] = asdict(previous)
+            try:
+                self._write_new_file(f"{folder}/{number + 1:012d}.json", json.dumps(together))
+            except CommitConflict:
+                continue
+            self._together = together
+            self._known.update({key: Commit.from_record(together["/".join(key)]) for key in contents})
+            return
 
     def append(self, layer: str, name: str, df: DataFrame,
                fingerprint: str | None = None) -> WriteResult:
@@ -312,44 +320,19 @@ class Warehouse:
                      None, (stream, batch_id))
         return True
 
-    def merge_batch(self, layer: str, name: str, df: DataFrame, key: str,
-                    combine: Callable[[DataFrame], DataFrame], batch_id: int,
-                    stream: str = "stream", buckets: int = 32) -> bool:
-        """Combine one stream micro-batch with the stored rows of its keys, exactly once.
+    def merge_batch(self, layer: str, name: str, df: DataFrame, combine: Callable[[DataFrame], DataFrame],
+                    batch_id: int, stream: str = "stream") -> bool:
+        """Replace a table by what ``combine`` makes of its rows and one stream micro-batch, exactly once.
 
-        ``combine`` makes one row per key (never NULL) of old and new rows
-        together, in the same columns.  The table is laid out in buckets by a hash of the key, and only
-        those that hold a key of the batch are written anew, large ones by
-        several tasks.  Replayed batches and other streams are treated as in
-        :meth:`append_batch`.
+        Replayed batches and other streams are treated as in :meth:`append_batch`.
         """
         current = self.current(layer, name, refresh=True)
         resumed = current is not None and current.stream == stream
         if resumed and batch_id <= current.batch:
             return False
-        bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-        rows = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            arrived = rows.groupBy(bucket.alias(BUCKET)).count().collect()  # at most `buckets` rows
-            touched = {f"{BUCKET}={r[0]}" for r in arrived}
-            if not touched:
-                return self.append_batch(layer, name, df, batch_id, stream)
-            before = current.parts if resumed else ()
-            stale = [p for p in before if p.split("/")[-1] in touched]
-            stored = 0
-            if stale:
-                old = self.spark.read.parquet(*[f"{self.table_dir(layer, name)}/{DATA}/{p}" for p in stale])
-                stored = old.count()
-                rows = old.unionByName(rows)
-            tasks = 1 + (stored + sum(r[1] for r in arrived)) // (len(touched) * ROWS_PER_TASK)
-            merged = combine(rows).withColumn(BUCKET, bucket).repartition(BUCKET, F.pmod(F.hash(key), F.lit(tasks)))
-            part, written, _ = self._write_part(layer, name, merged, [BUCKET])
-        finally:
-            df.unpersist()
-        kept = [p for p in before if p not in stale]
-        total = (current.rows if resumed else 0) - stored + written
-        self._commit(layer, name, lambda previous: ([*kept, *(f"{part}/{b}" for b in sorted(touched))], total),
-                     None, (stream, batch_id))
+        rows = self.read_version(layer, name, current).unionByName(df) if resumed else df
+        part, written, _ = self._write_part(layer, name, combine(rows))
+        self._commit(layer, name, lambda previous: ((part,), written), None, (stream, batch_id))
         return True
 
     def stream_folder(self, table: str, source: str) -> str:

@@ -5,7 +5,8 @@ with the same expressions as the batch silver load and written through
 :class:`~ledgerline.sources.store.Warehouse`, so every table update is an
 atomic commit that also records the batch.  A restart that replays a batch
 neither loses nor duplicates rows.  No stream keeps rows in a state store:
-the target table is the state, and a batch rewrites only what it touches.
+the target table is the state.  All files that wait are one batch, so a run
+writes its table once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from ..plans.silver import silver_customers, silver_sales
 from ..schemas import RAW
 from ..sources.store import Warehouse
 
+#: Data folders that a table fed by appended batches may have.
+PARTS_KEPT = 100
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr"]
 
 
@@ -55,9 +58,14 @@ def run_extract_stream(warehouse: Warehouse, landing_dir: str, extract: str, tab
 
 def stream_silver_sales(warehouse: Warehouse, landing_dir: str, as_of: datetime = DEFAULT_AS_OF,
                         table: str = "crm_sales_details_stream", **options):
-    """Append cleansed order lines to a silver table as they arrive, exactly once per batch."""
+    """Append cleansed order lines to a silver table as they arrive, exactly once per batch.
+
+    Each batch adds a data folder; once there are more than PARTS_KEPT, they are folded into one.
+    """
     def sink(batch: DataFrame, batch_id: int, stream: str) -> None:
         warehouse.append_batch("silver", table, silver_sales(batch, as_of), batch_id, stream)
+        if len(warehouse.current("silver", table).parts) > PARTS_KEPT:
+            warehouse.compact("silver", table)
 
     return run_extract_stream(warehouse, landing_dir, "crm_sales_details", table, sink, **options)
 
@@ -76,7 +84,7 @@ def stream_daily_sales(warehouse: Warehouse, landing_dir: str, as_of: datetime =
         lines = silver_sales(batch, as_of).where("sls_order_dt is not null").select(
             F.col("sls_order_dt").alias("order_date"), F.lit(1).cast("long").alias("lines"),
             F.coalesce("sls_sales", F.lit(0)).cast("long").alias("revenue"))
-        warehouse.merge_batch("gold", table, totals(lines), "order_date", totals, batch_id, stream, buckets=1)
+        warehouse.merge_batch("gold", table, totals(lines), totals, batch_id, stream)
 
     return run_extract_stream(warehouse, landing_dir, "crm_sales_details", table, sink, **options)
 
@@ -93,7 +101,7 @@ def stream_latest_customers(warehouse: Warehouse, landing_dir: str,
         return dedup_latest(rows, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK)
 
     def sink(batch: DataFrame, batch_id: int, stream: str) -> None:
-        warehouse.merge_batch("silver", table, winners(batch), "cst_id", winners, batch_id, stream)
+        warehouse.merge_batch("silver", table, winners(batch), winners, batch_id, stream)
 
     return run_extract_stream(warehouse, landing_dir, "crm_cust_info", table, sink, **options)
 

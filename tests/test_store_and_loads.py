@@ -157,40 +157,32 @@ def test_streams_read_folders_and_notice_a_replaced_extract(spark, scratch_dir):
     check(sales, customers)
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+def test_batches_are_merged_exactly_once(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
 
-    def merge(ids, batch):
+    def merge(ids, batch, stream="s"):
         rows = spark.createDataFrame([(i, batch) for i in ids], "id long, batch long")
-        return wh.merge_batch("silver", "t", rows, "id", lambda df: df.groupBy("id").agg(F.max("batch").alias("batch")), batch)
+        return wh.merge_batch("silver", "t", rows, lambda df: df.groupBy("id").agg(F.max("batch").alias("batch")), batch, stream)
 
     assert merge(range(100), 0)
-    before = set(wh.current("silver", "t").parts)
     assert merge([7], 1) and not merge([8], 1)
     assert merge([], 2)
-    assert len(before - set(wh.current("silver", "t").parts)) == 1
     assert {r.id: r.batch for r in wh.read("silver", "t").collect()} == {i: int(i == 7) for i in range(100)}
     assert wh.current("silver", "t").rows == 100
+    assert merge([1], 0, "another") and wh.read("silver", "t").count() == 1
 
 
-def test_large_buckets_are_written_by_several_tasks(spark, scratch_dir, monkeypatch):
-    from ledgerline.sources import store
-    wh = Warehouse(spark, scratch_dir)
-
-    def files(name, rows):
-        assert wh.merge_batch("silver", name, spark.range(rows), "id", lambda df: df.distinct(), 0, buckets=1)
-        assert sorted(r.id for r in wh.read("silver", name).collect()) == list(range(rows))
-        return len(wh.read("silver", name).inputFiles())
-
-    monkeypatch.setattr(store, "ROWS_PER_TASK", 100, raising=False)
-    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the small partitions of this test again
-    before = spark.conf.get(merging)
-    spark.conf.set(merging, "false")
-    try:
-        assert files("small", 50) == 1
-        assert files("large", 5000) > 1
-    finally:
-        spark.conf.set(merging, before)
+def test_a_stream_folds_its_many_small_parts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "PARTS_KEPT", 2)
+    sales = spark.read.parquet(f"{data_dir('sf0.001')}/crm_sales_details.parquet")
+    wh, rows = Warehouse(spark, f"{scratch_dir}/wh"), 0
+    for i in range(4):
+        sales.limit(10 + i).coalesce(1).write.parquet(f"{scratch_dir}/landing/crm_sales_details_{i}.parquet")
+        rows += 10 + i
+        S.stream_silver_sales(wh, f"{scratch_dir}/landing")
+        commit = wh.current("silver", "crm_sales_details_stream", refresh=True)
+        assert commit.rows == wh.read("silver", "crm_sales_details_stream").count() == rows
+        assert len(commit.parts) <= 2
 
 
 def test_delivery_ingest_stores_each_line_once(spark, scratch_dir):
@@ -209,6 +201,46 @@ def test_delivery_ingest_stores_each_line_once(spark, scratch_dir):
     assert stored.join(lines, ["file_name", "line_no", "line"]).count() == rejected  # kept as delivered
 
 
+def test_only_new_and_changed_files_are_parsed(spark, scratch_dir, monkeypatch):
+    from ledgerline.sources import delivery as D
+    # Made-up lines of two customer files and one of locations.
+    head = [("in/cust_info_0000.csv", 1, "header"), ("in/cust_info_0001.csv", 1, "header"), ("in/loc_a101_0000.csv", 1, "header")]
+    first = [("in/cust_info_0000.csv", 2, "1,CU1,A,B,S,F,2020-01-01"), ("in/loc_a101_0000.csv", 2, "CU-1,DE")]
+    more = [("in/cust_info_0001.csv", 2, "2,CU2,A,B,S,F,2020-01-01"), ("in/cust_info_0001.csv", 3, "x,CU2,A,B,S,F,2020-01-01")]
+    changed = [("in/cust_info_0000.csv", 2, "3,CU3,A,B,S,F,2020-01-01"), *more]  # and no locations any more
+    parsed, classify = [], D.classify_lines
+
+    def counted(lines):
+        parsed.append({r.file_name for r in lines.collect()})
+        return classify(lines)
+
+    monkeypatch.setattr(D, "classify_lines", counted)
+    wh = Warehouse(spark, scratch_dir)
+    for state, (rows, customers, places, rejected) in enumerate([
+            (first, [1], 1, 0), (first, [1], 1, 0), (first + more, [1, 2], 1, 1), (changed, [2, 3], 0, 1)]):
+        L.ingest_deliveries(wh, spark.createDataFrame(head + rows, "file_name string, line_no long, line string"), str(max(1, state)))
+        assert sorted(r.cst_id for r in wh.read("bronze", "crm_cust_info").collect()) == customers
+        assert wh.read("bronze", "erp_loc_a101").count() == wh.current("bronze", "erp_loc_a101").rows == places
+        assert wh.read("quality", L.QUARANTINE).count() == rejected
+    names = {r[0] for r in head}
+    assert parsed == [names, {"in/cust_info_0001.csv"}, {"in/cust_info_0000.csv"}]
+
+
+def test_an_ingest_that_fails_changes_no_table(spark, scratch_dir, monkeypatch):
+    from ledgerline.sources import delivery as D
+    kind = "file_name string, line_no long, line string"
+    wh = Warehouse(spark, scratch_dir)
+    L.ingest_deliveries(wh, spark.createDataFrame([("loc_a101_0000.csv", 2, "CU-1,DE")], kind))
+    both = spark.createDataFrame([("loc_a101_0000.csv", 2, "CU-1,DE"), ("loc_a101_0001.csv", 2, "CU-2,DE"), ("loc_a101_0001.csv", 3, "x")], kind)
+    with monkeypatch.context() as patch:
+        patch.setattr(D, "quarantine", lambda classified: classified.select(F.raise_error(F.lit("made up for the test"))))
+        with pytest.raises(Exception, match="made up"):
+            L.ingest_deliveries(wh, both)
+    assert Warehouse(spark, scratch_dir).read("bronze", "erp_loc_a101").count() == 1
+    L.ingest_deliveries(wh, both)
+    assert Warehouse(spark, scratch_dir).read("bronze", "erp_loc_a101").count() == 2
+
+
 def test_warehouse_from_a_whole_delivery(spark):
     from ledgerline.plans import deliveries, gold
     source = data_dir("sf0.01")
@@ -404,6 +436,53 @@ def test_failed_fact_load_keeps_the_previous_star_schema(spark, scratch_dir, mon
     assert len(after["fact_sales"]) == len(before["fact_sales"])
 
 
+def test_a_stop_while_publishing_keeps_three_matching_tables(spark, scratch_dir, monkeypatch):
+    warehouse = Warehouse(spark, scratch_dir)
+    L.refresh(warehouse, RawSources(spark, data_dir("sf0.001")))
+
+    def versions():
+        return {n: Warehouse(spark, scratch_dir).current("gold", n) for n in L.GOLD_TABLES}
+
+    before, write, stops = versions(), Warehouse._write_new_file, []
+    added = warehouse.read("silver", "crm_cust_info").where("cst_id is not null").limit(1).withColumn("cst_id", F.lit(-5).cast("long"))
+    warehouse.append("silver", "crm_cust_info", added)  # renumbers every customer
+
+    def stopping(self, path, text):
+        """Made up for the test: the process ends at the nth small file that it writes."""
+        if len(stops) > 0 and stops[-1] == 0:
+            raise KeyboardInterrupt
+        stops.append(stops.pop() - 1)
+        write(self, path, text)
+
+    for files in range(20):
+        stops[:] = [files]
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, "_write_new_file", stopping)
+            try:
+                L.publish_gold(Warehouse(spark, scratch_dir), resume=True)
+                break
+            except KeyboardInterrupt:
+                assert versions() == before
+    after = versions()
+    assert files > 1 and all(after[n].parts != before[n].parts for n in ("dim_customers", "fact_sales"))
+    assert after["dim_products"] == before["dim_products"]
+
+
+def test_a_dimension_is_numbered_once(spark, scratch_dir, monkeypatch):
+    from ledgerline.operators import ordering
+    from ledgerline.plans import gold
+    source, made = os.path.join(scratch_dir, "source"), []
+    shutil.copytree(data_dir("sf0.001"), source)
+    number = ordering.number_rows
+    monkeypatch.setattr(ordering, "number_rows", lambda *args, **options: made.append(args) or number(*args, **options))
+    first = gold.dim_customers_query(spark, source).collect()
+    assert len(made) == 1
+    assert sorted(gold.dim_customers_query(spark, source).collect(), key=str) == sorted(first, key=str)
+    L.prepared_warehouse(spark, source)
+    assert sorted(gold.dim_customers_query(spark, source).collect(), key=str) == sorted(first, key=str)
+    assert sum("customer_id" in args[0].columns for args in made) == 1
+
+
 def test_a_query_builds_only_the_tables_it_reads(spark, scratch_dir):
     from ledgerline.plans import gold, silver
     source = os.path.join(scratch_dir, "source")
