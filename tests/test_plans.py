@@ -2,12 +2,12 @@
 
 import pytest
 
-from ledgerline.plans import checks, reports
+from ledgerline.plans import analyses, checks, reports
 from ledgerline.plans.layers import Layers
 
 from tables import data_dir
 
-JOBS = [getattr(m, a) for m in (checks, reports) for a in dir(m)
+JOBS = [getattr(m, a) for m in (analyses, checks, reports) for a in dir(m)
         if callable(getattr(getattr(m, a), "over", None)) and hasattr(getattr(m, a), "needs")]
 PYTHON_NODES = ["PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
                 "FlatMapGroupsInPandas", "PythonMapInArrow"]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import checks, gold, reports, silver, streams
+from ledgerline.plans import analyses, checks, gold, reports, silver, streams
 
 from tables import data_dir
 from oracle import assert_same_rows
@@ -18,7 +18,7 @@ CASES = [
     (gold.dim_products_query, gold.DIM_PRODUCTS_SQL),
     (gold.fact_sales_query, gold.FACT_SALES_SQL),
 ]
-for module in (checks, reports):
+for module in (analyses, checks, reports):
     for attr in dir(module):
         sql = getattr(module, attr.upper() + "_SQL", None)
         if attr.islower() and isinstance(sql, str) and callable(getattr(module, attr)):
@@ -36,7 +36,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "check_customer_fanout", "check_product_fanout", "reconcile_gender_sources",
     "sales_quality_scorecard", "top_products_by_revenue", "product_yearly_performance",
     "customer_retention", "customer_segments", "product_segments", "product_margin_by_year",
-    "products_bought_together", "sales_by_country", "check_fact_orphans", "reconcile_layer_counts"}]
+    "products_bought_together", "sales_cube", "reconcile_revenue", "sales_by_country", "check_fact_orphans", "reconcile_layer_counts"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
