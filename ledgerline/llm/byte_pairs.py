@@ -25,6 +25,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are encoded in pieces of about so many characters.
 PIECE_CHARS = 1 << 16
 _BOUNDARY = re.compile(r"(?<=\S)[ \n]")
+#: White space as the split pattern sees it, in runs too long for that pattern's look-ahead.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
+_ANYTHING = r"[\s\S]+"
 
 
 def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -43,16 +46,26 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[at:] if at else text
 
 
-@functools.lru_cache(maxsize=2)
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
+@functools.lru_cache(maxsize=4)
+def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     path = rank_file if os.path.exists(rank_file) else SparkFiles.get(os.path.basename(rank_file))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
-                             mergeable_ranks=load_tiktoken_bpe(path))
+    return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={}, mergeable_ranks=load_tiktoken_bpe(path))
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    parts = [np.asarray(encoding.encode_ordinary(x), dtype=np.int32) for x in safe_pieces(text)]
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+def encode_text(rank_file: str, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    A very long run of white space is one match of the split pattern, without
+    its last character where visible text follows, and is encoded as such.
+    """
+    encoding, parts, at = load_encoding(rank_file), [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_ordinary(x) for x in safe_pieces(text[at:run.start()])]
+        parts.append(load_encoding(rank_file, _ANYTHING).encode_ordinary(text[run.start():end]))
+        at = end
+    parts += [encoding.encode_ordinary(x) for x in safe_pieces(text[at:] if at else text)]
+    return np.concatenate([np.asarray(x, dtype=np.int32) for x in parts])
 
 
 def _ship(rank_file: str) -> None:
@@ -68,8 +81,7 @@ def encode(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(rank_file)
-        found = [encode_text(encoding, x) if x else np.zeros(0, np.int32) for x in texts.to_pylist()]
+        found = [encode_text(rank_file, x) if x else np.zeros(0, np.int32) for x in texts.to_pylist()]
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 

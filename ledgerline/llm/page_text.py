@@ -5,6 +5,8 @@ much text for few tags; smoothed over their neighbours, their ratios stand out.
 Where most of them lie in article or main elements, these are the article;
 otherwise it is the smallest container that holds them all and the page's title.
 All its text blocks are returned, short ones too, except for page furniture.
+Names of elements that furniture and articles have in common, such as
+"discussion", only count where the ratio is that of furniture.
 """
 
 from __future__ import annotations
@@ -27,12 +29,16 @@ PIECES = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li o
 FURNITURE = frozenset("aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Words in class, id or role that mark such elements, unless these hold most of the article.
 FURNITURE_NAMES = frozenset("""
-ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs
-footer header masthead cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup login search share sharing social
-related recommended comment comments respond replies discussion disqus widget toolbar pagination complementary contentinfo dialog form
+ad ads advert adverts advertisement advertising sponsored sponsor promo promotion sidebar nav navbar breadcrumb breadcrumbs masthead
+cookie cookies consent notice notices popup modal overlay newsletter subscribe signup widget pagination complementary contentinfo
+""".split())
+#: Words that articles use for parts of their own, too: these mark furniture only where little text comes on many tags.
+POSSIBLE_NAMES = frozenset("""
+alert banner dialog discussion footer form header login menu navigation recommended related replies search share sharing social toolbar
 """.split())
 #: Readers' comments are often longer than the article, so they have to hold nearly all text to count as it.
-DISCUSSION_NAMES = frozenset("comment comments respond replies discussion disqus".split())
+DISCUSSION_NAMES = frozenset("comment comments respond disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SMOOTHING_BLOCKS = 1.5
 _NAMES = re.compile(r"[a-z]+")
 #: Names of an article's own header and parts, and names that tell what a layout has or lacks.
@@ -46,8 +52,10 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.kinds = [-1], ["#page"]
-        #: Elements named like furniture: the one around each, and the share of the article that makes it no furniture.
-        self.named: list[tuple[int, float]] = [(0, 0.0)]
+        #: Elements named like furniture: the one around each, the share of the article that makes it no furniture,
+        #: and whether much text for its tags does so, too.
+        self.named: list[tuple[int, float, bool]] = [(0, 0.0, False)]
+        self.named_tags = [0]
         self.open: list[tuple[str, int, bool, int]] = [("#page", 0, False, 0)]
         self.texts: list[str] = []
         self.tags: list[int] = []
@@ -63,6 +71,8 @@ class _Blocks(HTMLParser):
 
     def drop_furniture(self) -> None:
         """Fills texts, tags and within from all blocks, without the elements that only hold furniture."""
+        whole = np.array([(sum(len(x[0].strip()) for x in parts), tags) for tags, parts in self._blocks]).reshape(-1, 2)
+        _, least = region_ratios(*whole[whole[:, 0] > 0].T)
         inside = _within(self, [k in ("article", "main") for k in self.kinds])
         sizes = np.zeros((2, len(self.named)))  # of the text in articles, and of all text
         for _, parts in self._blocks:
@@ -71,10 +81,12 @@ class _Blocks(HTMLParser):
                 sizes[:, name] += size * inside[holder], size
         for i in range(len(self.named) - 1, 0, -1):  # elements follow those around them
             sizes[:, self.named[i][0]] += sizes[:, i]
+            self.named_tags[self.named[i][0]] += self.named_tags[i]
         held = sizes[0] if sizes[0, 0] else sizes[1]
         shown = [True]
-        for i, (around, share) in enumerate(self.named[1:], 1):
-            shown.append(shown[around] and held[i] > share * held[0])
+        for i, (around, share, by_ratio) in enumerate(self.named[1:], 1):
+            dense = by_ratio and sizes[1, i] >= least * self.named_tags[i]
+            shown.append(shown[around] and (dense or held[i] > share * held[0]))
         tags = 0
         for more, parts in self._blocks:
             tags += more
@@ -95,16 +107,22 @@ class _Blocks(HTMLParser):
             return
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and any(x[0] == tag for x in self.open[-4:]):
             self._close_sibling(tag)
-        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+        given = {k: v.lower() for k, v in attrs if k in ("class", "id", "role") and v}
+        names = " ".join(given.values())
         _, holder, hidden, name = self.open[-1]
         of_article = (tag == "header" or "header" in names) and (any(x[0] in ("article", "main") for x in self.open) or bool(_ARTICLE_HEADER.search(names)))
         hidden = hidden or tag in FURNITURE or tag == "header" and not of_article
         if not hidden and tag not in ("html", "body", "article", "main"):
             hidden = any(k == "hidden" for k, _ in attrs)
             words = set(_NAMES.findall(_NO_FURNITURE.sub(" ", names))) - {"header" if of_article else ""}
-            if tag == "form" or not FURNITURE_NAMES.isdisjoint(words):
-                self.named.append((name, 0.5 if DISCUSSION_NAMES.isdisjoint(words) else 0.9))
+            comments = not DISCUSSION_NAMES.isdisjoint(words)
+            certain = tag == "form" or comments or not FURNITURE_NAMES.isdisjoint(words) and not (tag == "section" and set(given) == {"id"})
+            certain = certain or given.get("role") in POSSIBLE_NAMES
+            if tag not in HEADINGS and (certain or not words.isdisjoint(FURNITURE_NAMES | POSSIBLE_NAMES)):
+                self.named.append((name, 0.9 if comments else 0.5, not certain))
+                self.named_tags.append(0)
                 name = len(self.named) - 1
+        self.named_tags[name] += 1
         if tag not in INLINE:
             self.parents.append(holder)
             self.kinds.append(tag)
@@ -143,6 +161,14 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, kernel)[reach:reach + len(values)] / total
 
 
+def region_ratios(sizes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, float]:
+    """Smoothed text-to-tag ratios of blocks, and the least ratio of those that hold content."""
+    if not len(sizes):
+        return sizes, 0.0
+    ratios = _smooth(sizes / np.maximum(1, tags))
+    return ratios, min(ratios.max(), ratios.std())
+
+
 def _within(page: _Blocks, marked: list[bool]) -> np.ndarray:
     """For each element, whether it or one around it is marked."""
     for i in range(1, len(marked)):  # elements follow their parents
@@ -162,8 +188,8 @@ def main_text(html: str | None) -> str:
     if not page.texts:
         return ""
     sizes = np.array([len(x) for x in page.texts])
-    ratios = _smooth(sizes / np.maximum(1, page.tags))
-    chosen = ratios >= min(ratios.max(), ratios.std())
+    ratios, least = region_ratios(sizes, np.array(page.tags))
+    chosen = ratios >= least
     within = np.array(page.within)
     inside = _within(page, [k in ("article", "main") for k in page.kinds])[within]
     if sizes[chosen & inside].sum() < sizes[chosen].sum() / 2:

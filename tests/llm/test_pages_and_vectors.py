@@ -50,6 +50,24 @@ def test_names_of_furniture_do_not_hide_the_article():
     assert page_text.main_text(f"<article><h1>Title</h1><p>{text}</p><div id='comments'>{text * 3}</div></article>") == f"Title\n\n{text}"
 
 
+def ambiguous_page(article):
+    """Made-up page whose sections have names of furniture; only the ratio tells which of them are."""
+    text = "long text " * 40 + "ends."
+    links = "".join(f"<li><a href='/{i}'><span>Link {i}</span></a></li>" for i in range(12))
+    page = (f"<h1>Title</h1><p>{text}</p><h2 id='login'>Login</h2><p>{text}</p><section id='discussion'><h2>Discussion</h2><p>{text}</p></section>"
+            f"<section id='cookies'><h3 id='ads' class='menu'>Cookies</h3><p>{text}</p></section><div class='related'><ul>{links}</ul></div><div id='comments'><p>{text}</p></div>")
+    expected = "\n\n".join(["Title", text, "Login", text, "Discussion", text, "Cookies", text])
+    return f"<body><nav>Home</nav><{article}>{page}</{article}><footer>End</footer></body>", expected
+
+
+def test_names_count_only_where_the_ratio_is_that_of_furniture(monkeypatch):
+    for article in ("article", "div"):
+        page, expected = ambiguous_page(article)
+        assert page_text.main_text(page) == expected
+    monkeypatch.setattr(page_text, "_smooth", lambda ratios: ratios * 0 + 1)
+    assert page_text.main_text(page) != expected
+
+
 def test_extraction_keeps_rows(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (None, None), (2, "<p>" + "long text " * 100_000)], "page_id long, html string")
     found = pages.select(F.length(page_text.extract_text(F.col("html"))).alias("n")).collect()
