@@ -174,14 +174,14 @@ def repair_measures(amount: ColumnOrName, quantity: ColumnOrName,
     The amount becomes ``quantity * |price|`` when it is NULL, not positive
     or differs from that product (an unknown comparison keeps it).  The
     price becomes ``amount / quantity`` truncated toward zero (NULL for a
-    zero or NULL quantity) when it is NULL or not positive.  A product beyond
-    the range of int gives a NULL amount.
+    zero or NULL quantity) when it is NULL or not positive.  A result beyond
+    the range of int becomes NULL.
     """
     s, q, p = _col(amount), _col(quantity), _col(price)
     expected = q.cast("long") * F.abs(p.cast("long"))
     new_amount = F.when(s.isNull() | (s <= 0) | (s != expected), expected.try_cast("int")).otherwise(s)
     derived = F.when(q != 0, (s.cast("long") / q.cast("long")).cast("long"))
-    new_price = F.when(p.isNull() | (p <= 0), derived.cast("int")).otherwise(p)
+    new_price = F.when(p.isNull() | (p <= 0), derived.try_cast("int")).otherwise(p)
     return new_amount, new_price
 
 

@@ -84,6 +84,7 @@ def test_repair_measures(spark):
         ((11, 2, 5), (10, 5)), ((10, 2, -5), (10, 5)), ((7, 2, None), (7, 3)),
         ((-7, 2, None), (None, -3)), ((30, 2, -5), (10, 15)), ((None, 2, -5), (10, None)),
         ((10, 2, 0), (0, 5)), ((10, 0, None), (10, None)), ((10, None, 5), (10, 5)),
+        ((-2**31, -1, None), (None, None)), ((1, 2**31 - 1, 2), (None, 2)),
     ]
     df = spark.createDataFrame([c[0] for c in cases], "s int, q int, p int")
     amount, price = C.repair_measures("s", "q", "p")
