@@ -9,15 +9,24 @@ addresses and secrets are no numbers; keyed digests take their place.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.scratch import shared_folder
+
 ROUNDS = 8
-#: 400 Gregorian years have 189 * 773 days; dates are permuted within the cycle from this day on.
+#: Dates are permuted within the cycle of 400 Gregorian years from this day on.
 FIRST_DAY = "1800-01-01"
-DAY_GROUPS, DAYS_PER_GROUP = 189, 773
-#: 9 * 9833 of these days come after the 12th of their month.
+CYCLE_DAYS = 146_097
+#: 240 * 240 of these days are the 12th of their month or earlier ones, 9 * 9833 are later ones.
+EARLY_GROUPS, EARLY_PER_GROUP = 240, 240
 LATE_GROUPS, LATE_PER_GROUP = 9, 9833
+#: Hexadecimal digits of a digest that stands for a value: too many for two values ever to share one.
+DIGEST_DIGITS = 24
+#: Country codes of one, two and three digits.
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 _EDGE = r"(?<![\p{L}\p{N}])"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -29,8 +38,9 @@ DATE = r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{2,3}(?: \d{2,4}){2,5}(?!\.\d)"
          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)")
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)"
-ANY = "|".join((EMAIL, NAMED_SECRET, KEY_FORMATS, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+ACCOUNT = _EDGE + r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\p{N}])"
+CARD = r"(?<!\d)(?=[2-6])(?:4\d{12}|\d{14,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)"
+ANY = "|".join((EMAIL, NAMED_SECRET, KEY_FORMATS, ADDRESS, DATE, SOCIAL, PHONE, ACCOUNT, CARD))
 #: What every one of them holds.
 HINT = r"[0-9@=:]|AKIA"
 
@@ -86,19 +96,37 @@ def _valid(digits: Column) -> Column:
 
 
 def card_pseudonym(x: Column, key: str, undo: bool = False) -> Column:
-    """Another number with a valid check digit; numbers without one are no cards and stay."""
+    """Another number with the same first digit and a valid check digit; numbers without one are no cards and stay."""
     digits = _digits(x)
 
     def completed(payload: Column) -> Column:
         return F.concat(payload, F.filter(F.array(*(F.lit(str(i)) for i in range(10))), lambda c: _valid(F.concat(payload, c)))[0])
 
-    payload = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card", undo)
+    payload = F.concat(F.substring(digits, 1, 1), permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card", undo))
     return F.when(_valid(digits), _refill(x, F.transform(F.array(payload), completed)[0])).otherwise(x)
 
 
+def _remainder(x: Column) -> Column:
+    """What 97 leaves of a number whose letters stand for 10 to 35."""
+    return F.aggregate(F.split(x, ""), F.lit(0), lambda rest, c: F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97))
+
+
+def account_pseudonym(x: Column, key: str, undo: bool = False) -> Column:
+    """Another international bank account number of the same country and letters; what has wrong check digits stays."""
+    whole = F.replace(x, F.lit(" "), F.lit(""))
+    country, own = F.substring(whole, 1, 2), F.substring(whole, F.lit(5), F.length(whole))
+    digits = permute_digits(_digits(own), key, "account", undo)
+
+    def checked(digits: Column) -> Column:
+        return F.concat(F.lpad((98 - _remainder(F.concat(_refill(own, digits), country, F.lit("00")))).cast("string"), 2, "0"), digits)
+
+    valid = (_remainder(F.concat(own, F.substring(whole, 1, 4))) == 1) & (F.length(_digits(own)) >= 2)
+    return F.when(valid, _refill(x, F.transform(F.array(digits), checked)[0])).otherwise(x)
+
+
 def phone_pseudonym(x: Column, key: str, undo: bool = False) -> Column:
-    """Another number of the same country code and grouping."""
-    country = F.regexp_extract(x, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """Another number of the same country code and grouping.  The digits after the code alone decide on it, so all notations stay linked."""
+    country = F.regexp_extract(x, COUNTRY_CODE, 0)
     rest = F.substring(x, F.length(country) + 1, F.length(x))
     return F.concat(country, _refill(rest, permute_digits(_digits(rest), key, "phone", undo)))
 
@@ -123,37 +151,44 @@ def _late_day(rank: Column) -> Column:
     return F.date_add(month["start"], month["after"] + 12)
 
 
+def permute_day(date: Column, key: str, undo: bool = False) -> Column:
+    """Another day of the 400 years from FIRST_DAY on.  Days up to the 12th of a month and later ones stay among themselves."""
+    first = F.lit(FIRST_DAY).cast("date")
+    month = (F.year(date) - F.year(first)) * 12 + F.month(date) - 1
+
+    def moved(rank: Column, groups: int, size: int, kind: str) -> Column:
+        a, b = feistel(F.floor(rank / size), rank % size, (F.lit(groups), F.lit(size)), key, kind, undo)
+        return a * size + b
+
+    early = moved(month * 12 + F.dayofmonth(date) - 1, EARLY_GROUPS, EARLY_PER_GROUP, "early day")
+    late = moved(F.datediff(date, first) - 12 * (month + 1), LATE_GROUPS, LATE_PER_GROUP, "late day")
+    return F.when(F.dayofmonth(date) <= 12, F.transform(F.array(early), lambda r: F.date_add(F.add_months(first, F.floor(r / 12).cast("int")), (r % 12).cast("int")))[0]).otherwise(
+        F.transform(F.array(late), _late_day)[0])
+
+
 def date_pseudonym(x: Column, key: str, undo: bool = False) -> Column:
-    """Another day of the 400 years from FIRST_DAY on, in the same notation; what is no day of them stays.
+    """Another day in the same notation, the same one for all notations; what is no day of the 400 years stays.
 
     Dates with slashes are read as day/month/year, or else as month/day/year.
     The latter have a day after the 12th, and so have their pseudonyms: none can be mistaken for the former.
     """
-    first = F.lit(FIRST_DAY).cast("date")
-
-    def read(notation: str) -> Column:
-        return F.try_to_timestamp(x, F.lit(notation)).cast("date")
-
     def of(notation: str) -> Column:
-        day = F.datediff(read(notation), first)
-        a, b = feistel(F.floor(day / DAYS_PER_GROUP), day % DAYS_PER_GROUP, (F.lit(DAY_GROUPS), F.lit(DAYS_PER_GROUP)), key, "date", undo)
-        return F.when(day.between(0, DAY_GROUPS * DAYS_PER_GROUP - 1), F.date_format(F.date_add(first, (a * DAYS_PER_GROUP + b).cast("int")), notation)).otherwise(x)
+        return F.struct(F.try_to_timestamp(x, F.lit(notation)).cast("date").alias("day"), F.lit(notation).alias("notation"))
 
-    def month_first() -> Column:
-        date = read("MM/dd/yyyy")
-        day = F.datediff(date, first)
-        rank = day - 12 * ((F.year(date) - F.year(first)) * 12 + F.month(date))  # among the late days
-        a, b = feistel(F.floor(rank / LATE_PER_GROUP), rank % LATE_PER_GROUP, (F.lit(LATE_GROUPS), F.lit(LATE_PER_GROUP)), key, "late date", undo)
-        return F.when(day.between(0, DAY_GROUPS * DAYS_PER_GROUP - 1), F.transform(F.array(a * LATE_PER_GROUP + b), lambda r: F.date_format(_late_day(r), "MM/dd/yyyy"))[0]).otherwise(x)
+    def written(read: Column) -> Column:
+        changed = F.transform(F.array(permute_day(read["day"], key, undo)), lambda d: F.when(read["notation"] == "yyyy-MM-dd", F.date_format(d, "yyyy-MM-dd")).when(
+            read["notation"] == "dd.MM.yyyy", F.date_format(d, "dd.MM.yyyy")).when(read["notation"] == "dd/MM/yyyy", F.date_format(d, "dd/MM/yyyy")).otherwise(F.date_format(d, "MM/dd/yyyy")))[0]
+        return F.when(F.datediff(read["day"], F.lit(FIRST_DAY).cast("date")).between(0, CYCLE_DAYS - 1), changed).otherwise(x)
 
-    return (F.when(x.contains("-"), of("yyyy-MM-dd")).when(x.contains("."), of("dd.MM.yyyy"))
-            .when(read("dd/MM/yyyy").isNotNull(), of("dd/MM/yyyy")).otherwise(month_first()))
+    slashes = F.when(F.try_to_timestamp(x, F.lit("dd/MM/yyyy")).isNotNull(), of("dd/MM/yyyy")).otherwise(of("MM/dd/yyyy"))
+    read = F.when(x.contains("-"), of("yyyy-MM-dd")).when(x.contains("."), of("dd.MM.yyyy")).otherwise(slashes)
+    return F.transform(F.array(read), written)[0]
 
 
 def email_pseudonym(x: Column, key: str) -> Column:
     """A made-up mailbox; equal addresses share it and equal hosts share a host."""
     parts = F.split(F.lower(x), "@")
-    return F.concat(F.lit("user-"), F.substring(_digest(key, "mail", F.lower(x)), 1, 12), F.lit("@host-"), F.substring(_digest(key, "host", parts[1]), 1, 8), F.lit(".invalid"))
+    return F.concat(F.lit("user-"), F.substring(_digest(key, "mail", F.lower(x)), 1, DIGEST_DIGITS), F.lit("@host-"), F.substring(_digest(key, "host", parts[1]), 1, DIGEST_DIGITS), F.lit(".invalid"))
 
 
 def _pseudonym(x: Column, key: str) -> Column:
@@ -161,18 +196,18 @@ def _pseudonym(x: Column, key: str) -> Column:
         return x.rlike(f"^(?:{pattern})$")
 
     name = F.regexp_extract(x, r"^(?:[^=:]*[=:]\s*[\"']?)?", 0)
-    secret = F.concat(name, F.lit("[secret-"), F.substring(_digest(key, "secret", F.substring(x, F.length(name) + 1, F.length(x))), 1, 8), F.lit("]"))
+    secret = F.concat(name, F.lit("[secret-"), F.substring(_digest(key, "secret", F.substring(x, F.length(name) + 1, F.length(x))), 1, DIGEST_DIGITS), F.lit("]"))
     return (F.when(is_a(NAMED_SECRET) | is_a(KEY_FORMATS), secret).when(x.contains("@"), email_pseudonym(x, key))
             .when(is_a(ADDRESS), address_pseudonym(x, key)).when(is_a(DATE), date_pseudonym(x, key))
             .when(is_a(SOCIAL), _refill(x, permute_digits(_digits(x), key, "social")))
-            .when(is_a(PHONE), phone_pseudonym(x, key)).otherwise(card_pseudonym(x, key)))
+            .when(is_a(PHONE), phone_pseudonym(x, key)).when(is_a(ACCOUNT), account_pseudonym(x, key)).otherwise(card_pseudonym(x, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """docs with the personal data in a text column replaced; all other text, rows and columns stay as they are.
 
-    Found are mail addresses, IPv4 addresses, dates, card numbers with a valid
-    check digit, social security and phone numbers, passwords, tokens and keys.
+    Found are mail addresses, IPv4 addresses, dates, card and international bank
+    account numbers with valid check digits, social security and phone numbers, passwords, tokens and keys.
     Null and empty texts stay.
     """
     text = F.col(f"`{text_col}`")
@@ -183,8 +218,29 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key in spark.ledgerline.pseudonymKey; the fallback is public and only fit for trials."""
-    return spark.conf.get("spark.ledgerline.pseudonymKey", "trial key, known to everyone")
+    """The key in spark.ledgerline.pseudonymKey, or else one that only this cluster's shared folder holds.
+
+    The latter is drawn at random when it is first needed, and kept, so that
+    values stay linked from run to run.
+    """
+    key = spark.conf.get("spark.ledgerline.pseudonymKey", None)
+    if key:
+        return key
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(shared_folder(spark))
+    path, system = jvm.org.apache.hadoop.fs.Path(folder, "pseudonym-key"), folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        draft = jvm.org.apache.hadoop.fs.Path(folder, f".pseudonym-key-{secrets.token_hex(8)}")
+        out = system.create(draft, False)
+        out.write(bytearray(secrets.token_hex(32).encode()))
+        out.close()
+        if not system.rename(draft, path):  # another run was first
+            system.delete(draft, False)
+    stream = system.open(path)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
