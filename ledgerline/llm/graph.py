@@ -3,29 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerline.llm.scratch import durable
+from ledgerline.operators.graph import connected_groups
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node of every node in `edges` (columns a, b): columns node, component.
-
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours.  Each step only
-    takes minima and joins them back, so a node with very many neighbours is
-    never gathered in one place.  The number of steps grows with the logarithm
-    of the graph's size.
-    """
-    current = durable(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    seen = None
-    while (state := current.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != seen:
-        seen = state
-        both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        current = durable(smaller.union(least.select("u", F.col("m").alias("v"))).distinct())
-    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        current.select("v", "v").distinct())
+    """Smallest reachable node of every node in `edges` (columns a, b): columns node, component."""
+    return connected_groups(edges, "a", "b").withColumnRenamed("group_id", "component")

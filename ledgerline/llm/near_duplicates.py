@@ -145,13 +145,14 @@ def _buckets(sets: DataFrame) -> DataFrame:
     """
     sides = [sets.select("node", F.lit(side).alias("side"), F.posexplode(side).alias("i", "x")) for side in ("left", "right")]
     entries = sides[0].union(sides[1]).select("node", "side", F.xxhash64("side", "i", "x").alias("entry"))
-    common = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry")
+    # what is joined is stored first: Spark splits a key that very many sets share only beside a plain table
+    common = durable(entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry"))
     live = entries.join(common, "entry").groupBy("node").agg(*(F.collect_list(F.when(F.col("side") == s, F.col("entry"))).alias(s) for s in ("left", "right")))
     keys = live.select("node", F.explode("left").alias("x"), "right").select("node", "x", F.explode("right").alias("y")).select("node", F.xxhash64("x", "y").alias("key"))
-    sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = durable(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     members = durable(keys.join(sizes, "key"))
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    tops = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", -F.col("node"))).alias("best")).select("key", (-F.col("best.col2")).alias("top"))
+    tops = durable(members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", -F.col("node"))).alias("best")).select("key", (-F.col("best.col2")).alias("top")))
     return members.select("key", "node").join(tops, "key")
 
 
@@ -184,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not more.isEmpty():
         groups = components(links.union(more))
 
-    of_set = sets.select("content", "node").join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
+    of_set = durable(sets.select("content", "node").join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id")))
     found = signed.where("content is not null and id is not null").join(of_set, "content").select("id", "n_shingles", "component_id")
     alone = signed.where("content is null or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.union(alone).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -85,10 +85,12 @@ def parse_record(data: bytes) -> dict:
 def mark_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     """pages (page_id, url, html) with refers_to: the smallest page with an equal payload of at least `least_bytes`, unless it is the row's own."""
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
-    pages = pages.withColumn("digest", F.sha1(payload)).withColumn("size", F.length(payload))
-    firsts = pages.where("page_id is not null").groupBy("digest").agg(F.min("page_id").alias("first"))
-    refers_to = F.when((F.col("page_id") > F.col("first")) & (F.col("size") >= least_bytes), F.col("first"))
-    return pages.join(firsts, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
+    pages = pages.withColumn("digest", F.sha1(payload))
+    # only ids and digests are grouped; equal pages, however many, never come together
+    sizes = pages.select("page_id", "digest", F.length(payload).alias("size")).where(F.col("page_id").isNotNull() & (F.col("size") >= least_bytes))
+    firsts = durable(sizes.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last"))
+    revisits = durable(sizes.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to")).distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def _write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
