@@ -8,6 +8,7 @@ bounded sample of labelled texts ties to toxic ones.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -39,6 +40,7 @@ PREFIX_LENGTHS = (4, 5, 6)
 NEAR_WORDS = 5
 #: Tasks that share the sample.
 SAMPLE_PARTS = 8
+FOLDS = 5
 FEATURES = ("hits per word", "hits", "distinct hits", "hits near second person", "second person per word", "capitals", "punctuation", "exclamation marks", "obfuscated words", "words")
 
 _WORD = re.compile(r"[^\W_]+")
@@ -82,7 +84,7 @@ class TextFeatures:
         hidden = [w for x in masked if self._bad(w := x.translate(SIGNS).replace("*", ""))]
         hits = len(at) + len(hidden)
         chars = max(1, len(text))
-        return [hits / n, min(hits, 50), min(len(bad) + len(set(hidden)), 50), near / max(1, hits), (sum(w in addressed for w in words) if addressed else 0) / n,
+        return [hits / n, math.log1p(hits), math.log1p(len(bad) + len(set(hidden))), near / max(1, hits), (sum(w in addressed for w in words) if addressed else 0) / n,
                 sum(map(len, _CAPITALS.findall(text))) / chars, sum(map(len, _PUNCTUATION.findall(text))) / chars, text.count("!") / n, len(masked) / n, math.log1p(len(words))]
 
 
@@ -97,7 +99,7 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     return extract(text)
 
 
-def learn_lexicon(sample: DataFrame, least_texts: int = 5, most_terms: int = 5000) -> frozenset[str]:
+def learn_lexicon(sample: DataFrame, least_texts: int = 5) -> frozenset[str]:
     """Words and word beginnings of which the sample (text, label) shows that they mark toxic texts.
 
     A term counts when the share of toxic texts among those that hold it is,
@@ -121,7 +123,7 @@ def learn_lexicon(sample: DataFrame, least_texts: int = 5, most_terms: int = 500
     p, n, z = F.col("k") / F.col("n"), F.col("n"), 1.96
     lowest = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
     kept = counts.where(F.col("k") >= least_texts).select("term", lowest.alias("lowest")).where(F.col("lowest") > min(0.9, max(0.5, 3 * share)))
-    return frozenset(r.term for r in kept.orderBy(F.desc("lowest"), "term").limit(most_terms).collect())
+    return frozenset(r.term for r in kept.collect())  # of a bounded sample
 
 
 @dataclass(frozen=True)
@@ -149,18 +151,21 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, trees: int
     """Fit on the texts of docs (key, text) that have a label 0 or 1 in labels (key, label).
 
     At most `most_texts` labels are used, chosen by a hash of the key; other
-    labels and null keys are left out.  Three tenths of the sample are kept
-    from the trees, for calibration.
+    labels and null keys are left out.  Texts are scored with the lexicon of
+    the whole sample, but learnt from with that of the other folds, as if they
+    were new.  The first fold is kept from the trees, for calibration.
     """
     chosen = labels.where("key is not null and label in (0, 1)").select("key", F.col("label").cast("double").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("key"), "key", "label").limit(most_texts)
     texts = docs.select("key", "text").join(F.broadcast(chosen), "key")  # at most `most_texts` rows of two numbers
-    sample = durable(texts.select("text", "label", F.xxhash64("key").alias("order")).repartition(SAMPLE_PARTS))
+    sample = durable(texts.select("text", "label", F.pmod(F.xxhash64("key"), F.lit(FOLDS)).alias("fold")).repartition(SAMPLE_PARTS))
     n, base = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     lexicon = learn_lexicon(sample) | INSULTS
     if not 0 < base < 1:
         return ToxicityModel(lexicon, None, None, float(base))
-    rows = durable(sample.select("label", (F.pmod("order", F.lit(10)) < 3).alias("held"), array_to_vector(features(F.col("text"), lexicon)).alias("features")))
+    folds = [sample.where(F.col("fold") == i).select("label", (F.col("fold") == 0).alias("held"), array_to_vector(
+        features(F.col("text"), learn_lexicon(sample.where(F.col("fold") != i)) | INSULTS)).alias("features")) for i in range(FOLDS)]
+    rows = durable(functools.reduce(DataFrame.union, folds))
     for_trees = rows.where("not held")
     if for_trees.select("label").distinct().count() < 2:
         for_trees = rows
