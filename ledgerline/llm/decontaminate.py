@@ -2,10 +2,11 @@
 
 Each item has a 64-bit SimHash of its word shingles.  Windows as long as an item
 slide over every document; those that share no shingle with any item cannot be
-similar and are passed over.  Fingerprints are cut into one block more than the
-radius has bits, so two fingerprints within the radius agree in a whole block:
-looking blocks up finds all of them.  What is found is confirmed by the exact
-similarity of the shingles, each weighted by how often it occurs.
+similar and are passed over.  Fingerprints are cut into more blocks than the
+radius has bits.  Each differing bit spoils one block, so two fingerprints
+within the radius agree in all the others: looking blocks up and counting finds
+all of them, and few others.  What is found is confirmed by the exact similarity
+of the shingles, each weighted by how often it occurs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from ledgerline.llm.words import ALPHANUMERIC_LOWER, shingles, word_runs
 BITS = 64
 #: At a similarity of 0.8 fingerprints differ in about 10 bits, and in more than 20 less than once in a thousand.
 RADIUS = 20
+#: Blocks of two bits; chance makes 8 of them agree, the radius asks for 12.
+BLOCKS = 32
+#: Words whose windows are compared at a time.
+SPAN = 1 << 16
 #: Items are compared in groups of about so many characters, which bounds what is sent to each task.
 GROUP_CHARS = 16_000_000
 _TABLE_BITS = 22
@@ -35,8 +40,8 @@ def _signs(values: np.ndarray) -> np.ndarray:
 
 
 def _blocks(bits: np.ndarray) -> list[np.ndarray]:
-    """The value of each of RADIUS + 1 blocks of fingerprints given as rows of booleans."""
-    return [part @ (1 << np.arange(part.shape[1])) for part in np.array_split(bits, RADIUS + 1, axis=1)]
+    """The value of each block of fingerprints given as rows of booleans."""
+    return [part @ (1 << np.arange(part.shape[1])) for part in np.array_split(bits, BLOCKS, axis=1)]
 
 
 class ItemIndex:
@@ -76,14 +81,17 @@ class ItemIndex:
         maybe = np.flatnonzero(self.table[values >> np.uint64(64 - _TABLE_BITS)])
         return maybe[np.isin(values[maybe], self.known)]
 
+    def candidates(self, size: int, bits: np.ndarray) -> np.ndarray:
+        """For each window (row) and item of this size (column) whether enough blocks agree for the radius."""
+        agree = np.zeros((len(bits), len(self.members[size])), dtype=np.int8)
+        for values, posting in zip(_blocks(bits), self.postings[size], strict=True):
+            for x, items in posting.items():
+                agree[np.ix_(values == x, items)] += 1
+        return agree >= BLOCKS - RADIUS
+
     def within_radius(self, size: int, bits: np.ndarray) -> Iterator[tuple[int, int]]:
         """All pairs of a window's row and an item of this size whose fingerprints differ in at most RADIUS bits."""
-        found = np.zeros((len(bits), len(self.members[size])), dtype=bool)
-        for values, posting in zip(_blocks(bits), self.postings[size], strict=True):
-            for x in np.unique(values):
-                if int(x) in posting:
-                    found[np.ix_(values == x, posting[int(x)])] = True
-        for row, item in zip(*np.nonzero(found), strict=True):
+        for row, item in zip(*np.nonzero(self.candidates(size, bits)), strict=True):
             if np.count_nonzero(bits[row] != self.bits[size][item]) <= RADIUS:
                 yield int(row), int(self.members[size][item])
 
@@ -103,20 +111,17 @@ class ItemIndex:
             np.add.at(reach, np.clip(np.array(near) + 1, 0, len(reach) - 1), -1)
             # as many shared shingles as the similarity needs at the least
             starts = np.flatnonzero((100 + percent) * np.cumsum(reach[:-1]) >= percent * (width + size))
-            if not len(starts):
-                continue
-            low = starts[0]
-            part = values[low:starts[-1] + width]
-            sums = np.zeros((len(part) + 1, BITS), np.int32)
-            np.cumsum(_signs(part), axis=0, out=sums[1:])
-            at = starts - low
-            for row, item in self.within_radius(size, sums[at + width] - sums[at] > 0):
-                first = int(starts[row])
-                window, wanted = Counter(values[first:first + width].tolist()), self.counts[item]
-                both = sum((window & wanted).values())
-                either = width + size - both
-                if 100 * both >= percent * either and both / either > best.get(item, (0.0,))[0]:
-                    best[item] = (both / either, first, width)
+            for at in np.split(starts, np.flatnonzero(np.diff(starts // SPAN)) + 1) if len(starts) else ():
+                part = values[at[0]:at[-1] + width]
+                sums = np.zeros((len(part) + 1, BITS), np.int32)
+                np.cumsum(_signs(part), axis=0, out=sums[1:])
+                for row, item in self.within_radius(size, sums[at - at[0] + width] - sums[at - at[0]] > 0):
+                    first = int(at[row])
+                    window, wanted = Counter(values[first:first + width].tolist()), self.counts[item]
+                    both = sum((window & wanted).values())
+                    either = width + size - both
+                    if 100 * both >= percent * either and both / either > best.get(item, (0.0,))[0]:
+                        best[item] = (both / either, first, width)
         return best
 
 
