@@ -133,39 +133,41 @@ def top_products_by_revenue(layers: Layers) -> DataFrame:
         "product_key", "product_name", "revenue", "rank")
 
 
+def _totals(fact: DataFrame, key: str, other: str, others: str) -> DataFrame:
+    """Orders, revenue, quantity, first and last day of each value of ``key``, and its number of different ``other`` keys.
+
+    Two distinct counts in one aggregate would multiply the fact before the
+    shuffle; here each has its own, and both work on partial sums.
+    """
+    per_order = fact.groupBy(key, "order_number").agg(
+        F.sum("sales_amount").alias("_sales"), F.sum("sales_quantity").alias("_quantity"),
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    totals = per_order.groupBy(key).agg(
+        F.count("order_number").alias("total_orders"), _sum_or_zero("_sales").alias("total_sales"),
+        _sum_or_zero("_quantity").alias("total_quantity"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    met = fact.select(key, other).distinct().groupBy(key).agg(F.count(other).alias(others))
+    return totals.join(met, key)
+
+
 @on_sources(needs="gold")
 def customer_report(layers: Layers) -> DataFrame:
     """Per-customer orders, revenue, quantity, distinct products and order date span."""
     fact = layers.gold("fact_sales").filter(F.col("customer_key").isNotNull())
-    per_customer = fact.groupBy("customer_key").agg(
-        F.countDistinct("order_number").alias("total_orders"),
-        _sum_or_zero("sales_amount").alias("total_sales"),
-        _sum_or_zero("sales_quantity").alias("total_quantity"),
-        F.countDistinct("product_key").alias("total_products"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"))
     numbers = layers.gold("dim_customers").select("customer_key", "customer_number")
-    return per_customer.join(numbers, "customer_key", "left").select(
+    return _totals(fact, "customer_key", "product_key", "total_products").join(numbers, "customer_key", "left").select(
         "customer_key", "customer_number", "total_orders", "total_sales", "total_quantity",
-        "total_products", "first_order", "last_order")
+        "total_products", F.col("_first").alias("first_order"), F.col("_last").alias("last_order"))
 
 
 @on_sources(needs="gold")
 def product_report(layers: Layers) -> DataFrame:
     """Per-product orders, customers, revenue, quantity, average price and sale date span."""
     fact = layers.gold("fact_sales").filter(F.col("product_key").isNotNull())
-    per_product = fact.groupBy("product_key").agg(
-        F.countDistinct("order_number").alias("total_orders"),
-        F.countDistinct("customer_key").alias("total_customers"),
-        _sum_or_zero("sales_amount").alias("total_sales"),
-        _sum_or_zero("sales_quantity").alias("total_quantity"),
-        F.min("order_date").alias("first_sale"),
-        F.max("order_date").alias("last_sale"))
     avg_price = F.when(F.col("total_quantity") != 0,
                        F.col("total_sales").cast("double") / F.col("total_quantity"))
-    return per_product.select("product_key", "total_orders", "total_customers", "total_sales",
-                              "total_quantity", avg_price.alias("avg_price"),
-                              "first_sale", "last_sale")
+    return _totals(fact, "product_key", "customer_key", "total_customers").select(
+        "product_key", "total_orders", "total_customers", "total_sales", "total_quantity", avg_price.alias("avg_price"),
+        F.col("_first").alias("first_sale"), F.col("_last").alias("last_sale"))
 
 
 @on_sources(needs="gold")
