@@ -158,9 +158,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     recurring = durable(picked.groupBy("phrase").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("phrase"))
     marked = picked.join(recurring, "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
 
-    windows = durable(_windows(named.join(marked, "id").select("id", "text", "phrases"), window))
+    # one plan from here on, so that all its parts share a single shuffle of the texts
+    windows = _windows(named.join(marked, "id").select("id", "text", "phrases"), window)
     windows = windows.select("id", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select("id", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
-    owners = durable(windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low"))
+    owners = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("window", "low")
     repeated = windows.join(owners, "window").where("id > low").groupBy("id").agg(F.collect_set("start").alias("starts"))
     marks = repeated.withColumn("copy", F.lit(False)).unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
     marks = marks.groupBy("id").agg(F.max("copy").alias("copy"), F.first("starts", ignorenulls=True).alias("starts"))
