@@ -8,14 +8,18 @@ ends when that bound falls below the kth best score.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors whose lists are made together, and queries that walk them.
+#: Vectors whose lists are made together, and queries that walk them.  Each vector is sent once for every block of queries.
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 16384
+#: Components that either block holds at most, so that long vectors come in smaller blocks.
+BLOCK_COMPONENTS = 1 << 21
 #: Positions by which a walk advances in all lists before the bound is checked again; doubled each time.
 FIRST_STEP = 16
 
@@ -60,6 +64,12 @@ def _numbers(vectors: pd.Series) -> np.ndarray:
     return found.astype(np.float64) if found.shape[1] * float(np.abs(found).max(initial=0)) ** 2 < 2**52 else found
 
 
+def _blocks(rows: DataFrame, most: int) -> int:
+    """Number of blocks of which each holds `most` rows and BLOCK_COMPONENTS components, or fewer."""
+    n, longest = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    return max(1, math.ceil(n / max(1, min(most, BLOCK_COMPONENTS // longest))))
+
+
 def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """The k largest inner products of each query: query_id, rank, vec_id, score.
 
@@ -69,8 +79,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     block of queries meets every block of vectors, whatever their number, so
     neither table is gathered or broadcast.
     """
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    vector_blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
+    query_blocks, vector_blocks = _blocks(queries, BLOCK_QUERIES), _blocks(vectors, BLOCK_VECTORS)
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import nearest_vectors, page_text, web_archive
@@ -101,7 +102,10 @@ def test_lookup_reads_only_the_url_asked_for(spark, scratch_dir, monkeypatch):
     assert archive.lookup(asked.where("false")).count() == 0
 
 
-def test_best_products_match_brute_force(spark):
+@pytest.mark.parametrize("blocks", [{}, {"BLOCK_VECTORS": 150, "BLOCK_QUERIES": 3}, {"BLOCK_COMPONENTS": 1000}])
+def test_best_products_match_brute_force(spark, monkeypatch, blocks):
+    for name, size in blocks.items():
+        monkeypatch.setattr(nearest_vectors, name, size)
     rng = random.Random(3)
     rows = [(i, [rng.choice([-1.5, -0.25, 0.0, 0.3, 1.0]) for _ in range(6)]) for i in range(700)]
     odd = [(None, [1.0] * 6), (1000, None), (1100, [None] * 6), (1200, [float("nan")] * 6), (1300, [float("inf")] * 6), (1400, [])]
