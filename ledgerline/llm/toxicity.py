@@ -8,7 +8,6 @@ bounded sample of labelled texts ties to toxic ones.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections import Counter
@@ -99,31 +98,51 @@ def features(text: Column, lexicon: frozenset[str]) -> Column:
     return extract(text)
 
 
-def learn_lexicon(sample: DataFrame, least_texts: int = 5) -> frozenset[str]:
-    """Words and word beginnings of which the sample (text, label) shows that they mark toxic texts.
+def features_as_new(text: Column, fold: Column, lexicons: list[frozenset[str]]) -> Column:
+    """The same features, each text with the lexicon of its fold."""
 
-    A term counts when the share of toxic texts among those that hold it is,
-    with 95 % confidence, above half and above three times the overall share.
+    @F.arrow_udf("array<double>")
+    def extract(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        of = [TextFeatures(x) for x in lexicons]
+        return pa.array([of[i.as_py()](x.as_py()) for x, i in zip(texts, folds, strict=True)], pa.list_(pa.float64()))
+
+    return extract(text, fold)
+
+
+def learn_lexicons(sample: DataFrame, least_texts: int = 5) -> tuple[frozenset[str], list[frozenset[str]]]:
+    """Words and word beginnings of which the sample (text, label, fold) shows that they mark toxic texts.
+
+    The first lexicon is that of the whole sample, the others leave out one fold
+    each; one pass counts for all of them.  A term counts when the share of
+    toxic texts among those that hold it is, with 95 % confidence, above half
+    and above three times the overall share.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, toxic = Counter(), Counter()
+        held, toxic = [Counter() for _ in range(FOLDS)], [Counter() for _ in range(FOLDS)]
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1), strict=True):
+            for text, label, fold in zip(*batch.columns, strict=True):
                 found = {t for w in set(_WORD.findall((text.as_py() or "").lower())) for t in terms(w)}
-                held.update(found)
+                held[fold.as_py()].update(found)
                 if label.as_py():
-                    toxic.update(found)
-        yield pa.RecordBatch.from_arrays([pa.array(list(toxic), pa.string()), pa.array([held[t] for t in toxic], pa.int64()), pa.array(list(toxic.values()), pa.int64())], names=["term", "held", "toxic"])
-        rest = [t for t in held if t not in toxic]
-        yield pa.RecordBatch.from_arrays([pa.array(rest, pa.string()), pa.array([held[t] for t in rest], pa.int64()), pa.array(np.zeros(len(rest), np.int64))], names=["term", "held", "toxic"])
-
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = sample.select("text", "label").mapInArrow(count, "term string, held long, toxic long").groupBy("term").agg(F.sum("held").alias("n"), F.sum("toxic").alias("k"))
-    p, n, z = F.col("k") / F.col("n"), F.col("n"), 1.96
-    lowest = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
-    kept = counts.where(F.col("k") >= least_texts).select("term", lowest.alias("lowest")).where(F.col("lowest") > min(0.9, max(0.5, 3 * share)))
-    return frozenset(r.term for r in kept.collect())  # of a bounded sample
+                    toxic[fold.as_py()].update(found)
+        for i, (n, k) in enumerate(zip(held, toxic, strict=True)):
+            yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.string()), pa.array([i] * len(n), pa.int32()), pa.array(list(n.values()), pa.int64()), pa.array([k[t] for t in n], pa.int64())],
+                                             names=["term", "fold", "held", "toxic"])
+
+    def marks(left_out: int | None) -> Column:
+        n, k = (F.sum(F.when(F.col("fold") != left_out, F.col(c)).otherwise(0) if left_out is not None else F.col(c)) for c in ("held", "toxic"))
+        texts, toxic = (sum(r[c] for r in sizes if r.fold != left_out) for c in ("n", "k"))
+        n, z = F.greatest(n, F.lit(1)), 1.96
+        p = k / n
+        lowest = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        return (k >= least_texts) & (lowest > min(0.9, max(0.5, 3 * toxic / max(1, texts))))
+
+    sizes = sample.groupBy("fold").agg(F.count("*").alias("n"), F.sum("label").alias("k")).collect()  # a row for each fold
+    counts = sample.select("text", "label", "fold").mapInArrow(count, "term string, fold int, held long, toxic long")
+    found = counts.groupBy("term").agg(F.array(*map(marks, (None, *range(FOLDS)))).alias("marks")).where(F.exists("marks", lambda x: x)).collect()  # of a bounded sample
+    whole, *others = (frozenset(r.term for r in found if r.marks[i]) for i in range(FOLDS + 1))
+    return whole, others
 
 
 @dataclass(frozen=True)
@@ -158,14 +177,14 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, trees: int
     chosen = labels.where("key is not null and label in (0, 1)").select("key", F.col("label").cast("double").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("key"), "key", "label").limit(most_texts)
     texts = docs.select("key", "text").join(F.broadcast(chosen), "key")  # at most `most_texts` rows of two numbers
-    sample = durable(texts.select("text", "label", F.pmod(F.xxhash64("key"), F.lit(FOLDS)).alias("fold")).repartition(SAMPLE_PARTS))
+    sample = durable(texts.select("text", "label", F.pmod(F.xxhash64("key"), F.lit(FOLDS)).cast("int").alias("fold")).repartition(SAMPLE_PARTS))
     n, base = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    lexicon = learn_lexicon(sample) | INSULTS
+    lexicon, others = learn_lexicons(sample)
+    lexicon |= INSULTS
     if not 0 < base < 1:
         return ToxicityModel(lexicon, None, None, float(base))
-    folds = [sample.where(F.col("fold") == i).select("label", (F.col("fold") == 0).alias("held"), array_to_vector(
-        features(F.col("text"), learn_lexicon(sample.where(F.col("fold") != i)) | INSULTS)).alias("features")) for i in range(FOLDS)]
-    rows = durable(functools.reduce(DataFrame.union, folds))
+    found = features_as_new(F.col("text"), F.col("fold"), [x | INSULTS for x in others])
+    rows = durable(sample.select("label", (F.col("fold") == 0).alias("held"), array_to_vector(found).alias("features")))
     for_trees = rows.where("not held")
     if for_trees.select("label").distinct().count() < 2:
         for_trees = rows
