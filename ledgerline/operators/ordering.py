@@ -5,9 +5,8 @@
 * :func:`number_rows` assigns gap-free positions 1..N in a total order
   without a single-partition window: rows are range-partitioned on the
   order, written once with their partition and index, and positions are
-  partition offsets plus the row index inside the partition.  Exact copies are
-  counted first and spread as chunks, so a large group of copies never sits
-  in one task.
+  partition offsets plus the row index inside the partition.  Exact copies may
+  be cut between ranges, so a large group of copies never sits in one task.
 * :func:`assign_surrogate_key` and :func:`derive_validity` are built on it.
 """
 
@@ -131,12 +130,12 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
     Rows equal in ``order`` are ordered by their remaining columns, so the
     result is deterministic; exact copies receive consecutive positions.
 
-    The plan: count exact copies (partial aggregation), split large counts
-    into chunks of at most ``chunk_rows``, range-partition the chunks on the
-    full order, sort and expand them back to rows inside each range
-    partition, and tag every row with its (partition, index) pair (adaptive
-    execution may merge adjacent range partitions; each task still holds one
-    contiguous range).  That
+    The plan: range-partition the rows on the full order, sort them inside
+    each range partition, and tag every row with its (partition, index) pair
+    (adaptive execution may merge adjacent range partitions; each task still
+    holds one contiguous range).  Exact copies are told apart by the chunk of
+    at most ``chunk_rows`` rows that they arrive in, so that a range may end
+    between them.  Rows are shuffled once and never gathered in a hash table.  That
     table is written once below the shared checkpoint folder, which cuts the
     lineage.  Positions are then the number of rows in earlier partitions
     (one small count per partition, collected once) plus the index.  No
@@ -147,20 +146,12 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
     spark = df.sparkSession
     cols = df.columns
     n = partitions or range_partitions(spark)
-    keys = _sort_orders(order) + [F.asc_nulls_first(c) for c in cols]
-
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunked = (counted
-               .withColumn("_chunk", F.explode(F.sequence(
-                   F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)))))
-               .withColumn("_size", F.least(F.lit(chunk_rows).cast("long"),
-                                            F.col("_copies") - F.col("_chunk") * F.lit(chunk_rows))))
     row_id = F.monotonically_increasing_id()
-    range_keys = [*keys, F.col("_chunk")]
-    ranged = (chunked.repartitionByRange(n, *range_keys) if n else chunked.repartitionByRange(*range_keys))
+    chunked = df.withColumn("_chunk", F.floor(row_id / F.lit(chunk_rows)))
+    keys = [*_sort_orders(order), *[F.asc_nulls_first(c) for c in cols], F.col("_chunk")]
+    ranged = (chunked.repartitionByRange(n, *keys) if n else chunked.repartitionByRange(*keys))
     ranged = (ranged
-              .sortWithinPartitions(*keys, F.col("_chunk"))
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+              .sortWithinPartitions(*keys)
               .select(*cols, F.shiftrightunsigned(row_id, _INDEX_BITS).alias("_part"),
                       row_id.bitwiseAND(F.lit(_INDEX_MASK)).alias("_index")))
     path = scratch_path(spark, "numbering")

@@ -1,6 +1,7 @@
 """Physical plans stay on the JVM and never funnel data-sized inputs into one task."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerline.plans import analyses, checks, reports
 from ledgerline.plans.layers import Layers
@@ -51,3 +52,12 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     assert "Window" not in plan and "Exchange SinglePartition" not in plan
     numbered = number_rows(df, ["id"], "pos", chunk_rows=16)
     assert sorted(r.pos for r in numbered.collect()) == list(range(1, 351))
+
+
+def test_numbering_shuffles_rows_once_and_hashes_none(spark, monkeypatch):
+    from ledgerline.operators.ordering import number_rows
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, path)))
+    number_rows(spark.range(100).selectExpr("id % 7 as k", "id"), ["k"], "pos")
+    assert plans[0].count("Exchange ") == 1 and "Aggregate" not in plans[0]
