@@ -98,11 +98,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Order lines with the surrogate keys of the current dimension rows.
 
     A sale links to the current product version whatever its order date.
-    Unmatched keys stay NULL; several matches repeat the sale.
+    Unmatched keys stay NULL; several matches repeat the sale.  The customer
+    dimension grows with the sales, so it is never sent whole to every task;
+    each task hashes its share of it and streams the sales, unsorted.
     """
     with_product = resolve_dimension_keys(sales, products, C.match_key("sls_prd_key"),
                                           C.match_key("product_number"), "product_key")
-    with_customer = resolve_dimension_keys(with_product, customers, F.col("sls_cust_id"),
+    with_customer = resolve_dimension_keys(with_product, customers.hint("shuffle_hash"), F.col("sls_cust_id"),
                                            F.col("customer_id"), "customer_key")
     return project_rename(with_customer, {
         "order_number": "sls_ord_num",

@@ -61,3 +61,8 @@ def test_numbering_shuffles_rows_once_and_hashes_none(spark, monkeypatch):
         plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, path)))
     number_rows(spark.range(100).selectExpr("id % 7 as k", "id"), ["k"], "pos")
     assert plans[0].count("Exchange ") == 1 and "Aggregate" not in plans[0]
+
+
+def test_customers_are_not_sent_whole_to_every_task(layers):
+    plan = layers.gold("fact_sales")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
