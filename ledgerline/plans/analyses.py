@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,28 +23,36 @@ CUBE_COLUMNS = ["order_year", "country", "category"]
 def sales_cube(layers: Layers) -> DataFrame:
     """Revenue, lines, orders and customers for every combination of year, country and category, with all subtotals.
 
-    The fact is first added up per order, customer and combination.  Orders
-    and customers are then made distinct by grouping on them beside each set
-    of columns, so a distinct count never gathers a whole set in one task.
+    Revenue and lines are added up per combination before the subtotals.
+    Orders and customers are each brought together with the combinations in
+    which they occur, and count once for every value of every subtotal; sales
+    are never multiplied before a shuffle.
     """
     sales = (layers.gold("fact_sales")
-             .join(layers.gold("dim_customers").select("customer_key", "country"), "customer_key", "left")
+             .join(layers.gold("dim_customers").select("customer_key", "country").hint("shuffle_hash"), "customer_key", "left")
              .join(layers.gold("dim_products").select("product_key", "category"), "product_key", "left")
-             .groupBy(F.year("order_date").alias("order_year"), "country", "category", "order_number", "customer_key")
-             .agg(F.sum("sales_amount").alias("_revenue"), F.count(F.lit(1)).alias("_lines")))
+             .withColumn("order_year", F.year("order_date")))
     subsets = [list(s) for n in range(len(CUBE_COLUMNS) + 1) for s in combinations(CUBE_COLUMNS, n)]
-    flags = {f"by_{c.removeprefix('order_')}": (F.grouping(c) == 0) for c in CUBE_COLUMNS}
-
-    def once_each(key: str, count: str, *sums: Column) -> DataFrame:
-        sets = sales.groupingSets([[*s, key] for s in subsets], *CUBE_COLUMNS, key)
-        rows = sets.agg(F.count(F.lit(1)).alias("_rows"), *sums, *[f.alias(n) for n, f in flags.items()])
-        return rows.withColumn(count, F.col(key).isNotNull().cast("long")).drop(key, "_rows")
-
-    orders = once_each("order_number", "orders", F.sum("_revenue").alias("_revenue"), F.sum("_lines").alias("_lines"))
-    both = orders.unionByName(once_each("customer_key", "customers"), allowMissingColumns=True)
-    return both.groupBy(*flags, *CUBE_COLUMNS).agg(
+    flags = {f"by_{c.removeprefix('order_')}": c for c in CUBE_COLUMNS}
+
+    def only(subset: list[str]) -> Callable[[Column], Column]:
+        """A combination with the columns outside the subset emptied."""
+        return lambda x: F.struct(*[F.lit(c in subset).alias(f) for f, c in flags.items()],
+                                  *[F.when(F.lit(c in subset), x[c]).alias(c) for c in CUBE_COLUMNS])
+
+    def once_each(key: str, count: str) -> DataFrame:
+        found = sales.where(F.col(key).isNotNull()).select(key, *CUBE_COLUMNS).repartition(key).groupBy(key).agg(
+            F.collect_set(F.struct(*CUBE_COLUMNS)).alias("_in"))
+        counted = F.concat(*[F.array_distinct(F.transform("_in", only(s))) for s in subsets])
+        return found.select(F.explode(counted).alias("_c")).groupBy("_c").agg(F.count(F.lit(1)).alias(count)).select("_c.*", count)
+
+    sums = sales.groupBy(*CUBE_COLUMNS).agg(F.sum("sales_amount").alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
+    totals = sums.cube(*CUBE_COLUMNS).agg(*[(F.grouping(c) == 0).alias(f) for f, c in flags.items()],
+                                          F.sum("_revenue").alias("_revenue"), F.sum("_lines").alias("_lines"))
+    parts = [totals, once_each("order_number", "orders"), once_each("customer_key", "customers")]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*flags, *CUBE_COLUMNS).agg(
         _sum_or_zero("_revenue").alias("revenue"), F.sum("_lines").alias("lines"),
-        F.sum("orders").alias("orders"), F.sum("customers").alias("customers"))
+        _sum_or_zero("orders").alias("orders"), _sum_or_zero("customers").alias("customers"))
 
 
 @on_sources(needs="gold")

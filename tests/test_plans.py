@@ -66,3 +66,9 @@ def test_numbering_shuffles_rows_once_and_hashes_none(spark, monkeypatch):
 def test_customers_are_not_sent_whole_to_every_task(layers):
     plan = layers.gold("fact_sales")._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan
+
+
+def test_cube_does_not_multiply_orders_or_customers_before_a_shuffle(layers):
+    plan = analyses.sales_cube.over(layers)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("order_number" in line or "customer_key" in line for line in expanded)
