@@ -136,17 +136,17 @@ def top_products_by_revenue(layers: Layers) -> DataFrame:
 def _totals(fact: DataFrame, key: str, other: str, others: str) -> DataFrame:
     """Orders, revenue, quantity, first and last day of each value of ``key``, and its number of different ``other`` keys.
 
-    Two distinct counts in one aggregate would multiply the fact before the
-    shuffle; here each has its own, and both work on partial sums.
+    Sums need one row per key.  Pairs that are counted once each hardly repeat
+    within a task, so they are dealt out before they are made distinct: no
+    task holds more of them than its share.
     """
-    per_order = fact.groupBy(key, "order_number").agg(
-        F.sum("sales_amount").alias("_sales"), F.sum("sales_quantity").alias("_quantity"),
+    totals = fact.groupBy(key).agg(
+        _sum_or_zero("sales_amount").alias("total_sales"), _sum_or_zero("sales_quantity").alias("total_quantity"),
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
-    totals = per_order.groupBy(key).agg(
-        F.count("order_number").alias("total_orders"), _sum_or_zero("_sales").alias("total_sales"),
-        _sum_or_zero("_quantity").alias("total_quantity"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    met = fact.select(key, other).distinct().groupBy(key).agg(F.count(other).alias(others))
-    return totals.join(met, key)
+    for counted, name in (("order_number", "total_orders"), (other, others)):
+        pairs = fact.select(key, counted).where(F.col(counted).isNotNull()).repartition(key, counted).distinct()
+        totals = totals.join(pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name)), key, "left").fillna(0, [name])
+    return totals
 
 
 @on_sources(needs="gold")

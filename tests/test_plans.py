@@ -72,3 +72,8 @@ def test_cube_does_not_multiply_orders_or_customers_before_a_shuffle(layers):
     plan = analyses.sales_cube.over(layers)._jdf.queryExecution().optimizedPlan().toString()
     expanded = [line for line in plan.splitlines() if "Expand [" in line]
     assert expanded and not any("order_number" in line or "customer_key" in line for line in expanded)
+
+
+def test_reports_deal_out_pairs_before_making_them_distinct(layers):
+    plan = reports.product_report.over(layers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 2
