@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
-from .relational import distinct_values, group_count
+from .ordering import scratch_path
+from .relational import distinct_values, group_count, unmatched_keys
 
 ColumnOrName = Column | str
 
@@ -159,16 +160,22 @@ def check_fact_orphans(fact: DataFrame,
     ``dims`` holds ``(fact_key, dimension, flag_name)``; the dimension's key
     column has the same name as ``fact_key`` and never repeats.  Every fact column is kept and
     a boolean flag per dimension tells which side failed.
+
+    The different keys of the fact are looked up first.  Those that a
+    dimension lacks, few if any, are stored, so that Spark knows their size
+    when it joins them to the fact and need not shuffle its rows.
     """
     flagged = fact
     flags = []
     for key, dim, flag in dims:
         found = f"_found_{flag}"
-        keys = dim.select(F.col(key).alias(f"_k_{flag}")).withColumn(found, F.lit(True))
-        flagged = flagged.join(keys, flagged[key] == keys[f"_k_{flag}"], "left").drop(f"_k_{flag}")
-        flagged = flagged.withColumn(flag, F.col(key).isNull() | F.col(found).isNull()).drop(found)
+        path = scratch_path(fact.sparkSession, "unknown-keys")
+        unknown = unmatched_keys(fact.select(key).distinct(), F.col(key), dim, F.col(key))
+        unknown.write.parquet(path)
+        unknown = fact.sparkSession.read.schema(unknown.schema).parquet(path).withColumn(found, F.lit(True))
+        flagged = flagged.join(unknown, key, "left").withColumn(flag, F.col(key).isNull() | F.col(found).isNotNull()).drop(found)
         flags.append(flag)
-    return flagged.filter(_any([F.col(f) for f in flags]))
+    return flagged.filter(_any([F.col(f) for f in flags])).select(*fact.columns, *flags)
 
 
 def reconcile_sources(df: DataFrame, primary: str, secondary: str, resolved: str,

@@ -77,3 +77,17 @@ def test_cube_does_not_multiply_orders_or_customers_before_a_shuffle(layers):
 def test_reports_deal_out_pairs_before_making_them_distinct(layers):
     plan = reports.product_report.over(layers)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 2
+
+
+def test_orphan_check_does_not_shuffle_the_fact(spark):
+    from ledgerline.operators.quality import check_fact_orphans
+    fact = spark.range(20_000).selectExpr("id as product_key", "id as amount")
+    dimension = spark.range(19_999).withColumnRenamed("id", "product_key")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        found = check_fact_orphans(fact, [("product_key", dimension, "missing_product")])
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [(19_999, 19_999, True)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
