@@ -6,7 +6,7 @@ import functools
 from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
@@ -98,10 +98,13 @@ def persons(customers: DataFrame) -> DataFrame:
         "customer_id", "birthdate", F.concat_ws(" ", *parts).alias("name"))
     people = named.groupBy("birthdate", "name").agg(F.min("customer_id").alias("person"))
     shorter = people.select("birthdate", "person", F.explode(_one_letter_less(F.col("name"))).alias("_s")).select("birthdate", "person", "_s.*")
-    firsts = shorter.groupBy("birthdate", "place", "rest").agg(F.min("person").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = [named.join(people, ["birthdate", "name"]).select("customer_id", F.col("person").alias("other")),
-             shorter.join(firsts, ["birthdate", "place", "rest"]).select("person", "other"),
-             shorter.join(people.select("birthdate", F.col("name").alias("rest"), F.col("person").alias("other")), ["birthdate", "rest"]).select("person", "other")]
+    # place 0: the whole name, which comes first among the equal texts of a birth date
+    texts = shorter.unionByName(people.select("birthdate", "person", F.lit(0).alias("place"), F.col("name").alias("rest")))
+    text = Window.partitionBy("birthdate", "rest").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.first(F.when(F.col("place") == 0, F.col("person")), ignorenulls=True).over(text)
+    least = F.min("person").over(Window.partitionBy("birthdate", "rest", "place"))
+    met = texts.select("person", F.array(whole, least).alias("_met")).select("person", F.explode("_met").alias("other")).where("person <> other")
+    links = [named.join(people, ["birthdate", "name"]).select("customer_id", F.col("person").alias("other")), met]
     groups = connected_groups(functools.reduce(DataFrame.union, links), "customer_id", "other")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("ids_of_person"))
     ids = customers.select("customer_id").distinct()

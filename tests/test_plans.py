@@ -91,3 +91,17 @@ def test_orphan_check_does_not_shuffle_the_fact(spark):
         assert [tuple(r) for r in found.collect()] == [(19_999, 19_999, True)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_names_with_a_letter_less_are_made_once(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def seen(links, *_):
+        raise Seen(links._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(analyses, "connected_groups", seen)
+    customers = spark.createDataFrame([(1, "Ann", "Lee", "2000-01-01")], "customer_id long, first_name string, last_name string, birthdate string")
+    with pytest.raises(Seen) as plan:
+        analyses.persons(customers)
+    assert str(plan.value).count("Generate explode(transform(") == 1
