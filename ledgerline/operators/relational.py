@@ -2,9 +2,9 @@
 
 Joins are plain equi-joins on normalised keys; Spark picks broadcast or
 sort-merge from runtime sizes.  :func:`enrich` has a variant for lookups
-whose keys may repeat heavily: matches come from an inner join, which
-adaptive execution may split on either side, and unmatched base rows from an
-anti join against the distinct lookup keys.
+whose keys may repeat heavily: the keys that the lookup lacks are added to it,
+so that one inner join, which adaptive execution may split on either side,
+keeps every base row.
 """
 
 from __future__ import annotations
@@ -49,15 +49,18 @@ def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def enrich(base: DataFrame, lookup: DataFrame, base_key: Column, lookup_key: Column,
-           lookup_cols: Sequence[str], repeated_keys: bool = False) -> DataFrame:
+           lookup_cols: Sequence[str], repeated_keys: bool = False,
+           keys: DataFrame | None = None) -> DataFrame:
     """Left join ``lookup_cols`` of ``lookup`` onto every row of ``base``.
 
     Unmatched rows keep NULL attributes; a repeated lookup key multiplies
-    the base row.  With ``repeated_keys=True`` the join is split into
-    matches (inner join) plus base rows whose key is NULL or matches nothing
-    (anti join against the distinct lookup keys), so a lookup key repeated
-    very often can be split across tasks by adaptive execution, which an
-    outer join does not allow on its non-preserved side.
+    the base row.  With ``repeated_keys=True`` every key of ``base`` that the
+    lookup lacks is added to it with NULL attributes, and the two are inner
+    joined, so a lookup key repeated very often can be split across tasks by
+    adaptive execution, which an outer join does not allow on its
+    non-preserved side.  Only keys are compared to find the missing ones; the
+    rows of ``base`` are shuffled once.  ``keys`` may name a table that holds
+    all keys of ``base`` and is cheaper to read.
     """
     key = "_enrich_key"
     left = base.withColumn(key, base_key)
@@ -65,12 +68,11 @@ def enrich(base: DataFrame, lookup: DataFrame, base_key: Column, lookup_key: Col
     if not repeated_keys:
         return left.join(right, key, "left").drop(key)
     nulls = [F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup_cols]
-    matched = left.join(right, key, "inner")
-    unmatched = (left.filter(F.col(key).isNotNull())
-                 .join(right.select(key).distinct(), key, "left_anti"))
-    without_key = left.filter(F.col(key).isNull())
-    rest = unmatched.unionByName(without_key).select("*", *nulls)
-    return matched.unionByName(rest).drop(key)
+    wanted = (base if keys is None else keys).select(base_key.alias(key)).filter(F.col(key).isNotNull()).distinct()
+    missing = wanted.join(right.select(key).distinct(), key, "left_anti").select(key, *nulls)
+    matched = left.join(right.unionByName(missing), key, "inner")
+    without_key = left.filter(F.col(key).isNull()).select("*", *nulls)
+    return matched.unionByName(without_key).drop(key)
 
 
 def resolve_dimension_keys(fact: DataFrame, dim: DataFrame, fact_key: Column,

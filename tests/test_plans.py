@@ -1,7 +1,11 @@
 """Physical plans stay on the JVM and never funnel data-sized inputs into one task."""
 
+import re
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ledgerline.plans import analyses, checks, reports
 from ledgerline.plans.layers import Layers
@@ -63,6 +67,19 @@ def test_numbering_shuffles_rows_once_and_hashes_none(spark, monkeypatch):
     assert plans[0].count("Exchange ") == 1 and "Aggregate" not in plans[0]
 
 
+def test_missing_keys_are_found_without_the_rows_that_hold_them(spark):
+    from ledgerline.operators.relational import enrich
+    base = spark.range(20).selectExpr("nullif(id % 10, 9) as k", "id * 2 as amount")
+    lookup = spark.range(12).selectExpr("nullif(id % 4, 3) as code", "id as found")
+    joined = enrich(base, lookup, F.col("k"), F.col("code"), ["found"], repeated_keys=True)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Join LeftAnti" in line)
+    below = takewhile(lambda line: re.search(r"\w", line).start() > plan[at].index("Join"), plan[at + 1:])
+    assert not any("amount" in line for line in below)
+    expected = base.join(lookup, F.col("k") == F.col("code"), "left").select("k", "amount", "found")
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_customers_are_not_sent_whole_to_every_task(layers):
     plan = layers.gold("fact_sales")._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan
