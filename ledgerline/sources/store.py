@@ -11,6 +11,9 @@ interrupted refresh find the tables it still has to build.  Tables that must
 match each other are staged one by one and then published by one record of
 the whole warehouse.
 
+Tables are compressed with Zstandard: a full refresh writes every row at least
+three times, once per layer, so smaller files save more than they cost.
+
 File-system calls go through Hadoop's FileSystem API, so the root may be a
 local folder in tests or a shared file system on a cluster.  Old versions
 are kept; removing them is a retention decision left to the operator.
@@ -31,6 +34,8 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 DATA = "_data"
 STAGED = "_staged"
+#: Compression of the stored tables.
+CODEC = "zstd"
 
 
 class CommitConflict(RuntimeError):
@@ -178,7 +183,7 @@ class Warehouse:
         part = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *(metrics or []))
-        writer = counted.write.mode("errorifexists")
+        writer = counted.write.mode("errorifexists").option("compression", CODEC)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(layer, name)}/{DATA}/{part}")

@@ -26,6 +26,12 @@ def test_failed_replace_keeps_previous_contents(spark, scratch_dir):
     assert wh.current("bronze", "t").rows == 5
 
 
+def test_tables_are_stored_compactly(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.replace("bronze", "t", spark.range(5))
+    assert all(".zstd." in f for f in wh.read("bronze", "t").inputFiles())
+
+
 class FailingSources(RawSources):
     """Sources whose sales extract fails while it is being written."""
 
