@@ -155,7 +155,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_n
               .select(*cols, F.shiftrightunsigned(row_id, _INDEX_BITS).alias("_part"),
                       row_id.bitwiseAND(F.lit(_INDEX_MASK)).alias("_index")))
     path = scratch_path(spark, "numbering")
-    ranged.write.parquet(path)
+    ranged.write.option("compression", "zstd").parquet(path)
     tagged = spark.read.parquet(path)
 
     sizes = dict(tagged.groupBy("_part").count().collect())

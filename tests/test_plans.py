@@ -67,6 +67,11 @@ def test_numbering_shuffles_rows_once_and_hashes_none(spark, monkeypatch):
     assert plans[0].count("Exchange ") == 1 and "Aggregate" not in plans[0]
 
 
+def test_numbered_rows_are_stored_compactly(spark):
+    from ledgerline.operators.ordering import number_rows
+    assert all(".zstd." in f for f in number_rows(spark.range(100), ["id"], "pos").inputFiles())
+
+
 def test_missing_keys_are_found_without_the_rows_that_hold_them(spark):
     from ledgerline.operators.relational import enrich
     base = spark.range(20).selectExpr("nullif(id % 10, 9) as k", "id * 2 as amount")
