@@ -59,16 +59,19 @@ def dedup_latest(df: DataFrame, key: str, latest: str,
     remaining ties go to the smallest ``tiebreak`` columns, NULL first.  The
     choice is a ``min`` over one struct per row, an aggregate that Spark
     combines map-side, so a hot key costs one row per map task in the shuffle.
+    The struct holds each column once: ``tiebreak`` columns are read back from
+    the order.
     """
     dtype = df.schema[latest].dataType
     order = [F.isnull(F.col(latest)).alias("_o_null"),
              _descending_value(F.col(latest), dtype).alias("_o_latest")]
     order += [F.col(c).alias(f"_o_{i}") for i, c in enumerate(tiebreak)]
-    payload = [F.col(c).alias(c) for c in df.columns]
+    held = {c: f"_o_{i}" for i, c in enumerate(tiebreak)}
+    payload = [F.col(c).alias(c) for c in df.columns if c not in held]
     best = (df.filter(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.min(F.struct(*order, *payload)).alias("_best")))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns])
+    return best.select(*[F.col(f"_best.{held.get(c, c)}").alias(c) for c in df.columns])
 
 
 def _sort_orders(order: Sequence[ColumnOrName]) -> list[Column]:

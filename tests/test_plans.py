@@ -58,6 +58,15 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     assert sorted(r.pos for r in numbered.collect()) == list(range(1, 351))
 
 
+def test_latest_row_is_shuffled_with_each_column_once(spark):
+    from ledgerline.operators.ordering import dedup_latest
+    df = spark.createDataFrame([(1, None, "x", "y")], "id int, d date, name string, code string")
+    latest = dedup_latest(df, "id", "d", ["name", "code"])
+    struct = latest._jdf.queryExecution().optimizedPlan().toString().split("min(struct(")[1].split("))")[0]
+    assert struct.count("name#") == 1 and struct.count("code#") == 1
+    assert [tuple(r) for r in latest.collect()] == [(1, None, "x", "y")]
+
+
 def test_numbering_shuffles_rows_once_and_hashes_none(spark, monkeypatch):
     from ledgerline.operators.ordering import number_rows
     plans, write = [], DataFrameWriter.parquet
