@@ -49,8 +49,7 @@ def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def enrich(base: DataFrame, lookup: DataFrame, base_key: Column, lookup_key: Column,
-           lookup_cols: Sequence[str], repeated_keys: bool = False,
-           keys: DataFrame | None = None) -> DataFrame:
+           lookup_cols: Sequence[str], repeated_keys: bool | DataFrame = False) -> DataFrame:
     """Left join ``lookup_cols`` of ``lookup`` onto every row of ``base``.
 
     Unmatched rows keep NULL attributes; a repeated lookup key multiplies
@@ -59,16 +58,16 @@ def enrich(base: DataFrame, lookup: DataFrame, base_key: Column, lookup_key: Col
     joined, so a lookup key repeated very often can be split across tasks by
     adaptive execution, which an outer join does not allow on its
     non-preserved side.  Only keys are compared to find the missing ones; the
-    rows of ``base`` are shuffled once.  ``keys`` may name a table that holds
-    all keys of ``base`` and is cheaper to read.
+    rows of ``base`` are shuffled once.  Instead of ``True``, give a table that
+    holds all keys of ``base`` where one is cheaper to read.
     """
     key = "_enrich_key"
     left = base.withColumn(key, base_key)
     right = lookup.select(lookup_key.alias(key), *[F.col(c) for c in lookup_cols])
-    if not repeated_keys:
+    if repeated_keys is False:
         return left.join(right, key, "left").drop(key)
     nulls = [F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup_cols]
-    wanted = (base if keys is None else keys).select(base_key.alias(key)).filter(F.col(key).isNotNull()).distinct()
+    wanted = (base if repeated_keys is True else repeated_keys).select(base_key.alias(key)).filter(F.col(key).isNotNull()).distinct()
     missing = wanted.join(right.select(key).distinct(), key, "left_anti").select(key, *nulls)
     matched = left.join(right.unionByName(missing), key, "inner")
     without_key = left.filter(F.col(key).isNull()).select("*", *nulls)

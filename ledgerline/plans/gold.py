@@ -38,7 +38,7 @@ def customers_enriched(customers: DataFrame, demographics: DataFrame,
     with_demo = enrich(customers, demographics, key, C.match_key("cid"),
                        ["bdate", "gen"], repeated_keys=True)
     return enrich(with_demo, locations, key, C.match_key("cid"), ["cntry"],
-                  repeated_keys=True, keys=customers)
+                  repeated_keys=customers)
 
 
 def dim_customers_rows(customers: DataFrame, demographics: DataFrame,
